@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.expressions import DELAY_THRESHOLD_MIN
 from contrail.operators.features import add_buckets
-from contrail.operators.staging import label_raw_flights
+from contrail.operators.staging import label_raw_flights, over_staged_sql
 from contrail.operators.stats import route_stats
 from contrail.schemas import FLIGHT_COLUMNS
 from contrail.sources.tables import maybe_broadcast
@@ -233,3 +233,133 @@ def busiest_lookup_key(raw: DataFrame) -> tuple[str, str, dt.date] | None:
     if not top:
         return None
     return top[0]["airline"], top[0]["origin"], top[0]["flight_date"]
+
+
+# Reference SQL (DuckDB) for the reports, over views named after the tables.
+
+DAILY_DELAY_TREND_SQL = over_staged_sql("""
+SELECT year, month, day, CAST(COUNT(*) AS BIGINT) AS flights,
+       CAST(SUM(is_delayed) AS BIGINT) AS delayed_flights,
+       SUM(is_delayed) / COUNT(*) AS delay_rate,
+       AVG(departure_delay_min) AS avg_delay_min
+FROM stage_flights GROUP BY year, month, day
+""")
+
+AIRLINE_MONTH_DELAY_SQL = over_staged_sql("""
+SELECT airline_iata, year, month, CAST(COUNT(*) AS BIGINT) AS flights,
+       CAST(SUM(is_delayed) AS BIGINT) AS delayed_flights,
+       SUM(is_delayed) / COUNT(*) AS delay_rate
+FROM stage_flights WHERE airline_iata IS NOT NULL GROUP BY airline_iata, year, month
+""")
+
+BUCKET_DELAY_RATES_SQL = over_staged_sql("""
+, b AS (
+    SELECT is_delayed,
+           CASE WHEN scheduled_hour BETWEEN 6 AND 9 THEN 'morning'
+                WHEN scheduled_hour BETWEEN 10 AND 14 THEN 'midday'
+                WHEN scheduled_hour BETWEEN 15 AND 19 THEN 'afternoon'
+                ELSE 'evening' END AS time_of_day,
+           CASE WHEN day_of_week IN (6, 7) THEN 1 ELSE 0 END AS is_weekend,
+           CASE WHEN distance_miles < 500 THEN 'short'
+                WHEN distance_miles < 1500 THEN 'medium'
+                ELSE 'long' END AS distance_category
+    FROM stage_flights
+)
+SELECT time_of_day, is_weekend, distance_category, CAST(COUNT(*) AS BIGINT) AS flights,
+       CAST(SUM(is_delayed) AS BIGINT) AS delayed_flights,
+       SUM(is_delayed) / COUNT(*) AS delay_rate
+FROM b GROUP BY time_of_day, is_weekend, distance_category
+""")
+
+DELAY_CAUSE_BREAKDOWN_SQL = over_staged_sql("""
+SELECT airline_iata,
+       SUM(weather_delay_min) AS weather_min,
+       SUM(airline_delay_min) AS airline_min,
+       SUM(late_aircraft_delay_min) AS late_aircraft_min,
+       SUM(air_system_delay_min) AS air_system_min,
+       CAST(COUNT(*) FILTER (WHERE weather_delay_min IS NOT NULL OR airline_delay_min IS NOT NULL
+                              OR late_aircraft_delay_min IS NOT NULL OR air_system_delay_min IS NOT NULL)
+            AS BIGINT) AS flights_with_cause
+FROM stage_flights WHERE airline_iata IS NOT NULL GROUP BY airline_iata
+""")
+
+CANCELLATION_RATES_SQL = """
+SELECT TRIM(airline) AS airline,
+       CAST(COUNT(*) AS BIGINT) AS scheduled,
+       CAST(COUNT(*) FILTER (WHERE cancelled = 1) AS BIGINT) AS cancelled,
+       CAST(COUNT(*) FILTER (WHERE cancelled = 1 AND cancellation_reason = 'A') AS BIGINT) AS reason_a,
+       CAST(COUNT(*) FILTER (WHERE cancelled = 1 AND cancellation_reason = 'B') AS BIGINT) AS reason_b,
+       CAST(COUNT(*) FILTER (WHERE cancelled = 1 AND cancellation_reason = 'C') AS BIGINT) AS reason_c,
+       CAST(COUNT(*) FILTER (WHERE cancelled = 1 AND cancellation_reason = 'D') AS BIGINT) AS reason_d,
+       COUNT(*) FILTER (WHERE cancelled = 1) / COUNT(*) AS cancel_rate
+FROM flights WHERE airline IS NOT NULL GROUP BY TRIM(airline)
+"""
+
+DUPLICATE_FLIGHT_REPORT_SQL = """
+SELECT CAST((SELECT COUNT(*) FROM flights) AS BIGINT) AS total_rows,
+       CAST((SELECT COUNT(*) FROM (SELECT DISTINCT * FROM flights)) AS BIGINT) AS distinct_rows,
+       CAST((SELECT COUNT(*) FROM flights) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM flights)) AS BIGINT)
+           AS duplicate_rows
+"""
+
+LOAD_PROFILE_SQL = """
+SELECT CAST(COUNT(*) AS BIGINT) AS total_rows,
+       AVG(CAST(departure_delay AS DOUBLE)) AS avg_departure_delay,
+       CAST(COUNT(*) FILTER (WHERE departure_delay >= 15) AS BIGINT) AS delayed_flights
+FROM flights
+"""
+
+ORPHAN_CODES_SQL = over_staged_sql("""
+, carrier_codes AS (SELECT DISTINCT TRIM(iata_code) AS code FROM carriers),
+airport_codes AS (SELECT DISTINCT TRIM(iata_code) AS code FROM airport_list)
+SELECT 'airline' AS kind, airline_iata AS code, CAST(COUNT(*) AS BIGINT) AS flights
+FROM stage_flights WHERE airline_iata IS NOT NULL
+  AND airline_iata NOT IN (SELECT code FROM carrier_codes WHERE code IS NOT NULL)
+GROUP BY airline_iata
+UNION ALL
+SELECT 'origin', origin_airport, CAST(COUNT(*) AS BIGINT)
+FROM stage_flights WHERE origin_airport IS NOT NULL
+  AND origin_airport NOT IN (SELECT code FROM airport_codes WHERE code IS NOT NULL)
+GROUP BY origin_airport
+UNION ALL
+SELECT 'destination', destination_airport, CAST(COUNT(*) AS BIGINT)
+FROM stage_flights WHERE destination_airport IS NOT NULL
+  AND destination_airport NOT IN (SELECT code FROM airport_codes WHERE code IS NOT NULL)
+GROUP BY destination_airport
+""")
+
+BUSIEST_ROUTES_SQL = over_staged_sql("""
+, routes AS (
+    SELECT origin_airport, destination_airport, CAST(COUNT(*) AS BIGINT) AS route_total_flights,
+           AVG(CAST(is_delayed AS DOUBLE)) AS route_delay_rate
+    FROM stage_flights
+    WHERE origin_airport IS NOT NULL AND destination_airport IS NOT NULL
+    GROUP BY origin_airport, destination_airport
+)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY route_total_flights DESC, origin_airport, destination_airport) AS INTEGER)
+           AS rank,
+       origin_airport, destination_airport, route_total_flights, route_delay_rate
+FROM routes
+ORDER BY rank
+LIMIT 20
+""")
+
+FLIGHT_LOOKUP_SQL = """
+WITH keyed AS (
+    SELECT TRIM(airline) AS a, TRIM(origin_airport) AS o,
+           TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS d
+    FROM flights
+    WHERE airline IS NOT NULL AND origin_airport IS NOT NULL
+      AND year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+),
+pick AS (
+    SELECT a, o, d FROM keyed WHERE d IS NOT NULL
+    GROUP BY a, o, d ORDER BY COUNT(*) DESC, a, o, d LIMIT 1
+)
+SELECT f.airline, f.flight_number, f.tail_number, f.origin_airport, f.destination_airport,
+       f.scheduled_departure, f.departure_delay, f.cancelled,
+       CAST(CASE WHEN f.departure_delay >= 15 THEN 1 ELSE 0 END AS TINYINT) AS is_delayed
+FROM flights f, pick p
+WHERE TRIM(f.airline) = p.a AND TRIM(f.origin_airport) = p.o
+  AND f.year = year(p.d) AND f.month = month(p.d) AND f.day = day(p.d)
+"""

@@ -121,3 +121,65 @@ def staging_rejects(raw: DataFrame) -> DataFrame:
     wide = raw.select(reason.alias("reason")).agg(*counts)
     stacked = ", ".join(f"'{n}', `{n}`" for n in names)
     return wide.selectExpr(f"stack({len(names)}, {stacked}) as (rule, rows)")
+
+
+# Reference SQL (DuckDB, over a view named ``flights``) used by the tests to
+# check the Spark plans above.
+
+STAGE_FLIGHTS_SQL = """
+SELECT
+    TRIM(airline) AS airline_iata,
+    flight_number,
+    TRIM(tail_number) AS tail_number,
+    TRIM(origin_airport) AS origin_airport,
+    TRIM(destination_airport) AS destination_airport,
+    CAST(year AS INTEGER) AS year,
+    CAST(month AS INTEGER) AS month,
+    CAST(day AS INTEGER) AS day,
+    CAST(day_of_week AS INTEGER) AS day_of_week,
+    CAST(FLOOR(COALESCE(CAST(scheduled_departure AS DECIMAL(38, 10)), 0) / 100) AS INTEGER) AS scheduled_hour,
+    CAST(departure_delay AS DOUBLE) AS departure_delay_min,
+    CAST(arrival_delay AS DOUBLE) AS arrival_delay_min,
+    CAST(taxi_out AS DOUBLE) AS taxi_out_min,
+    CAST(air_time AS DOUBLE) AS air_time_min,
+    CAST(distance AS DOUBLE) AS distance_miles,
+    CAST(weather_delay AS DOUBLE) AS weather_delay_min,
+    CAST(airline_delay AS DOUBLE) AS airline_delay_min,
+    CAST(late_aircraft_delay AS DOUBLE) AS late_aircraft_delay_min,
+    CAST(air_system_delay AS DOUBLE) AS air_system_delay_min,
+    CAST(cancelled AS INTEGER) AS is_cancelled,
+    CAST(diverted AS INTEGER) AS is_diverted,
+    CASE WHEN departure_delay >= 15 THEN 1 ELSE 0 END AS is_delayed,
+    GREATEST(COALESCE(CAST(departure_delay AS DOUBLE), 0.0), 0.0) AS delay_minutes
+FROM flights
+WHERE cancelled = 0
+  AND year IS NOT NULL
+  AND month BETWEEN 1 AND 12
+  AND day BETWEEN 1 AND 31
+"""
+
+LABEL_RAW_FLIGHTS_SQL = """
+SELECT *, CAST(CASE WHEN departure_delay >= 15 THEN 1 ELSE 0 END AS TINYINT) AS is_delayed
+FROM flights
+"""
+
+STAGING_REJECTS_SQL = """
+WITH tagged AS (
+    SELECT CASE
+        WHEN cancelled IS NULL OR cancelled <> 0 THEN 'cancelled'
+        WHEN year IS NULL THEN 'year_null'
+        WHEN month IS NULL OR month NOT BETWEEN 1 AND 12 THEN 'month_invalid'
+        WHEN day IS NULL OR day NOT BETWEEN 1 AND 31 THEN 'day_invalid'
+        ELSE 'kept' END AS rule
+    FROM flights
+),
+rules(rule) AS (VALUES ('cancelled'), ('year_null'), ('month_invalid'), ('day_invalid'), ('kept'))
+SELECT r.rule, CAST(COUNT(t.rule) AS BIGINT) AS rows
+FROM rules r LEFT JOIN tagged t ON t.rule = r.rule
+GROUP BY r.rule
+"""
+
+
+def over_staged_sql(select: str) -> str:
+    """Prefix a DuckDB query with the staging model as the CTE ``stage_flights``."""
+    return f"WITH stage_flights AS ({STAGE_FLIGHTS_SQL})\n{select}"

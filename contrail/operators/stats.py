@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.operators.staging import over_staged_sql
+
 # Grouping keys of the six statistics attached to every staged flight.
 STAT_KEYS: dict[str, list[str]] = {
     "airline": ["airline_iata"],
@@ -134,3 +136,42 @@ def split_group_stats(stats: DataFrame) -> dict[str, DataFrame]:
         "month": part("month").select("month", F.col("delay_rate").alias("month_delay_rate")),
         "dow": part("dow").select("day_of_week", F.col("delay_rate").alias("dow_delay_rate")),
     }
+
+
+# Reference SQL (DuckDB) for the statistics, over the staged flights.
+
+AIRLINE_STATS_SQL = over_staged_sql("""
+SELECT airline_iata, AVG(CAST(is_delayed AS DOUBLE)) AS airline_delay_rate,
+       AVG(departure_delay_min) AS airline_avg_delay_min
+FROM stage_flights GROUP BY airline_iata
+""")
+
+ORIGIN_STATS_SQL = over_staged_sql("""
+SELECT origin_airport, AVG(CAST(is_delayed AS DOUBLE)) AS origin_delay_rate,
+       AVG(departure_delay_min) AS origin_avg_delay_min
+FROM stage_flights GROUP BY origin_airport
+""")
+
+ROUTE_STATS_SQL = over_staged_sql("""
+SELECT origin_airport, destination_airport,
+       AVG(CAST(is_delayed AS DOUBLE)) AS route_delay_rate,
+       AVG(departure_delay_min) AS route_avg_delay_min,
+       AVG(air_time_min) AS route_avg_air_time_min,
+       CAST(COUNT(*) AS BIGINT) AS route_total_flights
+FROM stage_flights GROUP BY origin_airport, destination_airport
+""")
+
+HOUR_STATS_SQL = over_staged_sql("""
+SELECT scheduled_hour, AVG(CAST(is_delayed AS DOUBLE)) AS hour_delay_rate
+FROM stage_flights GROUP BY scheduled_hour
+""")
+
+MONTH_STATS_SQL = over_staged_sql("""
+SELECT month, AVG(CAST(is_delayed AS DOUBLE)) AS month_delay_rate
+FROM stage_flights GROUP BY month
+""")
+
+DOW_STATS_SQL = over_staged_sql("""
+SELECT day_of_week, AVG(CAST(is_delayed AS DOUBLE)) AS dow_delay_rate
+FROM stage_flights GROUP BY day_of_week
+""")

@@ -21,6 +21,7 @@ from contrail.operators.stats import STAT_KEYS, all_group_stats, grouping_id_of,
 from contrail.operators.staging import over_staged_sql
 from contrail.schemas import FEATURE_COLUMNS, STAGED_COLUMNS
 from contrail.session import shared_dir
+from contrail.sources.tables import spread
 
 # Statistics tables up to this many rows are broadcast to the feature join.
 FEATURE_BROADCAST_MAX_ROWS = 500_000
@@ -53,6 +54,7 @@ def flight_features(staged: DataFrame,
     whose key is NULL (for routes, either code) gets NULL for that group's
     statistics, because NULL never matches in an equi-join.
     """
+    staged = spread(staged)
     stats = all_group_stats(staged)
     if checkpoint_stats:
         shared_dir(staged.sparkSession)

@@ -34,19 +34,17 @@ def _states(v: F.Column) -> F.Column:
     return F.try_variant_get(v, "$.states", "array<variant>")
 
 
-def decode_state_vectors(polls: DataFrame) -> DataFrame:
-    """One typed row per state vector of every distinct poll, before filtering.
+def state_rows(polls: DataFrame) -> DataFrame:
+    """Typed state vectors with their position ``pos`` in the poll, copies kept.
 
-    A body that is not a JSON object, or whose ``states`` is missing, null or
-    empty, gives no rows. Positions after 16 are ignored; ``n_elements`` is
-    the vector's length.
+    Landed copies of a poll are identical, so (poll_id, pos) identifies a
+    vector; callers de-duplicate on it after filtering, which shuffles compact
+    typed rows instead of whole response bodies.
     """
-    parsed = distinct_by_key(polls, "poll_id").select(
-        "poll_id", "fetched_at", F.try_parse_json("body").alias("v")
-    )
+    parsed = polls.select("poll_id", "fetched_at", F.try_parse_json("body").alias("v"))
     vectors = parsed.select(
         "poll_id", "fetched_at",
-        F.explode(F.when(is_object("v"), _states(F.col("v")))).alias("vec"),
+        F.posexplode(F.when(is_object("v"), _states(F.col("v")))).alias("pos", "vec"),
     )
     typed = [
         json_leaf("vec", f"$[{i}]", spark_type).alias(name)
@@ -54,7 +52,17 @@ def decode_state_vectors(polls: DataFrame) -> DataFrame:
     ]
     size = F.size(F.try_variant_get(F.col("vec"), "$", "array<variant>"))
     n_elements = F.when(json_kind("vec").startswith("ARRAY"), size).cast("int")
-    return vectors.select("poll_id", "fetched_at", *typed, n_elements.alias("n_elements"))
+    return vectors.select("poll_id", "fetched_at", "pos", *typed, n_elements.alias("n_elements"))
+
+
+def decode_state_vectors(polls: DataFrame) -> DataFrame:
+    """One typed row per state vector of every distinct poll, before filtering.
+
+    A body that is not a JSON object, or whose ``states`` is missing, null or
+    empty, gives no rows. Positions after 16 are ignored; ``n_elements`` is
+    the vector's length.
+    """
+    return state_rows(polls).dropDuplicates(["poll_id", "pos"]).drop("pos")
 
 
 def state_poll_rejects(polls: DataFrame) -> DataFrame:
@@ -63,9 +71,7 @@ def state_poll_rejects(polls: DataFrame) -> DataFrame:
     'not_json' when the body is not a JSON object; 'no_states' when ``states``
     is missing, null or not an array; 'empty_states' for an empty array.
     """
-    parsed = distinct_by_key(polls, "poll_id").select(
-        "poll_id", "fetched_at", F.try_parse_json("body").alias("v")
-    )
+    parsed = polls.select("poll_id", "fetched_at", F.try_parse_json("body").alias("v"))
     states_kind = json_kind("v", "$.states")
     n = F.size(_states(F.col("v")))
     reason = (
@@ -73,10 +79,8 @@ def state_poll_rejects(polls: DataFrame) -> DataFrame:
         .when(states_kind.isNull() | ~states_kind.startswith("ARRAY"), F.lit("no_states"))
         .when(n == 0, F.lit("empty_states"))
     )
-    return (
-        parsed.select("poll_id", "fetched_at", reason.alias("reason"))
-        .filter(F.col("reason").isNotNull())
-    )
+    rejected = parsed.select("poll_id", "fetched_at", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return distinct_by_key(rejected, "poll_id")
 
 
 def airborne_domestic(decoded: DataFrame,
@@ -115,8 +119,12 @@ def live_flights_from_states(decoded: DataFrame,
 
 def live_flights(polls: DataFrame,
                  box: tuple[float, float, float, float] | None = CONTINENTAL_BOX) -> DataFrame:
-    """Landed polls to clean airborne domestic flights; one row per kept state."""
-    return live_flights_from_states(decode_state_vectors(polls), box).select(*LIVE_FLIGHT_COLUMNS)
+    """Landed polls to clean airborne domestic flights; one row per kept state.
+
+    Repeated polls are removed after filtering, on (poll_id, position).
+    """
+    kept = airborne_domestic(state_rows(polls), box).dropDuplicates(["poll_id", "pos"])
+    return live_flights_from_states(kept, None).select(*LIVE_FLIGHT_COLUMNS)
 
 
 def retention_cutoff(as_of: dt.datetime, hours: int = RETENTION_HOURS) -> dt.datetime:

@@ -69,10 +69,8 @@ def flatten_weather(v: F.Column) -> list[F.Column]:
 
 
 def validated_calls(calls: DataFrame) -> DataFrame:
-    """Distinct calls with the parsed body ``v`` and their ``reason`` (NULL = valid)."""
-    parsed = distinct_by_key(calls, "call_id").select(
-        "call_id", "airport_code", "fetched_at", F.try_parse_json("body").alias("v")
-    )
+    """Calls with the parsed body ``v`` and their ``reason`` (NULL = valid), copies kept."""
+    parsed = calls.select("call_id", "airport_code", "fetched_at", F.try_parse_json("body").alias("v"))
     return parsed.withColumn("reason", reject_reason(F.col("v")))
 
 
@@ -89,16 +87,19 @@ def accepted_observations(calls: DataFrame, watch: DataFrame,
     With ``observation`` set, the numbers of accepted and rejected calls are
     recorded on it when the result is computed.
     """
-    checked = validated_calls(watched_calls(calls, watch))
+    checked = validated_calls(watched_calls(calls, watch)).select(
+        "airport_code", "fetched_at", "call_id", "reason", *flatten_weather(F.col("v"))
+    )
+    # Copies of a call are identical: de-duplicate the compact typed rows,
+    # not the response bodies.
+    checked = distinct_by_key(checked, "call_id")
     if observation is not None:
         checked = checked.observe(
             observation,
             F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
             F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
         )
-    return checked.filter(F.col("reason").isNull()).select(
-        "airport_code", "fetched_at", "call_id", *flatten_weather(F.col("v"))
-    )
+    return checked.filter(F.col("reason").isNull()).drop("reason")
 
 
 def weather_observations(calls: DataFrame, watch: DataFrame,
@@ -109,11 +110,12 @@ def weather_observations(calls: DataFrame, watch: DataFrame,
 
 def weather_rejects(calls: DataFrame) -> DataFrame:
     """Distinct calls (all airports) that fail validation, with the first failed part."""
-    return (
+    rejected = (
         validated_calls(calls)
         .filter(F.col("reason").isNotNull())
         .select("call_id", "airport_code", "fetched_at", "reason")
     )
+    return distinct_by_key(rejected, "call_id")
 
 
 _CURRENT_FIELDS = ["call_id"] + [c for c in WEATHER_COLUMNS if c not in ("airport_code", "fetched_at")]

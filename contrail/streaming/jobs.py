@@ -4,9 +4,11 @@ Each stream reads landed files (Parquet) with a fixed schema, keeps a
 checkpoint, and writes every micro-batch idempotently: output folders are
 partitioned by ``batch_id`` and written with dynamic partition overwrite, so
 a batch replayed after a restart replaces its own earlier output instead of
-adding rows twice. Polls and calls landed twice in different batches are
-dropped with streaming de-duplication on their ids (the state holds ids only).
-Flight files are tracked in a ledger of loaded file names.
+adding rows twice. Polls, calls and files landed again in a later batch are
+skipped with a ledger of the ids each batch loaded: the batch's compact,
+decoded rows are anti-joined with the ids of earlier batches, so raw response
+bodies are never shuffled for de-duplication and no unbounded operator state
+is kept.
 
 The ``(spark, data_dir)`` functions at the end run a stream over a data
 folder until all landed input is consumed (``availableNow``), then return the
@@ -88,6 +90,23 @@ def _hour_key(ts: dt.datetime) -> str:
     return ts.astimezone(dt.timezone.utc).strftime("%Y-%m-%d-%H") if ts.tzinfo else ts.strftime("%Y-%m-%d-%H")
 
 
+# ------------------------------------------------------------ id ledgers
+
+def skip_loaded(rows: DataFrame, ledger: str, key: str, batch_id: int) -> DataFrame:
+    """``rows`` whose ``key`` no earlier batch recorded in ``ledger``."""
+    spark = rows.sparkSession
+    if not path_exists(spark, ledger):
+        return rows
+    done = spark.read.parquet(ledger).filter(F.col("batch_id") < batch_id).select(key)
+    return rows.join(done, key, "left_anti")
+
+
+def record_loaded(ids: DataFrame, ledger: str, key: str, batch_id: int) -> None:
+    """Record the distinct ``key`` values of this batch in ``ledger`` (idempotent)."""
+    rows = ids.select(key).distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    _overwrite_batches(rows, ledger, "batch_id")
+
+
 # ------------------------------------------------------------ live flights
 
 LIVE_TABLE_SCHEMA = T.StructType(
@@ -97,7 +116,7 @@ LIVE_TABLE_SCHEMA = T.StructType(
 
 def start_live_flights_stream(polls: DataFrame, target: str, checkpoint: str,
                               as_of: dt.datetime, hours: int = live.RETENTION_HOURS,
-                              trigger: dict | None = None) -> StreamingQuery:
+                              trigger: dict | None = None, ledger: str | None = None) -> StreamingQuery:
     """Append decoded live flights to ``target``, partitioned by fetch hour.
 
     After each non-empty batch, hour partitions written by this run that lie
@@ -106,9 +125,12 @@ def start_live_flights_stream(polls: DataFrame, target: str, checkpoint: str,
     """
     cutoff = live.retention_cutoff(as_of, hours)
     written: set[tuple[str, int]] = set()
+    ledger = ledger or f"{target}_polls"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = live.live_flights(batch).withColumns({
+        kept = live.airborne_domestic(live.state_rows(batch))
+        kept = skip_loaded(kept, ledger, "poll_id", batch_id).dropDuplicates(["poll_id", "pos"])
+        rows = live.live_flights_from_states(kept, None).select(*LIVE_FLIGHT_COLUMNS).withColumns({
             "fetch_hour": F.date_format("fetched_at", HOUR_FORMAT),
             "batch_id": F.lit(batch_id).cast("bigint"),
         })
@@ -116,6 +138,7 @@ def start_live_flights_stream(polls: DataFrame, target: str, checkpoint: str,
         rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"),
                             F.collect_set("fetch_hour").alias("hours"))
         _overwrite_batches(rows, target, "fetch_hour", "batch_id")
+        record_loaded(batch, ledger, "poll_id", batch_id)
         metrics = obs.get
         if metrics["rows"] == 0:
             return
@@ -126,7 +149,7 @@ def start_live_flights_stream(polls: DataFrame, target: str, checkpoint: str,
                 delete_path(batch.sparkSession, f"{target}/fetch_hour={hour}/batch_id={bid}")
                 written.discard((hour, bid))
 
-    return _start(polls.dropDuplicates(["poll_id"]), write_batch, checkpoint, trigger)
+    return _start(polls, write_batch, checkpoint, trigger)
 
 
 def read_live_table(spark: SparkSession, target: str, as_of: dt.datetime,
@@ -154,22 +177,26 @@ WEATHER_TABLE_SCHEMA = T.StructType(
 
 
 def start_weather_stream(calls: DataFrame, watch: DataFrame, target: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, ledger: str | None = None) -> StreamingQuery:
     """Append accepted watched observations to ``target`` partitioned by fetch
     date, sorted by airport and time within files; log rejected calls per batch."""
+    ledger = ledger or f"{target}_calls"
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         obs = _observation("weather")
-        rows = weather.weather_observations(batch, watch, obs).withColumns({
+        fresh = skip_loaded(batch.select("call_id", "airport_code", "fetched_at", "body"), ledger, "call_id", batch_id)
+        rows = weather.weather_observations(fresh, watch, obs).withColumns({
             "fetch_date": F.to_date("fetched_at"),
             "batch_id": F.lit(batch_id).cast("bigint"),
         })
         rows = rows.sortWithinPartitions("fetch_date", "airport_code", "fetched_at")
         _overwrite_batches(rows, target, "fetch_date", "batch_id")
+        record_loaded(batch, ledger, "call_id", batch_id)
         metrics = obs.get
         log.info("weather batch %s: %s accepted, %s rejected", batch_id,
                  metrics.get("accepted"), metrics.get("rejected"))
 
-    return _start(calls.dropDuplicates(["call_id"]), write_batch, checkpoint, trigger)
+    return _start(calls, write_batch, checkpoint, trigger)
 
 
 def read_weather_table(spark: SparkSession, target: str) -> DataFrame:
@@ -332,7 +359,7 @@ def start_incremental_summary_stream(lines: DataFrame, partials_path: str, ledge
 
 def start_hourly_counts_stream(polls: DataFrame, seen_path: str, increments_path: str,
                                result_table: str, result_location: str, checkpoint: str,
-                               trigger: dict | None = None) -> StreamingQuery:
+                               trigger: dict | None = None, ledger: str | None = None) -> StreamingQuery:
     """Maintain distinct aircraft and observations per (hour, airline prefix).
 
     Per batch: count rows per (hour, prefix, aircraft); aircraft not seen in
@@ -340,10 +367,14 @@ def start_hourly_counts_stream(polls: DataFrame, seen_path: str, increments_path
     the hours present in the batch are read from the seen-keys table, so a
     late poll still counts in its own hour.
     """
+    ledger = ledger or f"{increments_path}_polls"
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        kept = live.airborne_domestic(live.state_rows(batch))
+        kept = skip_loaded(kept, ledger, "poll_id", batch_id).dropDuplicates(["poll_id", "pos"])
         keyed = (
-            live.live_flights(batch)
+            live.live_flights_from_states(kept, None)
             .groupBy(F.date_trunc("hour", "fetched_at").alias("hour_start"), "airline_icao", "icao24")
             .agg(F.count(F.lit(1)).alias("observations"))
             .withColumn("hour_key", F.date_format("hour_start", HOUR_FORMAT))
@@ -373,6 +404,7 @@ def start_hourly_counts_stream(polls: DataFrame, seen_path: str, increments_path
                 new_keys.select("hour_key", "airline_icao", "icao24", F.lit(batch_id).cast("bigint").alias("batch_id")),
                 seen_path, "hour_key", "batch_id",
             )
+            record_loaded(batch, ledger, "poll_id", batch_id)
         finally:
             keyed.unpersist()
         if path_exists(spark, increments_path):
@@ -384,7 +416,7 @@ def start_hourly_counts_stream(polls: DataFrame, seen_path: str, increments_path
             )
             replace_table(spark, totals, result_table, result_location)
 
-    return _start(polls.dropDuplicates(["poll_id"]), write_batch, checkpoint, trigger)
+    return _start(polls, write_batch, checkpoint, trigger)
 
 
 # ------------------------------------------------------------ jobs over a data folder

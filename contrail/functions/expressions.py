@@ -27,7 +27,7 @@ CSV_NULL_TOKENS = [
 _STRIP_PATTERN = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 
 
-def round_half_away(value: Column | str, scale: int = 1) -> Column:
+def round_decimal(value: Column | str, scale: int = 1) -> Column:
     """Round a double the way a database does after a NUMERIC conversion.
 
     The double is first reduced to 15 significant digits, then rounded to
@@ -50,7 +50,7 @@ def scheduled_hour(hhmm: Column | str) -> Column:
     return F.floor(numeric / F.lit(100)).cast("int")
 
 
-def delay_label(delay: Column | str, threshold: float = DELAY_THRESHOLD_MIN) -> Column:
+def is_delayed(delay: Column | str, threshold: float = DELAY_THRESHOLD_MIN) -> Column:
     """1 when the delay is at least ``threshold`` minutes, otherwise 0 (also for NULL)."""
     return F.when(col_of(delay) >= F.lit(threshold), F.lit(1)).otherwise(F.lit(0))
 

@@ -45,6 +45,52 @@ def flight_buckets(staged: DataFrame) -> DataFrame:
     )
 
 
+def _attach(staged: DataFrame, stats: DataFrame, keys: list[str], broadcast: bool) -> DataFrame:
+    side = F.broadcast(stats) if broadcast else stats
+    return staged.join(side, on=keys, how="left")
+
+
+def join_airline_stats(staged: DataFrame, stats: DataFrame, broadcast: bool = True) -> DataFrame:
+    """Attach airline_delay_rate and airline_avg_delay_min by airline_iata."""
+    return _attach(staged, stats, ["airline_iata"], broadcast)
+
+
+def join_origin_stats(staged: DataFrame, stats: DataFrame, broadcast: bool = True) -> DataFrame:
+    """Attach origin_delay_rate and origin_avg_delay_min by origin_airport."""
+    return _attach(staged, stats, ["origin_airport"], broadcast)
+
+
+def join_route_stats(staged: DataFrame, stats: DataFrame, broadcast: bool = True) -> DataFrame:
+    """Attach the four route statistics by (origin_airport, destination_airport)."""
+    return _attach(staged, stats, ["origin_airport", "destination_airport"], broadcast)
+
+
+def join_hour_stats(staged: DataFrame, stats: DataFrame, broadcast: bool = True) -> DataFrame:
+    """Attach hour_delay_rate by scheduled_hour."""
+    return _attach(staged, stats, ["scheduled_hour"], broadcast)
+
+
+def join_month_stats(staged: DataFrame, stats: DataFrame, broadcast: bool = True) -> DataFrame:
+    """Attach month_delay_rate by month."""
+    return _attach(staged, stats, ["month"], broadcast)
+
+
+def join_dow_stats(staged: DataFrame, stats: DataFrame, broadcast: bool = True) -> DataFrame:
+    """Attach dow_delay_rate by day_of_week."""
+    return _attach(staged, stats, ["day_of_week"], broadcast)
+
+
+# The many-to-one left joins that attach each statistic, in feature order.
+STAT_JOINS = {
+    "airline": join_airline_stats,
+    "origin": join_origin_stats,
+    "route": join_route_stats,
+    "hour": join_hour_stats,
+    "month": join_month_stats,
+    "dow": join_dow_stats,
+}
+
+
 def flight_features(staged: DataFrame,
                     broadcast_max_rows: int = FEATURE_BROADCAST_MAX_ROWS,
                     checkpoint_stats: bool = True) -> DataFrame:
@@ -64,10 +110,8 @@ def flight_features(staged: DataFrame,
 
     joined = staged
     for name, keys in STAT_KEYS.items():
-        side = parts[name]
-        if sizes.get(grouping_id_of(keys), 0) <= broadcast_max_rows:
-            side = F.broadcast(side)
-        joined = joined.join(side, on=keys, how="left")
+        small = sizes.get(grouping_id_of(keys), 0) <= broadcast_max_rows
+        joined = STAT_JOINS[name](joined, parts[name], broadcast=small)
     return add_buckets(joined).select(*STAGED_COLUMNS, *FEATURE_COLUMNS)
 
 

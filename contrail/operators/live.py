@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from contrail.functions.expressions import airline_prefix, clean_callsign, strip_unicode_space
 from contrail.functions.variant import is_object, json_kind, json_leaf
 from contrail.schemas import LIVE_FLIGHT_COLUMNS, STATE_VECTOR_FIELDS
+from contrail.sources.landed import read_state_snapshots
 from contrail.sources.tables import distinct_by_key, maybe_broadcast
 
 # The continental United States box: (min latitude, max latitude,
@@ -41,11 +42,7 @@ def state_rows(polls: DataFrame) -> DataFrame:
     vector; callers de-duplicate on it after filtering, which shuffles compact
     typed rows instead of whole response bodies.
     """
-    parsed = polls.select("poll_id", "fetched_at", F.try_parse_json("body").alias("v"))
-    vectors = parsed.select(
-        "poll_id", "fetched_at",
-        F.posexplode(F.when(is_object("v"), _states(F.col("v")))).alias("pos", "vec"),
-    )
+    vectors = read_state_snapshots(polls).withColumnRenamed("state", "vec")
     typed = [
         json_leaf("vec", f"$[{i}]", spark_type).alias(name)
         for i, (name, spark_type) in enumerate(STATE_VECTOR_FIELDS)
@@ -83,30 +80,36 @@ def state_poll_rejects(polls: DataFrame) -> DataFrame:
     return distinct_by_key(rejected, "poll_id")
 
 
-def airborne_domestic(decoded: DataFrame,
-                      box: tuple[float, float, float, float] | None = CONTINENTAL_BOX,
-                      country: str = DOMESTIC_COUNTRY) -> DataFrame:
-    """Airborne states of domestic aircraft with a callsign, inside ``box``.
+def within_bounding_box(df: DataFrame,
+                        box: tuple[float, float, float, float] | None = CONTINENTAL_BOX) -> DataFrame:
+    """States whose position lies inside ``box`` (edges inside, NULL dropped).
+
+    ``box`` is (min latitude, max latitude, min longitude, max longitude);
+    None turns the check off.
+    """
+    if box is None:
+        return df
+    lat_min, lat_max, lon_min, lon_max = box
+    return df.filter(F.col("latitude").between(lat_min, lat_max) & F.col("longitude").between(lon_min, lon_max))
+
+
+def airborne_domestic(decoded: DataFrame, country: str = DOMESTIC_COUNTRY) -> DataFrame:
+    """Airborne states of aircraft registered in ``country`` that send a callsign.
 
-    ``on_ground`` must be false (NULL is dropped). With ``box`` set, NULL
-    positions are dropped and the edges are inside.
+    ``on_ground`` must be false (NULL is dropped); the callsign must have
+    non-white-space content.
     """
-    cond = (
+    return decoded.filter(
         (F.col("on_ground") == F.lit(False))
         & (F.col("origin_country") == F.lit(country))
         & F.col("callsign").isNotNull()
         & (strip_unicode_space("callsign") != F.lit(""))
     )
-    if box is not None:
-        lat_min, lat_max, lon_min, lon_max = box
-        cond = cond & F.col("latitude").between(lat_min, lat_max) & F.col("longitude").between(lon_min, lon_max)
-    return decoded.filter(cond)
 
 
-def live_flights_from_states(decoded: DataFrame,
-                             box: tuple[float, float, float, float] | None = CONTINENTAL_BOX) -> DataFrame:
-    """Clean airborne domestic flights (12 columns) from decoded state vectors."""
-    kept = airborne_domestic(decoded, box)
+def stamp_live_flights(kept: DataFrame) -> DataFrame:
+    """The 12 live-flight columns: cleaned callsign, its prefix, position and
+    motion, and the poll's UTC ``fetched_at``."""
     callsign = clean_callsign("callsign")
     return kept.select(
         "icao24",
@@ -117,14 +120,20 @@ def live_flights_from_states(decoded: DataFrame,
     )
 
 
+def kept_states(polls: DataFrame,
+                box: tuple[float, float, float, float] | None = CONTINENTAL_BOX) -> DataFrame:
+    """Typed states (with poll_id and pos) that pass the live-flight filters."""
+    return within_bounding_box(airborne_domestic(state_rows(polls)), box)
+
+
 def live_flights(polls: DataFrame,
                  box: tuple[float, float, float, float] | None = CONTINENTAL_BOX) -> DataFrame:
     """Landed polls to clean airborne domestic flights; one row per kept state.
 
     Repeated polls are removed after filtering, on (poll_id, position).
     """
-    kept = airborne_domestic(state_rows(polls), box).dropDuplicates(["poll_id", "pos"])
-    return live_flights_from_states(kept, None).select(*LIVE_FLIGHT_COLUMNS)
+    kept = kept_states(polls, box).dropDuplicates(["poll_id", "pos"])
+    return stamp_live_flights(kept).select(*LIVE_FLIGHT_COLUMNS)
 
 
 def retention_cutoff(as_of: dt.datetime, hours: int = RETENTION_HOURS) -> dt.datetime:
@@ -132,7 +141,7 @@ def retention_cutoff(as_of: dt.datetime, hours: int = RETENTION_HOURS) -> dt.dat
     return as_of - dt.timedelta(hours=hours)
 
 
-def recent_live_flights(live: DataFrame, as_of: dt.datetime, hours: int = RETENTION_HOURS) -> DataFrame:
+def retain_recent(live: DataFrame, as_of: dt.datetime, hours: int = RETENTION_HOURS) -> DataFrame:
     """Live rows with ``fetched_at`` at or after ``as_of`` minus ``hours``.
 
     A row exactly at the cutoff stays; rows after ``as_of`` stay too.
@@ -140,6 +149,11 @@ def recent_live_flights(live: DataFrame, as_of: dt.datetime, hours: int = RETENT
     return live.filter(F.col("fetched_at") >= F.lit(retention_cutoff(as_of, hours)))
 
 
+def recent_live_flights(live: DataFrame, as_of: dt.datetime, hours: int = RETENTION_HOURS) -> DataFrame:
+    """The live flights retained as of ``as_of`` (see ``retain_recent``)."""
+    return retain_recent(live, as_of, hours)
+
+
 def preview_live_flights(live: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` live rows in a total reading order, for a person to read."""
     return (

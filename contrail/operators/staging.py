@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.expressions import (
     DELAY_THRESHOLD_MIN,
-    delay_label,
+    is_delayed,
     delay_minutes,
     scheduled_hour,
 )
@@ -94,7 +94,7 @@ def clean_flight_columns(raw: DataFrame) -> DataFrame:
         measure("air_system_delay").alias("air_system_delay_min"),
         F.col("cancelled").cast("int").alias("is_cancelled"),
         F.col("diverted").cast("int").alias("is_diverted"),
-        delay_label("departure_delay").alias("is_delayed"),
+        is_delayed("departure_delay").alias("is_delayed"),
         delay_minutes("departure_delay").alias("delay_minutes"),
     )
 

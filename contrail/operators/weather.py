@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.variant import is_array, is_object, json_kind, json_leaf
 from contrail.schemas import WEATHER_COLUMNS
+from contrail.sources.landed import read_weather_payloads
 from contrail.sources.tables import distinct_by_key, maybe_broadcast
 
 # The checks a call must pass, in the order a rejection reason is reported.
@@ -43,7 +44,7 @@ def reject_reason(v: F.Column) -> F.Column:
     )
 
 
-def precipitation_1h(v: F.Column, part: str) -> F.Column:
+def precipitation_defaults(v: F.Column, part: str) -> F.Column:
     """One-hour rain or snow in mm: 0.0 when the object or key is absent,
     NULL when the key holds null or a non-number."""
     path = f"$.{part}['1h']"
@@ -63,18 +64,22 @@ def flatten_weather(v: F.Column) -> list[F.Column]:
         json_leaf(v, "$.clouds.all", "int").alias("cloud_pct"),
         json_leaf(v, "$.weather[0].main", "string").alias("weather_main"),
         json_leaf(v, "$.weather[0].description", "string").alias("weather_desc"),
-        precipitation_1h(v, "rain").alias("rain_1h_mm"),
-        precipitation_1h(v, "snow").alias("snow_1h_mm"),
+        precipitation_defaults(v, "rain").alias("rain_1h_mm"),
+        precipitation_defaults(v, "snow").alias("snow_1h_mm"),
     ]
 
 
 def validated_calls(calls: DataFrame) -> DataFrame:
     """Calls with the parsed body ``v`` and their ``reason`` (NULL = valid), copies kept."""
-    parsed = calls.select("call_id", "airport_code", "fetched_at", F.try_parse_json("body").alias("v"))
-    return parsed.withColumn("reason", reject_reason(F.col("v")))
+    return read_weather_payloads(calls).withColumn("reason", reject_reason(F.col("v")))
 
 
-def watched_calls(calls: DataFrame, watch: DataFrame) -> DataFrame:
+def reject_bad_weather(checked: DataFrame) -> DataFrame:
+    """Keep the calls whose ``reason`` is NULL; the rest of a sweep survives a bad payload."""
+    return checked.filter(F.col("reason").isNull()).drop("reason")
+
+
+def watched_weather(calls: DataFrame, watch: DataFrame) -> DataFrame:
     """Calls for airports on the watch list (semi-join on the checked-small list)."""
     codes = watch.select("airport_code").distinct()
     return calls.join(maybe_broadcast(codes), "airport_code", "left_semi")
@@ -87,7 +92,7 @@ def accepted_observations(calls: DataFrame, watch: DataFrame,
     With ``observation`` set, the numbers of accepted and rejected calls are
     recorded on it when the result is computed.
     """
-    checked = validated_calls(watched_calls(calls, watch)).select(
+    checked = validated_calls(watched_weather(calls, watch)).select(
         "airport_code", "fetched_at", "call_id", "reason", *flatten_weather(F.col("v"))
     )
     # Copies of a call are identical: de-duplicate the compact typed rows,
@@ -99,7 +104,7 @@ def accepted_observations(calls: DataFrame, watch: DataFrame,
             F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
             F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
         )
-    return checked.filter(F.col("reason").isNull()).drop("reason")
+    return reject_bad_weather(checked)
 
 
 def weather_observations(calls: DataFrame, watch: DataFrame,

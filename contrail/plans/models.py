@@ -21,7 +21,7 @@ from contrail.plans.history import raw_flights, staged_flights
 from contrail.schemas import LABELLED_FLIGHT_COLUMNS, LABELLED_FLIGHT_SCHEMA, WEATHER_COLUMNS
 from contrail.session import scratch_path, shared_dir
 from contrail.sources.dimensions import read_dimension_csv
-from contrail.sources.flight_files import load_flight_lines
+from contrail.sources.flight_files import load_flight_lines, read_flights_csv
 from contrail.sources.jdbc import publish_tables
 from contrail.sources.tables import read_table
 
@@ -170,6 +170,49 @@ def load_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_flight_layout(spark, table_location(spark, name))
 
 
+def load_history(spark: SparkSession, raw_dir: str, location: str, prefix: str = "") -> DataFrame:
+    """Load the airline list, the airport list and the flight CSV files of
+    ``raw_dir`` into tables, each once; lay out the labelled flights by
+    year/month and log their profile and the table row counts.
+
+    Expects ``airlines.csv``, ``airports.csv`` and ``flights*.csv``. Returns
+    the labelled flight table.
+    """
+    for table, file in (("airlines", "airlines.csv"), ("airports", "airports.csv")):
+        load_once(spark, f"{prefix}{table}", location,
+                  lambda f=file: read_dimension_csv(spark, f"{raw_dir.rstrip('/')}/{f}"))
+    name = f"{prefix}flights"
+    flights, loaded = load_once(
+        spark, name, location,
+        lambda: arrange_flights(label_raw_flights(read_flights_csv(spark, f"{raw_dir.rstrip('/')}/flights*.csv"))),
+        flight_layout,
+    )
+    table = read_flight_layout(spark, table_location(spark, name))
+    if loaded:
+        profile = reports.load_profile(table).collect()[0]
+        log.info("loaded %s: %s rows, mean departure delay %s, %s delayed",
+                 name, profile["total_rows"], profile["avg_departure_delay"], profile["delayed_flights"])
+        for row in catalog_row_counts(spark, [f"{prefix}airlines", f"{prefix}airports", name]).collect():
+            log.info("table %s: %s rows", row["table_name"], row["rows"])
+    return table
+
+
+def catalog_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Exact row count per catalog table; an unreadable table reports NULL."""
+    parts = []
+    for name in names:
+        try:
+            parts.append(spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("table_name"), F.col("rows").cast("bigint")))
+        except Exception as exc:
+            log.warning("cannot read table %s: %s", name, exc)
+            parts.append(spark.createDataFrame([(name, None)], "table_name string, rows bigint"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def load_dimensions(spark: SparkSession, carriers_csv: str, airports_csv: str,
                     location: str) -> DataFrame:
     """Load the airline and airport CSV lists into tables, once each, and return

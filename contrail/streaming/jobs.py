@@ -114,6 +114,19 @@ LIVE_TABLE_SCHEMA = T.StructType(
 )
 
 
+def append_live_flights(rows: DataFrame, target: str, batch_id: int) -> None:
+    """Append one batch of live flights under (fetch_hour, batch_id) partitions.
+
+    Re-running the same batch id replaces that batch's files, so a replay
+    after a restart adds nothing twice.
+    """
+    stamped = rows.withColumns({
+        "fetch_hour": F.date_format("fetched_at", HOUR_FORMAT),
+        "batch_id": F.lit(batch_id).cast("bigint"),
+    })
+    _overwrite_batches(stamped, target, "fetch_hour", "batch_id")
+
+
 def start_live_flights_stream(polls: DataFrame, target: str, checkpoint: str,
                               as_of: dt.datetime, hours: int = live.RETENTION_HOURS,
                               trigger: dict | None = None, ledger: str | None = None) -> StreamingQuery:
@@ -128,16 +141,14 @@ def start_live_flights_stream(polls: DataFrame, target: str, checkpoint: str,
     ledger = ledger or f"{target}_polls"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = live.airborne_domestic(live.state_rows(batch))
-        kept = skip_loaded(kept, ledger, "poll_id", batch_id).dropDuplicates(["poll_id", "pos"])
-        rows = live.live_flights_from_states(kept, None).select(*LIVE_FLIGHT_COLUMNS).withColumns({
-            "fetch_hour": F.date_format("fetched_at", HOUR_FORMAT),
-            "batch_id": F.lit(batch_id).cast("bigint"),
-        })
+        kept = skip_loaded(live.kept_states(batch), ledger, "poll_id", batch_id)
+        kept = kept.dropDuplicates(["poll_id", "pos"])
         obs = _observation("live")
-        rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"),
-                            F.collect_set("fetch_hour").alias("hours"))
-        _overwrite_batches(rows, target, "fetch_hour", "batch_id")
+        rows = live.stamp_live_flights(kept).observe(
+            obs, F.count(F.lit(1)).alias("rows"),
+            F.collect_set(F.date_format("fetched_at", HOUR_FORMAT)).alias("hours"),
+        )
+        append_live_flights(rows, target, batch_id)
         record_loaded(batch, ledger, "poll_id", batch_id)
         metrics = obs.get
         if metrics["rows"] == 0:
@@ -176,6 +187,16 @@ WEATHER_TABLE_SCHEMA = T.StructType(
 )
 
 
+def append_weather(rows: DataFrame, target: str, batch_id: int) -> None:
+    """Append one batch of observations under (fetch_date, batch_id) partitions,
+    rows sorted by airport and time within files; idempotent per batch id."""
+    stamped = rows.withColumns({
+        "fetch_date": F.to_date("fetched_at"),
+        "batch_id": F.lit(batch_id).cast("bigint"),
+    }).sortWithinPartitions("fetch_date", "airport_code", "fetched_at")
+    _overwrite_batches(stamped, target, "fetch_date", "batch_id")
+
+
 def start_weather_stream(calls: DataFrame, watch: DataFrame, target: str, checkpoint: str,
                          trigger: dict | None = None, ledger: str | None = None) -> StreamingQuery:
     """Append accepted watched observations to ``target`` partitioned by fetch
@@ -185,12 +206,7 @@ def start_weather_stream(calls: DataFrame, watch: DataFrame, target: str, checkp
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         obs = _observation("weather")
         fresh = skip_loaded(batch.select("call_id", "airport_code", "fetched_at", "body"), ledger, "call_id", batch_id)
-        rows = weather.weather_observations(fresh, watch, obs).withColumns({
-            "fetch_date": F.to_date("fetched_at"),
-            "batch_id": F.lit(batch_id).cast("bigint"),
-        })
-        rows = rows.sortWithinPartitions("fetch_date", "airport_code", "fetched_at")
-        _overwrite_batches(rows, target, "fetch_date", "batch_id")
+        append_weather(weather.weather_observations(fresh, watch, obs), target, batch_id)
         record_loaded(batch, ledger, "call_id", batch_id)
         metrics = obs.get
         log.info("weather batch %s: %s accepted, %s rejected", batch_id,
@@ -312,7 +328,7 @@ def summary_partials(staged: DataFrame) -> DataFrame:
 
 def summary_from_partials(partials: DataFrame) -> DataFrame:
     """The rounded six-column summary from additive partial sums."""
-    from contrail.functions.expressions import round_half_away
+    from contrail.functions.expressions import round_decimal
 
     totals = partials.groupBy("dimension", "dimension_value").agg(
         F.sum("n").cast("bigint").alias("total_flights"),
@@ -324,8 +340,8 @@ def summary_from_partials(partials: DataFrame) -> DataFrame:
     avg = F.when(F.col("delay_n") > 0, F.col("delay_sum") / F.col("delay_n").cast("double"))
     return totals.select(
         "dimension", "dimension_value", "total_flights", "delayed_flights",
-        round_half_away(rate * F.lit(100.0)).alias("delay_rate_pct"),
-        round_half_away(avg).alias("avg_delay_min"),
+        round_decimal(rate * F.lit(100.0)).alias("delay_rate_pct"),
+        round_decimal(avg).alias("avg_delay_min"),
     )
 
 
@@ -371,10 +387,10 @@ def start_hourly_counts_stream(polls: DataFrame, seen_path: str, increments_path
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        kept = live.airborne_domestic(live.state_rows(batch))
-        kept = skip_loaded(kept, ledger, "poll_id", batch_id).dropDuplicates(["poll_id", "pos"])
+        kept = skip_loaded(live.kept_states(batch), ledger, "poll_id", batch_id)
+        kept = kept.dropDuplicates(["poll_id", "pos"])
         keyed = (
-            live.live_flights_from_states(kept, None)
+            live.stamp_live_flights(kept)
             .groupBy(F.date_trunc("hour", "fetched_at").alias("hour_start"), "airline_icao", "icao24")
             .agg(F.count(F.lit(1)).alias("observations"))
             .withColumn("hour_key", F.date_format("hour_start", HOUR_FORMAT))

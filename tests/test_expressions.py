@@ -13,7 +13,7 @@ def values(spark, expr, data, schema):
 
 def test_round_half_away_after_fifteen_digits(spark):
     data = [(23 / 80 * 100,), (-0.25,), (0.05,), (-1.25,), (None,), (2.5e-5,)]
-    got = values(spark, X.round_half_away("x"), data, "x double")
+    got = values(spark, X.round_decimal("x"), data, "x double")
     assert got == [28.8, -0.3, 0.1, -1.3, None, 0.0]
 
 
@@ -29,7 +29,7 @@ def test_scheduled_hour(spark):
 
 def test_delay_label_and_minutes(spark):
     data = [(-5.0,), (14.0,), (15.0,), (None,)]
-    assert values(spark, X.delay_label("d"), data, "d float") == [0, 0, 1, 0]
+    assert values(spark, X.is_delayed("d"), data, "d float") == [0, 0, 1, 0]
     assert values(spark, X.delay_minutes("d"), data, "d float") == [0.0, 14.0, 15.0, 0.0]
 
 

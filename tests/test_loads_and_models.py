@@ -151,3 +151,28 @@ def test_refresh_models_counts(spark, small_dir):
     out = {r.model: r.rows for r in models.refresh_models(spark, small_dir).collect()}
     assert out["stg_flights"] == out["int_flight_features"] > 0
     assert out["mart_delay_summary"] == models.delay_summary(spark, small_dir).count()
+
+
+def test_load_history_from_csv_files(spark, scratch):
+    # Made-up delivery files: two flight files with different column orders.
+    raw = os.path.join(scratch, "raw")
+    os.makedirs(raw)
+    with open(os.path.join(raw, "airlines.csv"), "w") as fh:
+        fh.write("IATA_CODE,AIRLINE\nAA,Example Air\n")
+    with open(os.path.join(raw, "airports.csv"), "w") as fh:
+        fh.write("IATA_CODE,AIRPORT,LATITUDE,LONGITUDE\nORD,Example Field,41.9,-87.9\n")
+    names = [n for n, _ in FLIGHT_FIELDS]
+    row = {"year": "2025", "month": "2", "day": "3", "airline": "AA", "origin_airport": "ORD",
+           "departure_delay": "20", "cancelled": "0", "scheduled_departure": "0710"}
+    lines_a = [HEADER, ",".join(row.get(n, "") for n in names)]
+    rev = list(reversed(names))
+    lines_b = [",".join(n.upper() for n in rev), ",".join({**row, "month": "3"}.get(n, "NA") for n in rev)]
+    for fname, lines in (("flights_a.csv", lines_a), ("flights_b.csv", lines_b)):
+        with open(os.path.join(raw, fname), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    table = models.load_history(spark, raw, os.path.join(scratch, "tables"), prefix="hist_")
+    got = sorted((r.month, r.airline, r.departure_delay, r.is_delayed, r.scheduled_departure) for r in table.collect())
+    assert got == [(2, "AA", 20.0, 1, "0710"), (3, "AA", 20.0, 1, "0710")]
+    assert spark.table("hist_airlines").count() == 1
+    again = models.load_history(spark, raw, os.path.join(scratch, "tables"), prefix="hist_")
+    assert again.count() == 2

@@ -72,10 +72,8 @@ def test_null_keys_drop_only_from_their_dimension(spark):
 def test_grouping_sets_equal_union_of_dimensions(spark, small_dir):
     staged = history.staged_flights(spark, small_dir)
     fused = summary.delay_summary(staged, ordered=False)
-    union = None
-    for name, _ in summary.SUMMARY_DIMENSIONS:
-        part = summary.dimension_summary(staged, name)
-        union = part if union is None else union.unionByName(part)
+    union = summary.union_summaries(
+        *[summary.dimension_summary(staged, name) for name, _ in summary.SUMMARY_DIMENSIONS])
     assert rows(fused.toPandas()) == rows(union.toPandas())
 
 

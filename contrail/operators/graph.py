@@ -8,13 +8,17 @@ lost executor only repeats the current round.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.session import shared_dir
 
-# Safety bound on propagation rounds; label propagation with shortcutting
-# converges in far fewer rounds than the graph diameter.
+# Safety bound on label-propagation rounds. Each round moves labels one hop
+# and then jumps them along their own labels, so a component settles in far
+# fewer rounds than its diameter; reaching the bound raises an error rather
+# than returning unsettled labels.
 MAX_ROUNDS = 200
 
 
@@ -62,6 +66,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         labels = updated
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("v").alias("airport"), F.col("label").alias("component"), F.col("size").cast("bigint")
@@ -90,7 +96,7 @@ def reach_legs(edges: DataFrame, hub: str) -> DataFrame:
     edges = edges.select("src", "dst").distinct().checkpoint()
     reached = spark.createDataFrame([(hub, 0)], "airport string, legs int").checkpoint()
     frontier = reached.select("airport")
-    for level in range(1, MAX_ROUNDS * 50):
+    for level in itertools.count(1):
         step = (
             frontier.join(edges, frontier["airport"] == edges["src"])
             .select(edges["dst"].alias("airport")).distinct()

@@ -86,6 +86,33 @@ def delay_by_weather_condition(staged: DataFrame, observations: DataFrame) -> Da
     )
 
 
+def precipitation_delay_rates(staged: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per origin airport with weather, delay rates of departures in wet versus
+    dry observed hours.
+
+    A departure hour is wet when its observation reports rain or snow in the
+    last hour (more than 0 mm), dry when both are 0; hours whose
+    precipitation is unknown (NULL) are left out of both groups.
+    """
+    matched = _attach_weather(staged, observations).filter(F.col("_matched"))
+    rain, snow = F.col("rain_1h_mm"), F.col("snow_1h_mm")
+    wet = (rain > 0) | (snow > 0)
+    dry = (rain == 0) & (snow == 0)
+    delayed = F.col("is_delayed")
+    out = matched.groupBy("origin_airport").agg(
+        F.count(F.when(wet, 1)).alias("wet_flights"),
+        F.sum(F.when(wet, delayed)).cast("bigint").alias("wet_delayed"),
+        F.count(F.when(dry, 1)).alias("dry_flights"),
+        F.sum(F.when(dry, delayed)).cast("bigint").alias("dry_delayed"),
+    )
+    return out.select(
+        "origin_airport", "wet_flights",
+        (F.col("wet_delayed") / F.col("wet_flights")).alias("wet_delay_rate"),
+        "dry_flights",
+        (F.col("dry_delayed") / F.col("dry_flights")).alias("dry_delay_rate"),
+    )
+
+
 def ingest_run_summary(polls: DataFrame, calls: DataFrame,
                        live: DataFrame, observations: DataFrame) -> DataFrame:
     """One row per hourly ingestion run (an hour with any poll or call).

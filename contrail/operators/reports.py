@@ -61,6 +61,27 @@ def bucket_delay_rates(staged: DataFrame) -> DataFrame:
     return _with_rate(out)
 
 
+def monthly_airline_ranking(staged: DataFrame) -> DataFrame:
+    """Carriers ranked by delay rate within each (year, month), best first.
+
+    Ties in rate share a rank (dense ranking) and are listed by code. The
+    window runs over the per-month airline aggregates, a few rows per month.
+    """
+    per_month = (
+        staged.filter(F.col("airline_iata").isNotNull())
+        .groupBy("year", "month", "airline_iata")
+        .agg(*_rate_columns())
+    )
+    ranked = _with_rate(per_month).withColumn(
+        "rank",
+        F.dense_rank().over(Window.partitionBy("year", "month").orderBy(F.col("delay_rate"))),
+    )
+    return ranked.select(
+        "year", "month", "airline_iata", "flights", "delayed_flights", "delay_rate",
+        F.col("rank").cast("int"),
+    )
+
+
 def delay_cause_breakdown(staged: DataFrame) -> DataFrame:
     """Minutes of delay per cause and flights with any cause, per airline."""
     causes = ["weather_delay_min", "airline_delay_min", "late_aircraft_delay_min", "air_system_delay_min"]
@@ -127,30 +148,29 @@ def load_profile(raw: DataFrame, threshold: float = DELAY_THRESHOLD_MIN) -> Data
 def orphan_codes(staged: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """Codes used by staged flights that the airline or airport list lacks.
 
-    Flights are counted per code first, so the anti-joins see one row per code.
+    One grouping-sets aggregate counts flights per airline, origin and
+    destination code in a single scan; the anti-join then sees one row per
+    (kind, code) against the small, checked list of known codes.
     """
-    carrier_codes = carriers.select(F.trim(F.col("iata_code")).alias("code")).distinct()
-    airport_codes = airports.select(F.trim(F.col("iata_code")).alias("code")).distinct()
-    kinds = [
-        ("airline", "airline_iata", carrier_codes),
-        ("origin", "origin_airport", airport_codes),
-        ("destination", "destination_airport", airport_codes),
-    ]
-    parts = []
-    for kind, column, known in kinds:
-        used = (
-            staged.filter(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("code"))
-            .agg(F.count(F.lit(1)).alias("flights"))
-        )
-        parts.append(
-            used.join(maybe_broadcast(known), "code", "left_anti")
-            .select(F.lit(kind).alias("kind"), "code", "flights")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keys = ["airline_iata", "origin_airport", "destination_airport"]
+    kinds = [("airline", "airline_iata"), ("origin", "origin_airport"), ("destination", "destination_airport")]
+    counted = staged.groupingSets([[F.col(k)] for k in keys], *keys).agg(
+        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("flights")
+    )
+    kind, code = None, None
+    for i, (name, column) in enumerate(kinds):
+        hit = F.col("gid") == F.lit((1 << len(keys)) - 1 - (1 << (len(keys) - 1 - i)))
+        kind = F.when(hit, F.lit(name)) if kind is None else kind.when(hit, F.lit(name))
+        code = F.when(hit, F.col(column)) if code is None else code.when(hit, F.col(column))
+    used = counted.select(kind.alias("kind"), code.alias("code"), "flights").filter(F.col("code").isNotNull())
+    carrier_codes = carriers.select(F.lit("airline").alias("kind"), F.trim(F.col("iata_code")).alias("code"))
+    airport_codes = airports.select(F.trim(F.col("iata_code")).alias("code"))
+    known = carrier_codes.unionByName(
+        airport_codes.select(F.lit("origin").alias("kind"), "code")
+    ).unionByName(
+        airport_codes.select(F.lit("destination").alias("kind"), "code")
+    ).filter(F.col("code").isNotNull()).distinct()
+    return used.join(maybe_broadcast(known), ["kind", "code"], "left_anti").select("kind", "code", "flights")
 
 
 def busiest_routes(staged: DataFrame, k: int = 20) -> DataFrame:
@@ -271,6 +291,18 @@ SELECT time_of_day, is_weekend, distance_category, CAST(COUNT(*) AS BIGINT) AS f
 FROM b GROUP BY time_of_day, is_weekend, distance_category
 """)
 
+MONTHLY_AIRLINE_RANKING_SQL = over_staged_sql("""
+, per_month AS (
+    SELECT year, month, airline_iata, CAST(COUNT(*) AS BIGINT) AS flights,
+           CAST(SUM(is_delayed) AS BIGINT) AS delayed_flights,
+           SUM(is_delayed) / COUNT(*) AS delay_rate
+    FROM stage_flights WHERE airline_iata IS NOT NULL GROUP BY year, month, airline_iata
+)
+SELECT year, month, airline_iata, flights, delayed_flights, delay_rate,
+       CAST(DENSE_RANK() OVER (PARTITION BY year, month ORDER BY delay_rate) AS INTEGER) AS rank
+FROM per_month
+""")
+
 DELAY_CAUSE_BREAKDOWN_SQL = over_staged_sql("""
 SELECT airline_iata,
        SUM(weather_delay_min) AS weather_min,

@@ -159,3 +159,8 @@ def flight_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_by_weather_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay rate of flights by the origin's observed weather condition."""
     return enrich.delay_by_weather_condition(staged_flights(spark, data_dir), accepted_weather(spark, data_dir))
+
+
+def precipitation_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport, delay rates of departures in wet versus dry observed hours."""
+    return enrich.precipitation_delay_rates(staged_flights(spark, data_dir), accepted_weather(spark, data_dir))

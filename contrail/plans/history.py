@@ -151,6 +151,11 @@ def airline_month_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.airline_month_delay(staged_flights(spark, data_dir))
 
 
+def monthly_airline_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers ranked by delay rate within each calendar month."""
+    return reports.monthly_airline_ranking(staged_flights(spark, data_dir))
+
+
 def delay_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes of delay per cause, per airline."""
     return reports.delay_cause_breakdown(staged_flights(spark, data_dir))

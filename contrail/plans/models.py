@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import features, reports, summary, weather
+from contrail.operators import features, summary, weather
 from contrail.operators.staging import label_raw_flights
 from contrail.plans.catalog import load_once, replace_table, table_location
 from contrail.plans.feeds import accepted_weather, weather_observations
@@ -158,18 +159,35 @@ def load_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_table(spark, data_dir, "flight_csv_lines")
     name = f"flights_loaded_{_tag(data_dir)}"
-    table, loaded = load_once(
+    profile = Observation(f"load-{uuid.uuid4().hex[:8]}")
+    _, loaded = load_once(
         spark, name, shared_dir(spark) + "/loads",
-        lambda: arrange_flights(load_flight_lines(lines)),
+        lambda: observe_load_profile(arrange_flights(load_flight_lines(lines)), profile),
         flight_layout,
     )
     if loaded:
-        profile = reports.load_profile(table).collect()[0]
-        log.info("loaded %s: %s rows, mean departure delay %s, %s delayed",
-                 name, profile["total_rows"], profile["avg_departure_delay"], profile["delayed_flights"])
+        log_load_profile(name, profile)
     return read_flight_layout(spark, table_location(spark, name))
 
 
+def observe_load_profile(df: DataFrame, observation: Observation) -> DataFrame:
+    """Record row count, mean departure delay and delayed count while ``df`` is written."""
+    delay = F.col("departure_delay").cast("double")
+    return df.observe(
+        observation,
+        F.count(F.lit(1)).alias("total_rows"),
+        F.avg(delay).alias("avg_departure_delay"),
+        F.count(F.when(delay >= F.lit(15.0), 1)).alias("delayed_flights"),
+    )
+
+
+def log_load_profile(name: str, observation: Observation) -> None:
+    """Log the profile gathered by ``observe_load_profile`` during the load."""
+    m = observation.get
+    log.info("loaded %s: %s rows, mean departure delay %s, %s delayed",
+             name, m.get("total_rows"), m.get("avg_departure_delay"), m.get("delayed_flights"))
+
+
 def load_history(spark: SparkSession, raw_dir: str, location: str, prefix: str = "") -> DataFrame:
     """Load the airline list, the airport list and the flight CSV files of
     ``raw_dir`` into tables, each once; lay out the labelled flights by
@@ -182,16 +200,17 @@ def load_history(spark: SparkSession, raw_dir: str, location: str, prefix: str =
         load_once(spark, f"{prefix}{table}", location,
                   lambda f=file: read_dimension_csv(spark, f"{raw_dir.rstrip('/')}/{f}"))
     name = f"{prefix}flights"
-    flights, loaded = load_once(
+    profile = Observation(f"history-{uuid.uuid4().hex[:8]}")
+    _, loaded = load_once(
         spark, name, location,
-        lambda: arrange_flights(label_raw_flights(read_flights_csv(spark, f"{raw_dir.rstrip('/')}/flights*.csv"))),
+        lambda: observe_load_profile(
+            arrange_flights(label_raw_flights(read_flights_csv(spark, f"{raw_dir.rstrip('/')}/flights*.csv"))),
+            profile),
         flight_layout,
     )
     table = read_flight_layout(spark, table_location(spark, name))
     if loaded:
-        profile = reports.load_profile(table).collect()[0]
-        log.info("loaded %s: %s rows, mean departure delay %s, %s delayed",
-                 name, profile["total_rows"], profile["avg_departure_delay"], profile["delayed_flights"])
+        log_load_profile(name, profile)
         for row in catalog_row_counts(spark, [f"{prefix}airlines", f"{prefix}airports", name]).collect():
             log.info("table %s: %s rows", row["table_name"], row["rows"])
     return table

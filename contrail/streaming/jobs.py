@@ -397,12 +397,14 @@ def start_hourly_counts_stream(polls: DataFrame, seen_path: str, increments_path
             .persist()
         )
         try:
-            hours = [r["hour_key"] for r in keyed.select("hour_key").distinct().collect()]
             new_keys = keyed
-            if hours and path_exists(spark, seen_path):
+            if path_exists(spark, seen_path):
+                # Only the hours present in this batch are read from the seen keys.
+                batch_hours = keyed.select("hour_key").distinct()
                 seen = (
                     spark.read.parquet(seen_path)
-                    .filter(F.col("hour_key").isin(hours) & (F.col("batch_id") < batch_id))
+                    .filter(F.col("batch_id") < batch_id)
+                    .join(batch_hours, "hour_key", "left_semi")
                     .select("hour_key", "airline_icao", "icao24")
                 )
                 new_keys = keyed.join(seen, ["hour_key", "airline_icao", "icao24"], "left_anti")

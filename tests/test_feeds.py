@@ -181,3 +181,19 @@ def test_current_weather_keeps_newest(spark):
     late = weather.accepted_observations(calls(spark, [4]), watch)
     merged = weather.merge_current_weather(current, late).collect()
     assert len(merged) == 1 and merged[0].call_id == 108
+
+
+def test_precipitation_rates_split_wet_and_dry(spark):
+    from contrail.operators import enrich, staging
+    from contrail.schemas import FLIGHT_SCHEMA
+    from flights_fixture import flight
+
+    watch = spark.createDataFrame([("AAA", 1.0, 2.0)], "airport_code string, lat double, lon double")
+    obs = weather.accepted_observations(calls(spark, [6, 8]), watch)  # 12:06 wet, 12:08 dry
+    raw = spark.createDataFrame([
+        flight(origin_airport="AAA", year=2026, month=3, day=1, scheduled_departure="1200", departure_delay=30.0),
+        flight(origin_airport="AAA", year=2026, month=3, day=1, scheduled_departure="1300", departure_delay=0.0),
+    ], FLIGHT_SCHEMA)
+    out = enrich.precipitation_delay_rates(staging.stage_flights(raw), obs).collect()
+    # The 12:00 hour's latest call (12:08) is dry; the 13:00 flight finds no observation.
+    assert [(r.origin_airport, r.wet_flights, r.dry_flights, r.dry_delay_rate) for r in out] == [("AAA", 0, 1, 1.0)]

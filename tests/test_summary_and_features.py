@@ -157,3 +157,7 @@ def test_percentiles_within_rank_tolerance(spark, small_dir):
             exact_rank = -(-int(q * n * 1000) // 1000)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_monthly_ranking_matches_sql(spark, medium_dir):
+    assert_same(history.monthly_airline_ranking(spark, medium_dir), reports.MONTHLY_AIRLINE_RANKING_SQL, medium_dir)

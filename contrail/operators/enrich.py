@@ -144,3 +144,26 @@ def ingest_run_summary(polls: DataFrame, calls: DataFrame,
             F.coalesce("flights_tracked", F.lit(0)).cast("bigint").alias("flights_tracked"),
         )
     )
+
+
+def ingest_run_summary_sql(live_sql: str, observations_sql: str) -> str:
+    """Reference SQL (DuckDB) for ``ingest_run_summary`` over the given live and
+    observation queries."""
+    return f"""
+WITH live AS ({live_sql}),
+observations AS ({observations_sql}),
+times AS (
+    SELECT date_trunc('hour', fetched_at) AS run_hour, fetched_at FROM
+        (SELECT poll_id, ANY_VALUE(fetched_at) AS fetched_at FROM state_polls GROUP BY poll_id)
+    UNION ALL
+    SELECT date_trunc('hour', fetched_at), fetched_at FROM
+        (SELECT call_id, ANY_VALUE(fetched_at) AS fetched_at FROM weather_polls GROUP BY call_id)
+),
+starts AS (SELECT run_hour, MIN(fetched_at) AS started_at FROM times GROUP BY run_hour),
+w AS (SELECT date_trunc('hour', fetched_at) AS run_hour, COUNT(*) AS n FROM observations GROUP BY 1),
+l AS (SELECT date_trunc('hour', fetched_at) AS run_hour, COUNT(*) AS n FROM live GROUP BY 1)
+SELECT s.run_hour, 'success' AS status, s.started_at,
+       CAST(COALESCE(w.n, 0) AS BIGINT) AS weather_airports,
+       CAST(COALESCE(l.n, 0) AS BIGINT) AS flights_tracked
+FROM starts s LEFT JOIN w ON w.run_hour = s.run_hour LEFT JOIN l ON l.run_hour = s.run_hour
+"""

@@ -238,3 +238,123 @@ def live_airline_activity(live: DataFrame, carriers: DataFrame) -> DataFrame:
     return activity.join(maybe_broadcast(names), "airline_icao", "left").select(
         "airline_icao", "airline_name", "aircraft", "observations", "first_seen", "last_seen"
     )
+
+
+# Reference SQL (DuckDB, over a view named ``state_polls``) used by the tests.
+
+# Python's str.strip() white space, as an RE2 character class.
+_SQL_WS = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}]"
+
+
+def _sql_leaf(i: int, kind: str) -> str:
+    path = f"'$[{i}]'"
+    if kind == "string":
+        return f"CASE WHEN json_type(e, {path}) = 'VARCHAR' THEN json_extract_string(e, {path}) END"
+    if kind == "boolean":
+        return f"CASE WHEN json_type(e, {path}) = 'BOOLEAN' THEN CAST(json_extract(e, {path}) AS BOOLEAN) END"
+    return (f"CASE WHEN json_type(e, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+            f"THEN CAST(json_extract(e, {path}) AS DOUBLE) END")
+
+
+LIVE_FLIGHTS_SQL = f"""
+WITH p AS (
+    SELECT poll_id, ANY_VALUE(fetched_at) AS fetched_at, ANY_VALUE(body) AS body
+    FROM state_polls GROUP BY poll_id
+),
+j AS (
+    SELECT poll_id, fetched_at, body FROM p
+    WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.states') = 'ARRAY'
+),
+v AS (SELECT fetched_at, unnest(json_extract(body, '$.states[*]')) AS e FROM j),
+t AS (
+    SELECT fetched_at,
+           {_sql_leaf(0, "string")} AS icao24,
+           {_sql_leaf(1, "string")} AS raw_callsign,
+           {_sql_leaf(2, "string")} AS origin_country,
+           {_sql_leaf(5, "double")} AS longitude,
+           {_sql_leaf(6, "double")} AS latitude,
+           {_sql_leaf(7, "double")} AS baro_altitude,
+           {_sql_leaf(8, "boolean")} AS on_ground,
+           {_sql_leaf(9, "double")} AS velocity,
+           {_sql_leaf(10, "double")} AS true_track,
+           {_sql_leaf(11, "double")} AS vertical_rate,
+           {_sql_leaf(13, "double")} AS geo_altitude
+    FROM v
+),
+s AS (SELECT *, regexp_replace(raw_callsign, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') AS stripped FROM t)
+SELECT icao24, upper(stripped) AS callsign, substr(upper(stripped), 1, 3) AS airline_icao,
+       longitude, latitude, baro_altitude, geo_altitude, velocity, true_track, vertical_rate,
+       on_ground, fetched_at
+FROM s
+WHERE on_ground = false AND origin_country = 'United States'
+  AND raw_callsign IS NOT NULL AND stripped <> ''
+  AND latitude BETWEEN 24.396308 AND 49.384358 AND longitude BETWEEN -125.0 AND -66.93457
+"""
+
+
+def _over_live(select: str) -> str:
+    return f"WITH live_flights AS ({LIVE_FLIGHTS_SQL})\n{select}"
+
+
+RECENT_LIVE_FLIGHTS_SQL = _over_live(
+    "SELECT * FROM live_flights WHERE fetched_at >= TIMESTAMPTZ '2026-03-07 00:00:00+00'"
+)
+
+PREVIEW_LIVE_FLIGHTS_SQL = _over_live("""
+SELECT callsign, airline_icao, latitude, longitude, velocity FROM live_flights
+ORDER BY fetched_at NULLS FIRST, icao24 NULLS FIRST, callsign NULLS FIRST,
+         latitude NULLS FIRST, longitude NULLS FIRST, velocity NULLS FIRST
+LIMIT 10
+""")
+
+AIRCRAFT_ACTIVITY_SQL = _over_live("""
+SELECT icao24, MIN(fetched_at) AS first_seen, MAX(fetched_at) AS last_seen,
+       CAST(COUNT(DISTINCT fetched_at) AS BIGINT) AS polls,
+       arg_max(callsign, (fetched_at, callsign)) AS last_callsign,
+       CAST(COUNT(DISTINCT callsign) AS BIGINT) AS callsigns
+FROM live_flights GROUP BY icao24
+""")
+
+LATEST_POSITIONS_SQL = _over_live("""
+SELECT icao24, callsign, airline_icao, latitude, longitude, baro_altitude, velocity, true_track, fetched_at
+FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY icao24 ORDER BY fetched_at DESC, callsign DESC,
+                                 latitude DESC, longitude DESC, airline_icao DESC,
+                                 baro_altitude DESC NULLS LAST, velocity DESC NULLS LAST,
+                                 true_track DESC NULLS LAST) AS rn
+    FROM live_flights
+) WHERE rn = 1
+""")
+
+HOURLY_AIRBORNE_COUNTS_SQL = _over_live("""
+SELECT date_trunc('hour', fetched_at) AS hour_start, airline_icao,
+       CAST(COUNT(DISTINCT icao24) AS BIGINT) AS aircraft, CAST(COUNT(*) AS BIGINT) AS observations
+FROM live_flights GROUP BY 1, 2
+""")
+
+LIVE_AIRLINE_ACTIVITY_SQL = _over_live("""
+, names AS (
+    SELECT icao_code, MIN(airline_name) AS airline_name FROM carriers
+    WHERE airline_name IS NOT NULL AND icao_code IS NOT NULL GROUP BY icao_code
+)
+SELECT l.airline_icao, n.airline_name, CAST(COUNT(DISTINCT l.icao24) AS BIGINT) AS aircraft,
+       CAST(COUNT(*) AS BIGINT) AS observations, MIN(l.fetched_at) AS first_seen, MAX(l.fetched_at) AS last_seen
+FROM live_flights l LEFT JOIN names n ON n.icao_code = l.airline_icao
+GROUP BY l.airline_icao, n.airline_name
+""")
+
+STATE_POLL_REJECTS_SQL = """
+WITH p AS (
+    SELECT poll_id, ANY_VALUE(fetched_at) AS fetched_at, ANY_VALUE(body) AS body
+    FROM state_polls GROUP BY poll_id
+),
+r AS (
+    SELECT poll_id, fetched_at, CASE
+        WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'not_json'
+        WHEN json_type(body, '$.states') IS NULL OR json_type(body, '$.states') <> 'ARRAY' THEN 'no_states'
+        WHEN json_array_length(body, '$.states') = 0 THEN 'empty_states'
+        END AS reason
+    FROM p
+)
+SELECT poll_id, fetched_at, reason FROM r WHERE reason IS NOT NULL
+"""

@@ -192,3 +192,119 @@ def weather_coverage(calls: DataFrame, observations: DataFrame, watch: DataFrame
         F.coalesce("fetched", F.lit(0)).cast("bigint").alias("fetched"),
         F.lit(total).cast("bigint").alias("total"),
     )
+
+
+# Reference SQL (DuckDB, over views ``weather_polls`` and ``watch_airports``)
+# used by the tests.
+
+def _sql_num(path: str, target: str, kinds: str = "'DOUBLE', 'BIGINT', 'UBIGINT'") -> str:
+    return f"CASE WHEN json_type(body, '{path}') IN ({kinds}) THEN TRY_CAST(json_extract(body, '{path}') AS {target}) END"
+
+
+def _sql_int(path: str) -> str:
+    return _sql_num(path, "INTEGER", "'BIGINT', 'UBIGINT'")
+
+
+def _sql_text(path: str) -> str:
+    return f"CASE WHEN json_type(body, '{path}') = 'VARCHAR' THEN json_extract_string(body, '{path}') END"
+
+
+def _sql_precipitation(part: str) -> str:
+    path = f'$.{part}."1h"'
+    return f"CASE WHEN json_type(body, '{path}') IS NULL THEN 0.0 ELSE {_sql_num(path, 'DOUBLE')} END"
+
+
+_CHECKED_CALLS_SQL = """
+calls AS (
+    SELECT call_id, ANY_VALUE(airport_code) AS airport_code, ANY_VALUE(fetched_at) AS fetched_at,
+           ANY_VALUE(body) AS body
+    FROM weather_polls GROUP BY call_id
+),
+checked AS (
+    SELECT *, CASE
+        WHEN NOT json_valid(body) THEN 'not_json'
+        WHEN json_type(body, '$.main') IS DISTINCT FROM 'OBJECT' THEN 'main'
+        WHEN json_type(body, '$.wind') IS DISTINCT FROM 'OBJECT' THEN 'wind'
+        WHEN json_type(body, '$.clouds') IS DISTINCT FROM 'OBJECT' THEN 'clouds'
+        WHEN json_type(body, '$.weather') IS DISTINCT FROM 'ARRAY'
+          OR json_type(body, '$.weather[0]') IS DISTINCT FROM 'OBJECT' THEN 'weather'
+        WHEN json_type(body, '$.rain') IS NOT NULL AND json_type(body, '$.rain') <> 'OBJECT' THEN 'rain'
+        WHEN json_type(body, '$.snow') IS NOT NULL AND json_type(body, '$.snow') <> 'OBJECT' THEN 'snow'
+        END AS reason
+    FROM calls
+)"""
+
+ACCEPTED_OBSERVATIONS_SQL = f"""
+WITH {_CHECKED_CALLS_SQL}
+SELECT airport_code, fetched_at,
+       {_sql_num('$.main.temp', 'DOUBLE')} AS temp_f,
+       {_sql_int('$.main.humidity')} AS humidity_pct,
+       {_sql_int('$.main.pressure')} AS pressure_hpa,
+       {_sql_int('$.visibility')} AS visibility_m,
+       {_sql_num('$.wind.speed', 'DOUBLE')} AS wind_speed_mph,
+       {_sql_num('$.wind.gust', 'DOUBLE')} AS wind_gust_mph,
+       {_sql_int('$.wind.deg')} AS wind_deg,
+       {_sql_int('$.clouds.all')} AS cloud_pct,
+       {_sql_text('$.weather[0].main')} AS weather_main,
+       {_sql_text('$.weather[0].description')} AS weather_desc,
+       {_sql_precipitation('rain')} AS rain_1h_mm,
+       {_sql_precipitation('snow')} AS snow_1h_mm,
+       call_id
+FROM checked
+WHERE reason IS NULL AND airport_code IN (SELECT airport_code FROM watch_airports)
+"""
+
+WEATHER_OBSERVATIONS_SQL = f"""
+SELECT {', '.join(WEATHER_COLUMNS)} FROM ({ACCEPTED_OBSERVATIONS_SQL})
+"""
+
+WEATHER_REJECTS_SQL = f"""
+WITH {_CHECKED_CALLS_SQL}
+SELECT call_id, airport_code, fetched_at, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+
+def _over_observations(select: str) -> str:
+    return f"WITH observations AS ({ACCEPTED_OBSERVATIONS_SQL})\n{select}"
+
+
+CURRENT_WEATHER_SQL = _over_observations(f"""
+SELECT airport_code, call_id, fetched_at, {', '.join(c for c in WEATHER_COLUMNS[2:])}
+FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY airport_code ORDER BY fetched_at DESC, call_id DESC) AS rn
+    FROM observations
+) WHERE rn = 1
+""")
+
+PREVIEW_WEATHER_SQL = _over_observations("""
+SELECT airport_code, temp_f, weather_main, wind_speed_mph FROM observations
+ORDER BY airport_code, fetched_at LIMIT 10
+""")
+
+WEATHER_DAILY_CONDITIONS_SQL = _over_observations("""
+SELECT airport_code, CAST(timezone('UTC', fetched_at) AS DATE) AS obs_date,
+       CAST(COUNT(*) AS BIGINT) AS observations, MIN(temp_f) AS min_temp_f, MAX(temp_f) AS max_temp_f,
+       AVG(wind_speed_mph) AS avg_wind_mph, SUM(rain_1h_mm) AS rain_mm, SUM(snow_1h_mm) AS snow_mm
+FROM observations GROUP BY 1, 2
+""")
+
+WEATHER_COVERAGE_SQL = _over_observations("""
+, sweeps AS (SELECT DISTINCT date_trunc('hour', fetched_at) AS sweep_hour FROM weather_polls),
+fetched AS (
+    SELECT date_trunc('hour', fetched_at) AS sweep_hour, COUNT(DISTINCT airport_code) AS fetched
+    FROM observations GROUP BY 1
+)
+SELECT s.sweep_hour, CAST(COALESCE(f.fetched, 0) AS BIGINT) AS fetched,
+       CAST((SELECT COUNT(*) FROM watch_airports) AS BIGINT) AS total
+FROM sweeps s LEFT JOIN fetched f ON f.sweep_hour = s.sweep_hour
+""")
+
+WEATHER_LOOKUP_SQL = _over_observations(f"""
+, pick AS (
+    SELECT airport_code, MIN(fetched_at) AS first FROM observations
+    GROUP BY airport_code ORDER BY airport_code LIMIT 1
+)
+SELECT {', '.join('o.' + c for c in WEATHER_COLUMNS)}
+FROM observations o JOIN pick p ON o.airport_code = p.airport_code
+WHERE o.fetched_at BETWEEN p.first AND p.first + INTERVAL 2 DAY
+""")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -27,6 +28,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        v = dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
     if getattr(v, "tzinfo", None) is not None:

@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from contrail.operators import live, weather
@@ -197,3 +199,47 @@ def test_precipitation_rates_split_wet_and_dry(spark):
     out = enrich.precipitation_delay_rates(staging.stage_flights(raw), obs).collect()
     # The 12:00 hour's latest call (12:08) is dry; the 13:00 flight finds no observation.
     assert [(r.origin_airport, r.wet_flights, r.dry_flights, r.dry_delay_rate) for r in out] == [("AAA", 0, 1, 1.0)]
+
+
+def _feed_oracles():
+    from contrail.operators import enrich
+    from contrail.plans import feeds
+
+    return [
+        (feeds.live_flights, live.LIVE_FLIGHTS_SQL),
+        (feeds.recent_live_flights, live.RECENT_LIVE_FLIGHTS_SQL),
+        (feeds.preview_live_flights, live.PREVIEW_LIVE_FLIGHTS_SQL),
+        (feeds.aircraft_activity, live.AIRCRAFT_ACTIVITY_SQL),
+        (feeds.latest_positions, live.LATEST_POSITIONS_SQL),
+        (feeds.hourly_airborne_counts, live.HOURLY_AIRBORNE_COUNTS_SQL),
+        (feeds.live_airline_activity, live.LIVE_AIRLINE_ACTIVITY_SQL),
+        (feeds.state_poll_rejects, live.STATE_POLL_REJECTS_SQL),
+        (feeds.weather_observations, weather.WEATHER_OBSERVATIONS_SQL),
+        (feeds.weather_rejects, weather.WEATHER_REJECTS_SQL),
+        (feeds.current_weather_rows, weather.CURRENT_WEATHER_SQL),
+        (feeds.preview_weather, weather.PREVIEW_WEATHER_SQL),
+        (feeds.weather_daily_conditions, weather.WEATHER_DAILY_CONDITIONS_SQL),
+        (feeds.weather_coverage, weather.WEATHER_COVERAGE_SQL),
+        (feeds.weather_lookup, weather.WEATHER_LOOKUP_SQL),
+        (feeds.ingest_run_summary,
+         enrich.ingest_run_summary_sql(live.LIVE_FLIGHTS_SQL, weather.WEATHER_OBSERVATIONS_SQL)),
+    ]
+
+
+@pytest.mark.parametrize("index", range(16))
+def test_feed_jobs_match_reference_sql(spark, medium_dir, index):
+    from duck import assert_same
+
+    job, sql = _feed_oracles()[index]
+    assert_same(job(spark, medium_dir), sql, medium_dir)
+
+
+def test_distinct_aircraft_estimate_is_close(spark, medium_dir):
+    from contrail.plans import feeds
+
+    lv = feeds.live_flights(spark, medium_dir)
+    exact = {r.d: r.n for r in lv.groupBy(F.to_date("fetched_at").alias("d")).agg(
+        F.count_distinct("icao24").alias("n")).collect()}
+    for r in live.approx_distinct_aircraft(lv).collect():
+        n = exact[r.obs_date]
+        assert (r.aircraft_estimate == n) if n < 100 else abs(r.aircraft_estimate - n) <= 0.05 * n

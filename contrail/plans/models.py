@@ -62,6 +62,20 @@ def arrange_flights(labelled: DataFrame) -> DataFrame:
     return labelled.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
+def spread_flights(labelled: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partition labelled flights on (year, month, salt) and sort for the
+    year/month layout, in a single pass over the input.
+
+    The salt is a hash of (airline, origin) modulo the partition count, so a
+    busy month spreads over many tasks without the sampling pass that range
+    partitioning needs; within a file rows are sorted by airline and origin.
+    """
+    n = partitions or int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64("airline", "origin_airport"), F.lit(n))
+    keys = ["year", "month", "airline", "origin_airport"]
+    return labelled.repartition(n, "year", "month", salt).sortWithinPartitions(*keys)
+
+
 def read_flight_layout(spark: SparkSession, path: str) -> DataFrame:
     """A laid-out labelled flight table with its declared column types."""
     return spark.read.schema(LABELLED_FLIGHT_SCHEMA).parquet(path).select(*LABELLED_FLIGHT_COLUMNS)
@@ -162,7 +176,7 @@ def load_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = Observation(f"load-{uuid.uuid4().hex[:8]}")
     _, loaded = load_once(
         spark, name, shared_dir(spark) + "/loads",
-        lambda: observe_load_profile(arrange_flights(load_flight_lines(lines)), profile),
+        lambda: observe_load_profile(spread_flights(load_flight_lines(lines)), profile),
         flight_layout,
     )
     if loaded:
@@ -204,7 +218,7 @@ def load_history(spark: SparkSession, raw_dir: str, location: str, prefix: str =
     _, loaded = load_once(
         spark, name, location,
         lambda: observe_load_profile(
-            arrange_flights(label_raw_flights(read_flights_csv(spark, f"{raw_dir.rstrip('/')}/flights*.csv"))),
+            spread_flights(label_raw_flights(read_flights_csv(spark, f"{raw_dir.rstrip('/')}/flights*.csv"))),
             profile),
         flight_layout,
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import enrich, live, weather
 from contrail.plans.history import staged_flights
+from contrail.session import ensure_utc
 from contrail.sources.tables import read_table
 
 # Default "now" of the live-feed retention jobs: the end of the landed window.
@@ -20,12 +21,14 @@ DEFAULT_AS_OF = dt.datetime(2026, 3, 8, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def state_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed aircraft-state polls."""
+    """Landed aircraft-state polls (hours and dates of these jobs are UTC)."""
+    ensure_utc(spark)
     return read_table(spark, data_dir, "state_polls")
 
 
 def weather_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed weather calls."""
+    """Landed weather calls (hours and dates of these jobs are UTC)."""
+    ensure_utc(spark)
     return read_table(spark, data_dir, "weather_polls")
 
 

@@ -42,7 +42,7 @@ from contrail.schemas import (
     WEATHER_POLL_SCHEMA,
     WEATHER_SCHEMA,
 )
-from contrail.session import scratch_path
+from contrail.session import ensure_utc, scratch_path
 from contrail.sources.flight_files import load_flight_lines
 from contrail.sources.tables import read_table
 from contrail.streaming.storage import committed_versions, delete_path, path_exists
@@ -57,7 +57,11 @@ _BATCH = T.StructField("batch_id", T.LongType())
 
 def landed_stream(spark: SparkSession, folder: str, schema: T.StructType,
                   file_name: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over Parquet files landing in ``folder`` (optionally one file name)."""
+    """A stream over Parquet files landing in ``folder`` (optionally one file name).
+
+    The session time zone is pinned to UTC, since fetch hours and dates are UTC.
+    """
+    ensure_utc(spark)
     reader = spark.readStream.schema(schema).format("parquet")
     if file_name is not None:
         reader = reader.option("pathGlobFilter", file_name)

@@ -161,3 +161,35 @@ def test_percentiles_within_rank_tolerance(spark, small_dir):
 
 def test_monthly_ranking_matches_sql(spark, medium_dir):
     assert_same(history.monthly_airline_ranking(spark, medium_dir), reports.MONTHLY_AIRLINE_RANKING_SQL, medium_dir)
+
+
+def test_hot_keys_give_the_same_features_on_the_shuffle_path(spark):
+    # One carrier and one hub airport hold a third of all rows.
+    rows = []
+    for i in range(600):
+        hot = i % 3 == 0
+        rows.append(flight(
+            airline="HUB" if hot else f"C{i % 7}",
+            origin_airport="HUB" if hot else f"A{i % 11}",
+            destination_airport=f"D{i % 5}",
+            departure_delay=float(i % 40 - 10),
+            scheduled_departure=f"{(i % 24):02d}00",
+            day_of_week=i % 7 + 1,
+        ))
+    staged = staging.stage_flights(spark.createDataFrame(rows, edge_flights(spark).schema))
+    broadcast = features.flight_features(staged)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = features.flight_features(staged, broadcast_max_rows=0)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan or "SortMergeJoin" in plan
+        assert rows_of(shuffled) == rows_of(broadcast)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    hub = summary.dimension_summary(staged, "airline").filter(F.col("dimension_value") == "HUB").collect()[0]
+    assert hub.total_flights == 200
+
+
+def rows_of(df):
+    return rows(df.toPandas())

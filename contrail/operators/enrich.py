@@ -167,3 +167,67 @@ SELECT s.run_hour, 'success' AS status, s.started_at,
        CAST(COALESCE(l.n, 0) AS BIGINT) AS flights_tracked
 FROM starts s LEFT JOIN w ON w.run_hour = s.run_hour LEFT JOIN l ON l.run_hour = s.run_hour
 """
+
+
+def flight_weather_sql(observations_sql: str) -> str:
+    """Reference SQL (DuckDB) for ``flight_weather_features``: staged flights with
+    the latest observation of their origin in the departure hour.
+
+    ``observations_sql`` must yield accepted observations with ``call_id``.
+    Also carries ``matched`` for the reports built on it.
+    """
+    from contrail.operators.staging import over_staged_sql
+
+    return over_staged_sql(f"""
+, observations AS ({observations_sql}),
+hourly AS (
+    SELECT * FROM (
+        SELECT *, date_trunc('hour', fetched_at) AS obs_hour,
+               ROW_NUMBER() OVER (PARTITION BY airport_code, date_trunc('hour', fetched_at)
+                                  ORDER BY fetched_at DESC, call_id DESC) AS rn
+        FROM observations
+    ) WHERE rn = 1
+),
+f AS (
+    SELECT airline_iata, origin_airport, destination_airport, year, month, day, scheduled_hour,
+           departure_delay_min, is_delayed,
+           CAST(TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS TIMESTAMPTZ)
+               + to_hours(scheduled_hour) AS departure_hour
+    FROM stage_flights
+)
+SELECT f.*, h.temp_f, h.wind_speed_mph, h.visibility_m, h.weather_main, h.rain_1h_mm, h.snow_1h_mm,
+       h.obs_hour IS NOT NULL AS matched
+FROM f LEFT JOIN hourly h ON h.airport_code = f.origin_airport AND h.obs_hour = f.departure_hour
+""")
+
+
+def flight_weather_features_sql(observations_sql: str) -> str:
+    """Reference SQL (DuckDB) for ``flight_weather_features``."""
+    return f"SELECT * EXCLUDE (matched) FROM ({flight_weather_sql(observations_sql)})"
+
+
+def delay_by_weather_condition_sql(observations_sql: str) -> str:
+    """Reference SQL (DuckDB) for ``delay_by_weather_condition``."""
+    return f"""
+SELECT weather_main, CAST(COUNT(*) AS BIGINT) AS flights, CAST(SUM(is_delayed) AS BIGINT) AS delayed_flights,
+       SUM(is_delayed) / COUNT(*) AS delay_rate, AVG(departure_delay_min) AS avg_delay_min
+FROM ({flight_weather_sql(observations_sql)}) WHERE matched GROUP BY weather_main
+"""
+
+
+def precipitation_delay_rates_sql(observations_sql: str) -> str:
+    """Reference SQL (DuckDB) for ``precipitation_delay_rates``."""
+    return f"""
+WITH m AS (SELECT * FROM ({flight_weather_sql(observations_sql)}) WHERE matched),
+g AS (
+    SELECT origin_airport,
+           COUNT(*) FILTER (WHERE rain_1h_mm > 0 OR snow_1h_mm > 0) AS wet_flights,
+           SUM(is_delayed) FILTER (WHERE rain_1h_mm > 0 OR snow_1h_mm > 0) AS wet_delayed,
+           COUNT(*) FILTER (WHERE rain_1h_mm = 0 AND snow_1h_mm = 0) AS dry_flights,
+           SUM(is_delayed) FILTER (WHERE rain_1h_mm = 0 AND snow_1h_mm = 0) AS dry_delayed
+    FROM m GROUP BY origin_airport
+)
+SELECT origin_airport, CAST(wet_flights AS BIGINT) AS wet_flights, wet_delayed / wet_flights AS wet_delay_rate,
+       CAST(dry_flights AS BIGINT) AS dry_flights, dry_delayed / dry_flights AS dry_delay_rate
+FROM g
+"""

@@ -13,6 +13,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.operators.staging import over_staged_sql
 from contrail.session import shared_dir
 
 # Safety bound on label-propagation rounds. Each round moves labels one hop
@@ -108,3 +109,46 @@ def reach_legs(edges: DataFrame, hub: str) -> DataFrame:
         reached = reached.unionByName(step.select("airport", F.lit(level).alias("legs"))).checkpoint()
         frontier = step
     return reached
+
+
+# Reference SQL (DuckDB) for the graph jobs, over the staged flights
+# (``stage_flights``), written as recursive queries.
+
+ROUTE_COMPONENTS_SQL = over_staged_sql("""
+, vertices AS (
+    SELECT origin_airport AS v FROM stage_flights WHERE origin_airport IS NOT NULL
+    UNION SELECT destination_airport FROM stage_flights WHERE destination_airport IS NOT NULL
+),
+links AS (
+    SELECT origin_airport AS a, destination_airport AS b FROM stage_flights
+    WHERE origin_airport IS NOT NULL AND destination_airport IS NOT NULL
+    UNION SELECT destination_airport, origin_airport FROM stage_flights
+    WHERE origin_airport IS NOT NULL AND destination_airport IS NOT NULL
+),
+reach(v, u) AS (
+    SELECT v, v FROM vertices
+    UNION
+    SELECT r.v, l.b FROM reach r JOIN links l ON l.a = r.u
+),
+labels AS (SELECT v, MIN(u) AS component FROM reach GROUP BY v)
+SELECT v AS airport, component, CAST(COUNT(*) OVER (PARTITION BY component) AS BIGINT) AS size
+FROM labels
+""", recursive=True)
+
+HUB_REACH_LEGS_SQL = over_staged_sql("""
+, hub AS (
+    SELECT origin_airport AS h FROM stage_flights WHERE origin_airport IS NOT NULL
+    GROUP BY origin_airport ORDER BY COUNT(*) DESC, origin_airport LIMIT 1
+),
+edges AS (
+    SELECT DISTINCT origin_airport AS a, destination_airport AS b FROM stage_flights
+    WHERE origin_airport IS NOT NULL AND destination_airport IS NOT NULL
+),
+bfs(airport, legs) AS (
+    SELECT h, 0 FROM hub
+    UNION
+    SELECT e.b, f.legs + 1 FROM bfs f JOIN edges e ON e.a = f.airport
+    WHERE f.legs < (SELECT COUNT(*) FROM (SELECT a FROM edges UNION SELECT b FROM edges))
+)
+SELECT airport, CAST(MIN(legs) AS INTEGER) AS legs FROM bfs GROUP BY airport
+""", recursive=True)

@@ -358,3 +358,30 @@ r AS (
 )
 SELECT poll_id, fetched_at, reason FROM r WHERE reason IS NOT NULL
 """
+
+
+def _sql_typed(i: int, kind: str) -> str:
+    path = f"'$[{i}]'"
+    if kind in ("string", "boolean", "double"):
+        return _sql_leaf(i, kind)
+    if kind == "array<int>":
+        return f"CASE WHEN json_type(e, {path}) = 'ARRAY' THEN TRY_CAST(json_extract(e, {path}) AS INTEGER[]) END"
+    target = "BIGINT" if kind == "bigint" else "INTEGER"
+    return f"CASE WHEN json_type(e, {path}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(e, {path}) AS {target}) END"
+
+
+DECODE_STATE_VECTORS_SQL = f"""
+WITH p AS (
+    SELECT poll_id, ANY_VALUE(fetched_at) AS fetched_at, ANY_VALUE(body) AS body
+    FROM state_polls GROUP BY poll_id
+),
+j AS (
+    SELECT poll_id, fetched_at, body FROM p
+    WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.states') = 'ARRAY'
+),
+v AS (SELECT poll_id, fetched_at, unnest(json_extract(body, '$.states[*]')) AS e FROM j)
+SELECT poll_id, fetched_at,
+       {", ".join(f"{_sql_typed(i, kind)} AS {name}" for i, (name, kind) in enumerate(STATE_VECTOR_FIELDS))},
+       CASE WHEN json_type(e) = 'ARRAY' THEN CAST(json_array_length(e) AS INTEGER) END AS n_elements
+FROM v
+"""

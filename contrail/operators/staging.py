@@ -180,6 +180,7 @@ GROUP BY r.rule
 """
 
 
-def over_staged_sql(select: str) -> str:
+def over_staged_sql(select: str, recursive: bool = False) -> str:
     """Prefix a DuckDB query with the staging model as the CTE ``stage_flights``."""
-    return f"WITH stage_flights AS ({STAGE_FLIGHTS_SQL})\n{select}"
+    keyword = "WITH RECURSIVE" if recursive else "WITH"
+    return f"{keyword} stage_flights AS ({STAGE_FLIGHTS_SQL})\n{select}"

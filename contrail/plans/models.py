@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import features, summary, weather
-from contrail.operators.staging import label_raw_flights
+from contrail.operators.staging import STAGE_FLIGHTS_SQL, label_raw_flights
 from contrail.plans.catalog import load_once, replace_table, table_location
 from contrail.plans.feeds import accepted_weather, weather_observations
 from contrail.plans.history import raw_flights, staged_flights
@@ -312,3 +312,31 @@ __all__ = [
     "refresh_models",
     "table_row_counts",
 ]
+
+
+# Reference SQL (DuckDB) for the jobs above whose results SQL can state.
+
+LOAD_DIMENSIONS_SQL = """
+SELECT 'carriers' AS table_name, iata_code AS code, airline_name AS name FROM carriers
+UNION ALL
+SELECT 'airport_list', iata_code, airport FROM airport_list
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'flights' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows FROM flights
+UNION ALL SELECT 'carriers', CAST(COUNT(*) AS BIGINT) FROM carriers
+UNION ALL SELECT 'airport_list', CAST(COUNT(*) AS BIGINT) FROM airport_list
+"""
+
+PUBLISH_SUMMARY_SQL = f"""
+SELECT 'mart_delay_summary' AS table_name, CAST(COUNT(*) AS BIGINT) AS source_rows,
+       COUNT(*) > 0 AS published, CAST(COUNT(*) AS BIGINT) AS serving_rows
+FROM ({summary.DELAY_SUMMARY_SQL})
+"""
+
+REFRESH_MODELS_SQL = f"""
+WITH s AS ({STAGE_FLIGHTS_SQL})
+SELECT 'stg_flights' AS model, CAST(COUNT(*) AS BIGINT) AS rows FROM s
+UNION ALL SELECT 'int_flight_features', CAST(COUNT(*) AS BIGINT) FROM s
+UNION ALL SELECT 'mart_delay_summary', CAST(COUNT(*) AS BIGINT) FROM ({summary.DELAY_SUMMARY_SQL})
+"""

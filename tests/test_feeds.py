@@ -243,3 +243,15 @@ def test_distinct_aircraft_estimate_is_close(spark, medium_dir):
     for r in live.approx_distinct_aircraft(lv).collect():
         n = exact[r.obs_date]
         assert (r.aircraft_estimate == n) if n < 100 else abs(r.aircraft_estimate - n) <= 0.05 * n
+
+
+def test_decode_and_weather_join_match_reference_sql(spark, medium_dir):
+    from contrail.operators import enrich
+    from contrail.plans import feeds
+    from duck import assert_same
+
+    obs = weather.ACCEPTED_OBSERVATIONS_SQL
+    assert_same(feeds.decode_state_vectors(spark, medium_dir), live.DECODE_STATE_VECTORS_SQL, medium_dir)
+    assert_same(feeds.flight_weather_features(spark, medium_dir), enrich.flight_weather_features_sql(obs), medium_dir)
+    assert_same(feeds.delay_by_weather_condition(spark, medium_dir), enrich.delay_by_weather_condition_sql(obs), medium_dir)
+    assert_same(feeds.precipitation_delay_rates(spark, medium_dir), enrich.precipitation_delay_rates_sql(obs), medium_dir)

@@ -76,3 +76,11 @@ def test_legs_on_a_directed_graph(spark):
     e_df = spark.createDataFrame(edges, "src string, dst string")
     got = {r.airport: r.legs for r in graph.reach_legs(e_df, "H").collect()}
     assert got == {"H": 0, "A": 1, "B": 1, "C": 2}
+
+
+def test_graph_jobs_match_reference_sql(spark, medium_dir):
+    from contrail.plans import graphs
+    from duck import assert_same
+
+    assert_same(graphs.route_components(spark, medium_dir), graph.ROUTE_COMPONENTS_SQL, medium_dir)
+    assert_same(graphs.hub_reach_legs(spark, medium_dir), graph.HUB_REACH_LEGS_SQL, medium_dir)

@@ -176,3 +176,11 @@ def test_load_history_from_csv_files(spark, scratch):
     assert spark.table("hist_airlines").count() == 1
     again = models.load_history(spark, raw, os.path.join(scratch, "tables"), prefix="hist_")
     assert again.count() == 2
+
+
+def test_model_jobs_match_reference_sql(spark, medium_dir):
+    from duck import assert_same
+
+    assert_same(models.table_row_counts(spark, medium_dir), models.TABLE_ROW_COUNTS_SQL, medium_dir)
+    assert_same(models.publish_summary(spark, medium_dir), models.PUBLISH_SUMMARY_SQL, medium_dir)
+    assert_same(models.refresh_models(spark, medium_dir), models.REFRESH_MODELS_SQL, medium_dir)

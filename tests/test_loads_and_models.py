@@ -184,3 +184,11 @@ def test_model_jobs_match_reference_sql(spark, medium_dir):
     assert_same(models.table_row_counts(spark, medium_dir), models.TABLE_ROW_COUNTS_SQL, medium_dir)
     assert_same(models.publish_summary(spark, medium_dir), models.PUBLISH_SUMMARY_SQL, medium_dir)
     assert_same(models.refresh_models(spark, medium_dir), models.REFRESH_MODELS_SQL, medium_dir)
+
+
+def test_csv_lines_match_reference_sql(spark, medium_dir):
+    from contrail.sources import flight_files
+    from duck import assert_same
+
+    lines = spark.read.parquet(os.path.join(medium_dir, "flight_csv_lines.parquet"))
+    assert_same(load_flight_lines(lines), flight_files.FLIGHT_CSV_LINES_SQL, medium_dir)

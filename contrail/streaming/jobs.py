@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail.operators import live, summary, weather
 from contrail.operators.staging import stage_flights
 from contrail.operators.stats import grouping_id_of
-from contrail.plans.catalog import replace_table
+from contrail.plans.catalog import register_table, replace_table
 from contrail.schemas import (
     FLIGHT_CSV_LINE_SCHEMA,
     LABELLED_FLIGHT_COLUMNS,
@@ -111,6 +111,31 @@ def record_loaded(ids: DataFrame, ledger: str, key: str, batch_id: int) -> None:
     _overwrite_batches(rows, ledger, "batch_id")
 
 
+# ------------------------------------------------------------ running totals
+
+def advance_totals(spark: SparkSession, root: str, batch_id: int, increments: DataFrame | None,
+                   keys: list[str], sums: list[str]) -> str | None:
+    """Write version ``batch_id`` of a running-total table and return its path.
+
+    The version is the newest committed version below ``batch_id`` plus this
+    batch's ``increments``, summed by ``keys``; a replayed batch therefore
+    recomputes the same version. Each version holds one row per key, so the
+    work per batch does not grow with the number of batches. Returns the
+    newest earlier version when there is nothing to add, or None.
+    """
+    earlier = [v for v in committed_versions(spark, root) if v < batch_id]
+    previous = f"{root}/version={earlier[-1]}" if earlier else None
+    if increments is None:
+        return previous
+    parts = increments.select(*keys, *sums)
+    if previous is not None:
+        parts = spark.read.parquet(previous).select(*keys, *sums).unionByName(parts)
+    totals = parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+    path = f"{root}/version={batch_id}"
+    totals.write.mode("overwrite").parquet(path)
+    return path
+
+
 # ------------------------------------------------------------ live flights
 
 LIVE_TABLE_SCHEMA = T.StructType(
@@ -349,27 +374,32 @@ def summary_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def start_incremental_summary_stream(lines: DataFrame, partials_path: str, ledger: str,
+def start_incremental_summary_stream(lines: DataFrame, totals_path: str, ledger: str,
                                      summary_table: str, summary_location: str, checkpoint: str,
                                      trigger: dict | None = None) -> StreamingQuery:
     """Keep the delay summary current as flight files land.
 
-    Each batch stores additive sums of its new files (per batch id), then the
-    summary table is rebuilt from all stored sums and swapped in.
+    Each batch adds the additive sums of its new files to a running-total
+    table (one row per dimension value), then the rounded summary is rebuilt
+    from those totals and swapped in.
     """
+    keys = ["dimension", "dimension_value"]
+    sums = ["n", "delayed", "delay_sum", "delay_n"]
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = _unloaded_lines(batch, ledger, batch_id).persist()
         try:
+            increments = None
             if not new.isEmpty():
-                staged = stage_flights(load_flight_lines(new))
-                parts = summary_partials(staged).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                _overwrite_batches(parts, partials_path, "batch_id")
+                increments = summary_partials(stage_flights(load_flight_lines(new)))
+            current = advance_totals(spark, totals_path, batch_id, increments, keys, sums)
+            if increments is not None:
                 _record_files(new, ledger, batch_id)
         finally:
             new.unpersist()
-        if path_exists(spark, partials_path):
-            replace_table(spark, summary_from_partials(spark.read.parquet(partials_path)),
+        if current is not None:
+            replace_table(spark, summary_from_partials(spark.read.parquet(current)),
                           summary_table, summary_location)
 
     return _start(lines, write_batch, checkpoint, trigger)
@@ -377,7 +407,7 @@ def start_incremental_summary_stream(lines: DataFrame, partials_path: str, ledge
 
 # ------------------------------------------------------------ hourly counts
 
-def start_hourly_counts_stream(polls: DataFrame, seen_path: str, increments_path: str,
+def start_hourly_counts_stream(polls: DataFrame, seen_path: str, totals_path: str,
                                result_table: str, result_location: str, checkpoint: str,
                                trigger: dict | None = None, ledger: str | None = None) -> StreamingQuery:
     """Maintain distinct aircraft and observations per (hour, airline prefix).
@@ -387,7 +417,7 @@ def start_hourly_counts_stream(polls: DataFrame, seen_path: str, increments_path
     the hours present in the batch are read from the seen-keys table, so a
     late poll still counts in its own hour.
     """
-    ledger = ledger or f"{increments_path}_polls"
+    ledger = ledger or f"{totals_path}_polls"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -418,10 +448,10 @@ def start_hourly_counts_stream(polls: DataFrame, seen_path: str, increments_path
                 obs.join(aircraft, ["hour_start", "airline_icao"], "left")
                 .select("hour_start", "airline_icao",
                         F.coalesce("aircraft", F.lit(0)).cast("bigint").alias("aircraft"),
-                        F.col("observations").cast("bigint"),
-                        F.lit(batch_id).cast("bigint").alias("batch_id"))
+                        F.col("observations").cast("bigint"))
             )
-            _overwrite_batches(increments, increments_path, "batch_id")
+            current = advance_totals(spark, totals_path, batch_id, increments,
+                                     ["hour_start", "airline_icao"], ["aircraft", "observations"])
             _overwrite_batches(
                 new_keys.select("hour_key", "airline_icao", "icao24", F.lit(batch_id).cast("bigint").alias("batch_id")),
                 seen_path, "hour_key", "batch_id",
@@ -429,14 +459,8 @@ def start_hourly_counts_stream(polls: DataFrame, seen_path: str, increments_path
             record_loaded(batch, ledger, "poll_id", batch_id)
         finally:
             keyed.unpersist()
-        if path_exists(spark, increments_path):
-            totals = (
-                spark.read.parquet(increments_path)
-                .groupBy("hour_start", "airline_icao")
-                .agg(F.sum("aircraft").cast("bigint").alias("aircraft"),
-                     F.sum("observations").cast("bigint").alias("observations"))
-            )
-            replace_table(spark, totals, result_table, result_location)
+        if current is not None:
+            register_table(spark, result_table, current)
 
     return _start(polls, write_batch, checkpoint, trigger)
 
@@ -499,7 +523,7 @@ def incremental_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     name = f"stream_summary_{uuid.uuid4().hex[:8]}"
     lines = landed_stream(spark, data_dir, FLIGHT_CSV_LINE_SCHEMA, "flight_csv_lines.parquet")
     _run(start_incremental_summary_stream(
-        lines, f"{root}/partials", f"{root}/ledger", name, f"{root}/tables", f"{root}/checkpoint"))
+        lines, f"{root}/totals", f"{root}/ledger", name, f"{root}/tables", f"{root}/checkpoint"))
     if not spark.catalog.tableExists(name):
         return spark.createDataFrame([], summary_schema())
     return summary.order_summary(spark.table(name)).select(*SUMMARY_COLUMNS)
@@ -511,7 +535,7 @@ def stream_hourly_airborne_counts(spark: SparkSession, data_dir: str) -> DataFra
     name = f"hourly_airborne_{uuid.uuid4().hex[:8]}"
     polls = landed_stream(spark, data_dir, STATE_POLL_SCHEMA, "state_polls.parquet")
     _run(start_hourly_counts_stream(
-        polls, f"{root}/seen", f"{root}/increments", name, f"{root}/tables", f"{root}/checkpoint"))
+        polls, f"{root}/seen", f"{root}/totals", name, f"{root}/tables", f"{root}/checkpoint"))
     if not spark.catalog.tableExists(name):
         return spark.createDataFrame([], "hour_start timestamp, airline_icao string, aircraft bigint, observations bigint")
     return spark.table(name)

@@ -52,28 +52,15 @@ def flight_layout(writer: DataFrameWriter) -> DataFrameWriter:
 
 
 def arrange_flights(labelled: DataFrame) -> DataFrame:
-    """Range-partition and sort labelled flights for the year/month layout.
+    """Distribute and sort labelled flights for the year/month layout, in one pass.
 
-    Range partitioning on (year, month, airline, origin) spreads one busy
-    month over many tasks, and the sort makes each file's row groups cover a
-    narrow airline/origin range, so min/max statistics skip the rest.
+    A rebalance on (year, month) lets adaptive execution split a busy month
+    over several tasks and merge small months, so files come out near the
+    advisory size without a sampling pass over the input; rows are sorted by
+    airline and origin within files, so min/max statistics skip the rest.
     """
     keys = ["year", "month", "airline", "origin_airport"]
-    return labelled.repartitionByRange(*keys).sortWithinPartitions(*keys)
-
-
-def spread_flights(labelled: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-partition labelled flights on (year, month, salt) and sort for the
-    year/month layout, in a single pass over the input.
-
-    The salt is a hash of (airline, origin) modulo the partition count, so a
-    busy month spreads over many tasks without the sampling pass that range
-    partitioning needs; within a file rows are sorted by airline and origin.
-    """
-    n = partitions or int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64("airline", "origin_airport"), F.lit(n))
-    keys = ["year", "month", "airline", "origin_airport"]
-    return labelled.repartition(n, "year", "month", salt).sortWithinPartitions(*keys)
+    return labelled.hint("rebalance", "year", "month").sortWithinPartitions(*keys)
 
 
 def read_flight_layout(spark: SparkSession, path: str) -> DataFrame:
@@ -95,7 +82,7 @@ def layout_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "weather_layout")
     obs = weather_observations(spark, data_dir).withColumn("fetch_date", F.to_date("fetched_at"))
     (
-        obs.repartitionByRange("fetch_date", "airport_code", "fetched_at")
+        obs.hint("rebalance", "fetch_date")
         .sortWithinPartitions("fetch_date", "airport_code", "fetched_at")
         .write.partitionBy("fetch_date").parquet(path)
     )
@@ -176,7 +163,7 @@ def load_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = Observation(f"load-{uuid.uuid4().hex[:8]}")
     _, loaded = load_once(
         spark, name, shared_dir(spark) + "/loads",
-        lambda: observe_load_profile(spread_flights(load_flight_lines(lines)), profile),
+        lambda: observe_load_profile(arrange_flights(load_flight_lines(lines)), profile),
         flight_layout,
     )
     if loaded:
@@ -218,7 +205,7 @@ def load_history(spark: SparkSession, raw_dir: str, location: str, prefix: str =
     _, loaded = load_once(
         spark, name, location,
         lambda: observe_load_profile(
-            spread_flights(label_raw_flights(read_flights_csv(spark, f"{raw_dir.rstrip('/')}/flights*.csv"))),
+            arrange_flights(label_raw_flights(read_flights_csv(spark, f"{raw_dir.rstrip('/')}/flights*.csv"))),
             profile),
         flight_layout,
     )

@@ -152,7 +152,7 @@ def append_live_flights(rows: DataFrame, target: str, batch_id: int) -> None:
     stamped = rows.withColumns({
         "fetch_hour": F.date_format("fetched_at", HOUR_FORMAT),
         "batch_id": F.lit(batch_id).cast("bigint"),
-    })
+    }).hint("rebalance", "fetch_hour")
     _overwrite_batches(stamped, target, "fetch_hour", "batch_id")
 
 
@@ -222,7 +222,7 @@ def append_weather(rows: DataFrame, target: str, batch_id: int) -> None:
     stamped = rows.withColumns({
         "fetch_date": F.to_date("fetched_at"),
         "batch_id": F.lit(batch_id).cast("bigint"),
-    }).sortWithinPartitions("fetch_date", "airport_code", "fetched_at")
+    }).hint("rebalance", "fetch_date").sortWithinPartitions("fetch_date", "airport_code", "fetched_at")
     _overwrite_batches(stamped, target, "fetch_date", "batch_id")
 
 
@@ -315,7 +315,8 @@ def start_flight_files_stream(lines: DataFrame, target: str, ledger: str, checkp
             if new.isEmpty():
                 return
             rows = load_flight_lines(new).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            rows = rows.sortWithinPartitions("year", "month", "airline", "origin_airport")
+            rows = rows.hint("rebalance", "year", "month").sortWithinPartitions(
+                "year", "month", "airline", "origin_airport")
             _overwrite_batches(rows, target, "year", "month", "batch_id")
             _record_files(new, ledger, batch_id)
         finally:

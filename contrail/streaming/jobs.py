@@ -287,17 +287,11 @@ def start_current_weather_stream(calls: DataFrame, watch: DataFrame, target: str
 
 def _unloaded_lines(batch: DataFrame, ledger: str, batch_id: int) -> DataFrame:
     """Lines of files not loaded by an earlier batch (copies of a line dropped)."""
-    spark = batch.sparkSession
-    lines = batch.dropDuplicates(["file_name", "line_no"])
-    if path_exists(spark, ledger):
-        done = spark.read.parquet(ledger).filter(F.col("batch_id") < batch_id).select("file_name")
-        lines = lines.join(done, "file_name", "left_anti")
-    return lines
+    return skip_loaded(batch.dropDuplicates(["file_name", "line_no"]), ledger, "file_name", batch_id)
 
 
 def _record_files(lines: DataFrame, ledger: str, batch_id: int) -> None:
-    files = lines.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    _overwrite_batches(files, ledger, "batch_id")
+    record_loaded(lines, ledger, "file_name", batch_id)
 
 
 def start_flight_files_stream(lines: DataFrame, target: str, ledger: str, checkpoint: str,

@@ -255,3 +255,13 @@ def test_decode_and_weather_join_match_reference_sql(spark, medium_dir):
     assert_same(feeds.flight_weather_features(spark, medium_dir), enrich.flight_weather_features_sql(obs), medium_dir)
     assert_same(feeds.delay_by_weather_condition(spark, medium_dir), enrich.delay_by_weather_condition_sql(obs), medium_dir)
     assert_same(feeds.precipitation_delay_rates(spark, medium_dir), enrich.precipitation_delay_rates_sql(obs), medium_dir)
+
+
+def test_rejected_calls_are_counted_while_the_job_runs(spark):
+    from pyspark.sql import Observation
+
+    watch = spark.createDataFrame([("AAA", 1.0, 2.0)], "airport_code string, lat double, lon double")
+    counts = Observation("weather-counts-test")
+    rows = weather.weather_observations(calls(spark, range(10)), watch, counts).collect()
+    assert len(rows) == 5
+    assert counts.get == {"accepted": 5, "rejected": 5}

@@ -44,7 +44,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     through links in either direction.
 
     Min-label propagation along edges, plus a shortcut step that replaces a
-    label by its own label, repeated until no label changes.
+    label by the label its label had in the previous round, repeated until no
+    label changes; one checkpoint per round.
     """
     spark = vertices.sparkSession
     shared_dir(spark)
@@ -56,8 +57,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             links["dst"].alias("v"), labels["label"]
         )
         spread = labels.union(offered).groupBy("v").agg(F.min("label").alias("label"))
-        spread = spread.checkpoint()
-        of_label = spread.select(F.col("v").alias("label"), F.col("label").alias("label_of_label"))
+        of_label = labels.select(F.col("v").alias("label"), F.col("label").alias("label_of_label"))
         hop = spread.join(of_label, "label", "left").select(
             "v", F.least(F.col("label"), F.coalesce("label_of_label", "label")).alias("label")
         )

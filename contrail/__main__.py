@@ -49,6 +49,7 @@ JOBS = {
     "daily_delay_trend": history.daily_delay_trend,
     "airline_month_delay": history.airline_month_delay,
     "monthly_airline_ranking": history.monthly_airline_ranking,
+    "route_delay_trend": history.route_delay_trend,
     "delay_cause_breakdown": history.delay_cause_breakdown,
     "cancellation_rates": history.cancellation_rates,
     "duplicate_flight_report": history.duplicate_flight_report,

@@ -82,6 +82,29 @@ def monthly_airline_ranking(staged: DataFrame) -> DataFrame:
     )
 
 
+def route_delay_trend(staged: DataFrame) -> DataFrame:
+    """Monthly delay rate per directional route and its change from the
+    route's previous month with flights.
+
+    Flights are aggregated per (route, year, month) first, so the window that
+    looks back one month sees at most one row per route and month, however
+    busy the route.
+    """
+    monthly = (
+        staged.filter(F.col("origin_airport").isNotNull() & F.col("destination_airport").isNotNull())
+        .groupBy("origin_airport", "destination_airport", "year", "month")
+        .agg(*_rate_columns())
+    )
+    monthly = _with_rate(monthly)
+    previous = F.lag("delay_rate").over(
+        Window.partitionBy("origin_airport", "destination_airport").orderBy("year", "month")
+    )
+    return monthly.select(
+        "origin_airport", "destination_airport", "year", "month", "flights", "delay_rate",
+        (F.col("delay_rate") - previous).alias("delay_rate_change"),
+    )
+
+
 def delay_cause_breakdown(staged: DataFrame) -> DataFrame:
     """Minutes of delay per cause and flights with any cause, per airline."""
     causes = ["weather_delay_min", "airline_delay_min", "late_aircraft_delay_min", "air_system_delay_min"]
@@ -303,6 +326,20 @@ SELECT year, month, airline_iata, flights, delayed_flights, delay_rate,
 FROM per_month
 """)
 
+ROUTE_DELAY_TREND_SQL = over_staged_sql("""
+, monthly AS (
+    SELECT origin_airport, destination_airport, year, month, CAST(COUNT(*) AS BIGINT) AS flights,
+           SUM(is_delayed) / COUNT(*) AS delay_rate
+    FROM stage_flights
+    WHERE origin_airport IS NOT NULL AND destination_airport IS NOT NULL
+    GROUP BY origin_airport, destination_airport, year, month
+)
+SELECT origin_airport, destination_airport, year, month, flights, delay_rate,
+       delay_rate - LAG(delay_rate) OVER (PARTITION BY origin_airport, destination_airport
+                                          ORDER BY year, month) AS delay_rate_change
+FROM monthly
+""")
+
 DELAY_CAUSE_BREAKDOWN_SQL = over_staged_sql("""
 SELECT airline_iata,
        SUM(weather_delay_min) AS weather_min,

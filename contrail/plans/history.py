@@ -156,6 +156,11 @@ def monthly_airline_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_airline_ranking(staged_flights(spark, data_dir))
 
 
+def route_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly delay rate per route and its change from the previous month."""
+    return reports.route_delay_trend(staged_flights(spark, data_dir))
+
+
 def delay_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes of delay per cause, per airline."""
     return reports.delay_cause_breakdown(staged_flights(spark, data_dir))

@@ -193,3 +193,7 @@ def test_hot_keys_give_the_same_features_on_the_shuffle_path(spark):
 
 def rows_of(df):
     return rows(df.toPandas())
+
+
+def test_route_trend_matches_sql(spark, medium_dir):
+    assert_same(history.route_delay_trend(spark, medium_dir), reports.ROUTE_DELAY_TREND_SQL, medium_dir)

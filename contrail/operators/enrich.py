@@ -154,10 +154,10 @@ WITH live AS ({live_sql}),
 observations AS ({observations_sql}),
 times AS (
     SELECT date_trunc('hour', fetched_at) AS run_hour, fetched_at FROM
-        (SELECT poll_id, ANY_VALUE(fetched_at) AS fetched_at FROM state_polls GROUP BY poll_id)
+        (SELECT poll_id, ANY_VALUE(timezone('UTC', CAST(fetched_at AS TIMESTAMPTZ))) AS fetched_at FROM state_polls GROUP BY poll_id)
     UNION ALL
     SELECT date_trunc('hour', fetched_at), fetched_at FROM
-        (SELECT call_id, ANY_VALUE(fetched_at) AS fetched_at FROM weather_polls GROUP BY call_id)
+        (SELECT call_id, ANY_VALUE(timezone('UTC', CAST(fetched_at AS TIMESTAMPTZ))) AS fetched_at FROM weather_polls GROUP BY call_id)
 ),
 starts AS (SELECT run_hour, MIN(fetched_at) AS started_at FROM times GROUP BY run_hour),
 w AS (SELECT date_trunc('hour', fetched_at) AS run_hour, COUNT(*) AS n FROM observations GROUP BY 1),
@@ -191,7 +191,7 @@ hourly AS (
 f AS (
     SELECT airline_iata, origin_airport, destination_airport, year, month, day, scheduled_hour,
            departure_delay_min, is_delayed,
-           CAST(TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS TIMESTAMPTZ)
+           CAST(TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS TIMESTAMP)
                + to_hours(scheduled_hour) AS departure_hour
     FROM stage_flights
 )

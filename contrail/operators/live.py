@@ -258,7 +258,7 @@ def _sql_leaf(i: int, kind: str) -> str:
 
 LIVE_FLIGHTS_SQL = f"""
 WITH p AS (
-    SELECT poll_id, ANY_VALUE(fetched_at) AS fetched_at, ANY_VALUE(body) AS body
+    SELECT poll_id, ANY_VALUE(timezone('UTC', CAST(fetched_at AS TIMESTAMPTZ))) AS fetched_at, ANY_VALUE(body) AS body
     FROM state_polls GROUP BY poll_id
 ),
 j AS (
@@ -297,7 +297,7 @@ def _over_live(select: str) -> str:
 
 
 RECENT_LIVE_FLIGHTS_SQL = _over_live(
-    "SELECT * FROM live_flights WHERE fetched_at >= TIMESTAMPTZ '2026-03-07 00:00:00+00'"
+    "SELECT * FROM live_flights WHERE fetched_at >= TIMESTAMP '2026-03-07 00:00:00'"
 )
 
 PREVIEW_LIVE_FLIGHTS_SQL = _over_live("""
@@ -345,7 +345,7 @@ GROUP BY l.airline_icao, n.airline_name
 
 STATE_POLL_REJECTS_SQL = """
 WITH p AS (
-    SELECT poll_id, ANY_VALUE(fetched_at) AS fetched_at, ANY_VALUE(body) AS body
+    SELECT poll_id, ANY_VALUE(timezone('UTC', CAST(fetched_at AS TIMESTAMPTZ))) AS fetched_at, ANY_VALUE(body) AS body
     FROM state_polls GROUP BY poll_id
 ),
 r AS (
@@ -372,7 +372,7 @@ def _sql_typed(i: int, kind: str) -> str:
 
 DECODE_STATE_VECTORS_SQL = f"""
 WITH p AS (
-    SELECT poll_id, ANY_VALUE(fetched_at) AS fetched_at, ANY_VALUE(body) AS body
+    SELECT poll_id, ANY_VALUE(timezone('UTC', CAST(fetched_at AS TIMESTAMPTZ))) AS fetched_at, ANY_VALUE(body) AS body
     FROM state_polls GROUP BY poll_id
 ),
 j AS (

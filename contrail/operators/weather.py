@@ -216,7 +216,7 @@ def _sql_precipitation(part: str) -> str:
 
 _CHECKED_CALLS_SQL = """
 calls AS (
-    SELECT call_id, ANY_VALUE(airport_code) AS airport_code, ANY_VALUE(fetched_at) AS fetched_at,
+    SELECT call_id, ANY_VALUE(airport_code) AS airport_code, ANY_VALUE(timezone('UTC', CAST(fetched_at AS TIMESTAMPTZ))) AS fetched_at,
            ANY_VALUE(body) AS body
     FROM weather_polls GROUP BY call_id
 ),
@@ -282,14 +282,14 @@ ORDER BY airport_code, fetched_at LIMIT 10
 """)
 
 WEATHER_DAILY_CONDITIONS_SQL = _over_observations("""
-SELECT airport_code, CAST(timezone('UTC', fetched_at) AS DATE) AS obs_date,
+SELECT airport_code, CAST(fetched_at AS DATE) AS obs_date,
        CAST(COUNT(*) AS BIGINT) AS observations, MIN(temp_f) AS min_temp_f, MAX(temp_f) AS max_temp_f,
        AVG(wind_speed_mph) AS avg_wind_mph, SUM(rain_1h_mm) AS rain_mm, SUM(snow_1h_mm) AS snow_mm
 FROM observations GROUP BY 1, 2
 """)
 
 WEATHER_COVERAGE_SQL = _over_observations("""
-, sweeps AS (SELECT DISTINCT date_trunc('hour', fetched_at) AS sweep_hour FROM weather_polls),
+, sweeps AS (SELECT DISTINCT date_trunc('hour', timezone('UTC', CAST(fetched_at AS TIMESTAMPTZ))) AS sweep_hour FROM weather_polls),
 fetched AS (
     SELECT date_trunc('hour', fetched_at) AS sweep_hour, COUNT(DISTINCT airport_code) AS fetched
     FROM observations GROUP BY 1

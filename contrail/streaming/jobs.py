@@ -21,7 +21,7 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail.operators import live, summary, weather
 from contrail.operators.staging import stage_flights
 from contrail.operators.stats import grouping_id_of
-from contrail.plans.catalog import register_table, replace_table
+from contrail.plans.catalog import replace_table
 from contrail.schemas import (
     FLIGHT_CSV_LINE_SCHEMA,
     LABELLED_FLIGHT_COLUMNS,
@@ -42,10 +42,10 @@ from contrail.schemas import (
     WEATHER_POLL_SCHEMA,
     WEATHER_SCHEMA,
 )
-from contrail.session import ensure_utc, scratch_path
+from contrail.session import ensure_utc, scratch_path, shared_dir
 from contrail.sources.flight_files import load_flight_lines
-from contrail.sources.tables import read_table
-from contrail.streaming.storage import committed_versions, delete_path, path_exists
+from contrail.sources.tables import read_table, table_path
+from contrail.streaming.storage import committed_versions, delete_path, is_file, partition_values, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -55,19 +55,20 @@ HOUR_FORMAT = "yyyy-MM-dd-HH"
 _BATCH = T.StructField("batch_id", T.LongType())
 
 
-def landed_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                  file_name: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over Parquet files landing in ``folder`` (optionally one file name).
+def landed_stream(spark: SparkSession, path: str, schema: T.StructType,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the Parquet files at ``path``: one file, or a folder of them.
 
     The session time zone is pinned to UTC, since fetch hours and dates are UTC.
     """
     ensure_utc(spark)
     reader = spark.readStream.schema(schema).format("parquet")
-    if file_name is not None:
-        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+    if is_file(spark, path):  # a stream's path must be a folder
+        path, name = path.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+    return reader.load(path)
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -96,37 +97,49 @@ def _hour_key(ts: dt.datetime) -> str:
 
 # ------------------------------------------------------------ id ledgers
 
-def skip_loaded(rows: DataFrame, ledger: str, key: str, batch_id: int) -> DataFrame:
-    """``rows`` whose ``key`` no earlier batch recorded in ``ledger``."""
-    spark = rows.sparkSession
+def fetch_hour() -> Column:
+    """The ledger partition of a landed poll or call: its fetch hour, which copies share."""
+    return F.coalesce(F.date_format("fetched_at", HOUR_FORMAT), F.lit("none"))
+
+
+def parts_of(batch: DataFrame, part: Column) -> list[str]:
+    """The ledger partitions that a batch touches."""
+    return [row[0] for row in batch.select(part.alias("part")).distinct().collect()]
+
+
+def read_ledger(spark: SparkSession, ledger: str, schema: str, batch_id: int, parts: list[str]) -> DataFrame:
+    """What earlier batches recorded; only the partitions ``parts`` are read."""
+    full = f"{schema}, part string, batch_id bigint"
     if not path_exists(spark, ledger):
-        return rows
-    done = spark.read.parquet(ledger).filter(F.col("batch_id") < batch_id).select(key)
-    return rows.join(done, key, "left_anti")
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(ledger).filter(F.col("part").isin(parts) & (F.col("batch_id") < batch_id))
 
 
-def record_loaded(ids: DataFrame, ledger: str, key: str, batch_id: int) -> None:
+def skip_loaded(rows: DataFrame, ledger: str, key: str, batch_id: int, parts: list[str]) -> DataFrame:
+    """``rows`` whose bigint ``key`` no earlier batch recorded in ``ledger``."""
+    done = read_ledger(rows.sparkSession, ledger, f"{key} bigint", batch_id, parts)
+    return rows.join(done.select(key), key, "left_anti")
+
+
+def record_loaded(batch: DataFrame, ledger: str, key: str, batch_id: int) -> None:
     """Record the distinct ``key`` values of this batch in ``ledger`` (idempotent)."""
-    rows = ids.select(key).distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    _overwrite_batches(rows, ledger, "batch_id")
+    rows = batch.select(key, fetch_hour().alias("part")).distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    _overwrite_batches(rows, ledger, "part", "batch_id")
 
 
 # ------------------------------------------------------------ running totals
 
-def advance_totals(spark: SparkSession, root: str, batch_id: int, increments: DataFrame | None,
-                   keys: list[str], sums: list[str]) -> str | None:
+def advance_totals(spark: SparkSession, root: str, batch_id: int, increments: DataFrame,
+                   keys: list[str], sums: list[str]) -> str:
     """Write version ``batch_id`` of a running-total table and return its path.
 
     The version is the newest committed version below ``batch_id`` plus this
     batch's ``increments``, summed by ``keys``; a replayed batch therefore
     recomputes the same version. Each version holds one row per key, so the
-    work per batch does not grow with the number of batches. Returns the
-    newest earlier version when there is nothing to add, or None.
+    work per batch does not grow with the number of batches.
     """
     earlier = [v for v in committed_versions(spark, root) if v < batch_id]
     previous = f"{root}/version={earlier[-1]}" if earlier else None
-    if increments is None:
-        return previous
     parts = increments.select(*keys, *sums)
     if previous is not None:
         parts = spark.read.parquet(previous).select(*keys, *sums).unionByName(parts)
@@ -157,36 +170,32 @@ def append_live_flights(rows: DataFrame, target: str, batch_id: int) -> None:
 
 
 def start_live_flights_stream(polls: DataFrame, target: str, checkpoint: str,
-                              as_of: dt.datetime, hours: int = live.RETENTION_HOURS,
+                              as_of: dt.datetime | None = None, hours: int = live.RETENTION_HOURS,
                               trigger: dict | None = None, ledger: str | None = None) -> StreamingQuery:
     """Append decoded live flights to ``target``, partitioned by fetch hour.
 
     After each non-empty batch, hour partitions written by this run that lie
     wholly before the retention cutoff are dropped; readers also hide expired
-    rows (see ``read_live_table``).
+    rows (see ``read_live_table``). The cutoff follows the clock unless
+    ``as_of`` fixes it. A batch without usable rows changes nothing.
     """
-    cutoff = live.retention_cutoff(as_of, hours)
     written: set[tuple[str, int]] = set()
     ledger = ledger or f"{target}_polls"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = skip_loaded(live.kept_states(batch), ledger, "poll_id", batch_id)
-        kept = kept.dropDuplicates(["poll_id", "pos"])
-        obs = _observation("live")
-        rows = live.stamp_live_flights(kept).observe(
-            obs, F.count(F.lit(1)).alias("rows"),
-            F.collect_set(F.date_format("fetched_at", HOUR_FORMAT)).alias("hours"),
-        )
-        append_live_flights(rows, target, batch_id)
+        spark = batch.sparkSession
+        kept = skip_loaded(live.kept_states(batch), ledger, "poll_id", batch_id, parts_of(batch, fetch_hour()))
+        append_live_flights(live.stamp_live_flights(kept.dropDuplicates(["poll_id", "pos"])), target, batch_id)
         record_loaded(batch, ledger, "poll_id", batch_id)
-        metrics = obs.get
-        if metrics["rows"] == 0:
+        new = partition_values(spark, target, "fetch_hour", f"batch_id={batch_id}")
+        if not new:
             return
-        written.update((h, batch_id) for h in metrics["hours"])
+        written.update((hour, batch_id) for hour in new)
+        cutoff = live.retention_cutoff(as_of or dt.datetime.now(dt.timezone.utc), hours)
         expired_before = _hour_key(cutoff - dt.timedelta(hours=1))
         for hour, bid in sorted(written):
             if hour <= expired_before:
-                delete_path(batch.sparkSession, f"{target}/fetch_hour={hour}/batch_id={bid}")
+                delete_path(spark, f"{target}/fetch_hour={hour}/batch_id={bid}")
                 written.discard((hour, bid))
 
     return _start(polls, write_batch, checkpoint, trigger)
@@ -234,7 +243,8 @@ def start_weather_stream(calls: DataFrame, watch: DataFrame, target: str, checkp
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         obs = _observation("weather")
-        fresh = skip_loaded(batch.select("call_id", "airport_code", "fetched_at", "body"), ledger, "call_id", batch_id)
+        fresh = skip_loaded(batch.select("call_id", "airport_code", "fetched_at", "body"), ledger, "call_id", batch_id,
+                            parts_of(batch, fetch_hour()))
         append_weather(weather.weather_observations(fresh, watch, obs), target, batch_id)
         record_loaded(batch, ledger, "call_id", batch_id)
         metrics = obs.get
@@ -285,37 +295,56 @@ def start_current_weather_stream(calls: DataFrame, watch: DataFrame, target: str
 
 # ------------------------------------------------------------ flight files
 
-def _unloaded_lines(batch: DataFrame, ledger: str, batch_id: int) -> DataFrame:
-    """Lines of files not loaded by an earlier batch (copies of a line dropped)."""
-    return skip_loaded(batch.dropDuplicates(["file_name", "line_no"]), ledger, "file_name", batch_id)
+_LINE = "file_name string, line_no bigint, line string"
+
+
+def _file_part() -> Column:
+    """The ledger partition of a file's lines."""
+    return F.format_string("%03d", F.pmod(F.xxhash64("file_name"), F.lit(256)))
+
 
+def take_lines(batch: DataFrame, ledger: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The lines that can be parsed now, and the rows that the ledger gets for this batch.
 
-def _record_files(lines: DataFrame, ledger: str, batch_id: int) -> None:
-    record_loaded(lines, ledger, "file_name", batch_id)
+    A file's lines may arrive in any order and over several batches. Lines
+    whose header has not arrived wait in the ledger with their text; the batch
+    that brings the header takes them. Every line is taken once. The first
+    result also holds the header of each file in it.
+    """
+    spark, parts = batch.sparkSession, parts_of(batch, _file_part())
+    earlier = read_ledger(spark, ledger, _LINE, batch_id, parts)
+    new = batch.select("file_name", F.col("line_no").cast("bigint"), "line").dropDuplicates(["file_name", "line_no"])
+    new = new.join(earlier.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    names = new.select("file_name").distinct()
+    brought = new.filter("line_no = 1")
+    headers = brought.unionByName(earlier.filter("line_no = 1").select(brought.columns).join(names, "file_name", "left_semi"))
+    known = new.join(headers.select("file_name", F.lit(True).alias("known")), "file_name", "left")
+    waited = earlier.filter("line_no > 1 AND line IS NOT NULL").join(brought.select("file_name"), "file_name", "left_semi")
+    ready = headers.unionByName(known.filter("known AND line_no > 1").select(headers.columns)).unionByName(
+        waited.select(headers.columns))
+    text = F.when(F.col("known").isNull() | (F.col("line_no") == 1), F.col("line"))
+    entries = known.select("file_name", "line_no", text.alias("line"), _file_part().alias("part"),
+                           F.lit(batch_id).cast("bigint").alias("batch_id"))
+    return ready, entries
 
 
 def start_flight_files_stream(lines: DataFrame, target: str, ledger: str, checkpoint: str,
                               trigger: dict | None = None) -> StreamingQuery:
-    """Load newly landed flight CSV files into the labelled flight table.
+    """Load newly landed lines of flight CSV files into the labelled flight table.
 
-    A file's lines are expected in one landed file. Each batch's rows are
-    written in one job into (year, month, batch_id) partitions, then the
-    batch's file names go to the ledger; files already in the ledger are
-    skipped when landed again.
+    Each batch's rows are written in one job into (year, month, batch_id)
+    partitions, then its lines go to the ledger, which keeps a line landed
+    again from being loaded twice (see ``take_lines``).
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = _unloaded_lines(batch, ledger, batch_id).persist()
-        try:
-            if new.isEmpty():
-                return
-            rows = load_flight_lines(new).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            rows = rows.hint("rebalance", "year", "month").sortWithinPartitions(
-                "year", "month", "airline", "origin_airport")
-            _overwrite_batches(rows, target, "year", "month", "batch_id")
-            _record_files(new, ledger, batch_id)
-        finally:
-            new.unpersist()
-
+        ready, entries = take_lines(batch, ledger, batch_id)
+        rows = load_flight_lines(ready.checkpoint()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows = rows.hint("rebalance", "year", "month").sortWithinPartitions(
+            "year", "month", "airline", "origin_airport")
+        _overwrite_batches(rows, target, "year", "month", "batch_id")
+        _overwrite_batches(entries, ledger, "part", "batch_id")
+
+    shared_dir(lines.sparkSession)
     return _start(lines, write_batch, checkpoint, trigger)
 
 
@@ -374,7 +403,7 @@ def start_incremental_summary_stream(lines: DataFrame, totals_path: str, ledger:
                                      trigger: dict | None = None) -> StreamingQuery:
     """Keep the delay summary current as flight files land.
 
-    Each batch adds the additive sums of its new files to a running-total
+    Each batch adds the additive sums of its new lines to a running-total
     table (one row per dimension value), then the rounded summary is rebuilt
     from those totals and swapped in.
     """
@@ -383,102 +412,83 @@ def start_incremental_summary_stream(lines: DataFrame, totals_path: str, ledger:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = _unloaded_lines(batch, ledger, batch_id).persist()
-        try:
-            increments = None
-            if not new.isEmpty():
-                increments = summary_partials(stage_flights(load_flight_lines(new)))
-            current = advance_totals(spark, totals_path, batch_id, increments, keys, sums)
-            if increments is not None:
-                _record_files(new, ledger, batch_id)
-        finally:
-            new.unpersist()
-        if current is not None:
-            replace_table(spark, summary_from_partials(spark.read.parquet(current)),
-                          summary_table, summary_location)
+        ready, entries = take_lines(batch, ledger, batch_id)
+        increments = summary_partials(stage_flights(load_flight_lines(ready.checkpoint())))
+        current = advance_totals(spark, totals_path, batch_id, increments, keys, sums)
+        _overwrite_batches(entries, ledger, "part", "batch_id")
+        replace_table(spark, summary_from_partials(spark.read.parquet(current)), summary_table, summary_location)
 
+    shared_dir(lines.sparkSession)
     return _start(lines, write_batch, checkpoint, trigger)
 
 
 # ------------------------------------------------------------ hourly counts
 
-def start_hourly_counts_stream(polls: DataFrame, seen_path: str, totals_path: str,
-                               result_table: str, result_location: str, checkpoint: str,
+_SEEN = "hour_start timestamp, airline_icao string, icao24 string, observations bigint, hour_key string, batch_id bigint"
+_HOURLY = "hour_start timestamp, airline_icao string, aircraft bigint, observations bigint"
+
+
+def start_hourly_counts_stream(polls: DataFrame, seen_path: str, result_path: str, checkpoint: str,
                                trigger: dict | None = None, ledger: str | None = None) -> StreamingQuery:
     """Maintain distinct aircraft and observations per (hour, airline prefix).
 
-    Per batch: count rows per (hour, prefix, aircraft); aircraft not seen in
-    that hour and prefix by an earlier batch add to the distinct count. Only
-    the hours present in the batch are read from the seen-keys table, so a
-    late poll still counts in its own hour.
+    Each batch stores its rows per (hour, prefix, aircraft) and then counts its
+    own hours anew from all batches so far. Only those hours are read and
+    replaced, so a late poll still counts in its hour and the work of a batch
+    does not grow with the history.
     """
-    ledger = ledger or f"{totals_path}_polls"
+    ledger = ledger or f"{result_path}_polls"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        kept = skip_loaded(live.kept_states(batch), ledger, "poll_id", batch_id)
-        kept = kept.dropDuplicates(["poll_id", "pos"])
-        keyed = (
-            live.stamp_live_flights(kept)
+        hours = parts_of(batch, fetch_hour())
+        kept = skip_loaded(live.kept_states(batch), ledger, "poll_id", batch_id, hours)
+        seen = (
+            live.stamp_live_flights(kept.dropDuplicates(["poll_id", "pos"]))
             .groupBy(F.date_trunc("hour", "fetched_at").alias("hour_start"), "airline_icao", "icao24")
             .agg(F.count(F.lit(1)).alias("observations"))
-            .withColumn("hour_key", F.date_format("hour_start", HOUR_FORMAT))
-            .persist()
+            .withColumns({"hour_key": F.date_format("hour_start", HOUR_FORMAT), "batch_id": F.lit(batch_id).cast("bigint")})
         )
-        try:
-            new_keys = keyed
-            if path_exists(spark, seen_path):
-                # Only the hours present in this batch are read from the seen keys.
-                batch_hours = keyed.select("hour_key").distinct()
-                seen = (
-                    spark.read.parquet(seen_path)
-                    .filter(F.col("batch_id") < batch_id)
-                    .join(batch_hours, "hour_key", "left_semi")
-                    .select("hour_key", "airline_icao", "icao24")
-                )
-                new_keys = keyed.join(seen, ["hour_key", "airline_icao", "icao24"], "left_anti")
-            aircraft = new_keys.groupBy("hour_start", "airline_icao").agg(F.count(F.lit(1)).alias("aircraft"))
-            obs = keyed.groupBy("hour_start", "airline_icao").agg(F.sum("observations").alias("observations"))
-            increments = (
-                obs.join(aircraft, ["hour_start", "airline_icao"], "left")
-                .select("hour_start", "airline_icao",
-                        F.coalesce("aircraft", F.lit(0)).cast("bigint").alias("aircraft"),
-                        F.col("observations").cast("bigint"))
-            )
-            current = advance_totals(spark, totals_path, batch_id, increments,
-                                     ["hour_start", "airline_icao"], ["aircraft", "observations"])
-            _overwrite_batches(
-                new_keys.select("hour_key", "airline_icao", "icao24", F.lit(batch_id).cast("bigint").alias("batch_id")),
-                seen_path, "hour_key", "batch_id",
-            )
-            record_loaded(batch, ledger, "poll_id", batch_id)
-        finally:
-            keyed.unpersist()
-        if current is not None:
-            register_table(spark, result_table, current)
+        _overwrite_batches(seen, seen_path, "hour_key", "batch_id")
+        _overwrite_batches(hourly_counts(batch.sparkSession, seen_path, batch_id, hours), result_path, "hour_key")
+        record_loaded(batch, ledger, "poll_id", batch_id)
 
     return _start(polls, write_batch, checkpoint, trigger)
 
 
+def hourly_counts(spark: SparkSession, seen_path: str, batch_id: int, hours: list[str]) -> DataFrame:
+    """Counts of ``hours`` from what the batches up to ``batch_id`` have stored."""
+    seen = spark.read.schema(_SEEN).parquet(seen_path)
+    return seen.filter(F.col("hour_key").isin(hours) & (F.col("batch_id") <= batch_id)).groupBy(
+        "hour_key", "hour_start", "airline_icao").agg(
+        F.count_distinct("icao24").alias("aircraft"), F.sum("observations").alias("observations"))
+
+
+def read_hourly_counts(spark: SparkSession, result_path: str) -> DataFrame:
+    """The counts kept by ``start_hourly_counts_stream``."""
+    if not path_exists(spark, result_path):
+        return spark.createDataFrame([], _HOURLY)
+    return spark.read.schema(f"{_HOURLY}, hour_key string").parquet(result_path).drop("hour_key")
+
+
 # ------------------------------------------------------------ jobs over a data folder
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 8, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def _run(query: StreamingQuery, timeout_s: int = 1800) -> None:
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish")
-    if query.exception() is not None:
-        raise query.exception()
+def _run(query: StreamingQuery) -> None:
+    """Wait until a stream has consumed what has landed; its error is raised."""
+    query.awaitTermination()
+
+
+def _landed(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    return landed_stream(spark, table_path(data_dir, name), schema)
 
 
 def stream_live_flights(spark: SparkSession, data_dir: str,
                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Stream the landed polls into the live table; return the rows retained as of ``as_of``."""
     root = scratch_path(spark, "live_stream")
-    polls = landed_stream(spark, data_dir, STATE_POLL_SCHEMA, "state_polls.parquet")
+    polls = _landed(spark, data_dir, "state_polls", STATE_POLL_SCHEMA)
     _run(start_live_flights_stream(polls, f"{root}/table", f"{root}/checkpoint", as_of))
     return read_live_table(spark, f"{root}/table", as_of)
 
@@ -486,7 +496,7 @@ def stream_live_flights(spark: SparkSession, data_dir: str,
 def stream_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed weather calls into the observation table; return it."""
     root = scratch_path(spark, "weather_stream")
-    calls = landed_stream(spark, data_dir, WEATHER_POLL_SCHEMA, "weather_polls.parquet")
+    calls = _landed(spark, data_dir, "weather_polls", WEATHER_POLL_SCHEMA)
     watch = read_table(spark, data_dir, "watch_airports")
     _run(start_weather_stream(calls, watch, f"{root}/table", f"{root}/checkpoint"))
     return read_weather_table(spark, f"{root}/table")
@@ -495,19 +505,20 @@ def stream_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream weather calls into the current-weather table; return the final version."""
     root = scratch_path(spark, "current_stream")
-    calls = landed_stream(spark, data_dir, WEATHER_POLL_SCHEMA, "weather_polls.parquet")
+    calls = _landed(spark, data_dir, "weather_polls", WEATHER_POLL_SCHEMA)
     watch = read_table(spark, data_dir, "watch_airports")
     _run(start_current_weather_stream(calls, watch, f"{root}/table", f"{root}/checkpoint"))
     current = read_current_weather(spark, f"{root}/table")
     if current is None:
-        return weather.latest_observation(weather.accepted_observations(calls.limit(0), watch))
+        none = spark.createDataFrame([], WEATHER_POLL_SCHEMA)
+        return weather.latest_observation(weather.accepted_observations(none, watch))
     return current
 
 
 def stream_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed flight CSV lines into the labelled flight table; return it."""
     root = scratch_path(spark, "flight_files_stream")
-    lines = landed_stream(spark, data_dir, FLIGHT_CSV_LINE_SCHEMA, "flight_csv_lines.parquet")
+    lines = _landed(spark, data_dir, "flight_csv_lines", FLIGHT_CSV_LINE_SCHEMA)
     _run(start_flight_files_stream(lines, f"{root}/table", f"{root}/ledger", f"{root}/checkpoint"))
     return read_flight_table(spark, f"{root}/table")
 
@@ -516,7 +527,7 @@ def incremental_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed flight CSV lines into a continuously replaced delay summary."""
     root = scratch_path(spark, "summary_stream")
     name = f"stream_summary_{uuid.uuid4().hex[:8]}"
-    lines = landed_stream(spark, data_dir, FLIGHT_CSV_LINE_SCHEMA, "flight_csv_lines.parquet")
+    lines = _landed(spark, data_dir, "flight_csv_lines", FLIGHT_CSV_LINE_SCHEMA)
     _run(start_incremental_summary_stream(
         lines, f"{root}/totals", f"{root}/ledger", name, f"{root}/tables", f"{root}/checkpoint"))
     if not spark.catalog.tableExists(name):
@@ -527,13 +538,9 @@ def incremental_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_airborne_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed polls into per-hour, per-prefix airborne counts; return them."""
     root = scratch_path(spark, "hourly_stream")
-    name = f"hourly_airborne_{uuid.uuid4().hex[:8]}"
-    polls = landed_stream(spark, data_dir, STATE_POLL_SCHEMA, "state_polls.parquet")
-    _run(start_hourly_counts_stream(
-        polls, f"{root}/seen", f"{root}/totals", name, f"{root}/tables", f"{root}/checkpoint"))
-    if not spark.catalog.tableExists(name):
-        return spark.createDataFrame([], "hour_start timestamp, airline_icao string, aircraft bigint, observations bigint")
-    return spark.table(name)
+    polls = _landed(spark, data_dir, "state_polls", STATE_POLL_SCHEMA)
+    _run(start_hourly_counts_stream(polls, f"{root}/seen", f"{root}/counts", f"{root}/checkpoint"))
+    return read_hourly_counts(spark, f"{root}/counts")
 
 
 def summary_schema() -> T.StructType:

@@ -24,6 +24,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file."""
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def partition_values(spark: SparkSession, root: str, column: str, below: str) -> list[str]:
+    """Values of partition ``column`` under ``root`` whose folder has an entry ``below``."""
+    fs, pattern = _fs_and_path(spark, f"{root}/{column}=*/{below}")
+    return [s.getPath().getParent().getName().split("=", 1)[1] for s in fs.globStatus(pattern) or []]
+
+
 def delete_path(spark: SparkSession, path: str) -> bool:
     """Recursively delete ``path``. Callers pass only folders their own run wrote."""
     fs, hpath = _fs_and_path(spark, path)

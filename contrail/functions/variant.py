@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 from contrail.functions.text import col_of
 
 _NUMBER = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
-_INTEGER = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$"
 
 # JSON kinds accepted for each Spark target type.
 _KIND_RULES = {
     "string": r"^STRING$",
     "boolean": r"^BOOLEAN$",
     "double": _NUMBER,
-    "bigint": _INTEGER,
-    "int": _INTEGER,
+    "bigint": _NUMBER,
+    "int": _NUMBER,
 }
 
 
@@ -43,10 +42,17 @@ def is_array(v: Column | str, path: str = "$") -> Column:
 
 def json_leaf(v: Column | str, path: str, spark_type: str) -> Column:
     """The value at ``path`` as ``spark_type``, or NULL if absent, null or of the
-    wrong JSON type. Any JSON number fits a double; text never fits a number."""
+    wrong JSON type. Any JSON number fits a double; text never fits a number.
+
+    JSON does not tell 10 from 10.0 or 1e1, so every number without a fraction
+    fits an integer, however it is written; 10.5 does not."""
     kind = json_kind(v, path)
     got = F.try_variant_get(col_of(v), path, spark_type)
     if spark_type.startswith("array"):
         return F.when(kind.startswith("ARRAY"), got)
     rule = _KIND_RULES[spark_type]
-    return F.when(kind.rlike(rule), got)
+    fits = kind.rlike(rule)
+    if spark_type in ("int", "bigint"):
+        number = F.try_variant_get(col_of(v), path, "double")
+        fits = fits & (number == F.floor(number))
+    return F.when(fits, got)

@@ -177,9 +177,12 @@ def weather_daily_conditions(observations: DataFrame) -> DataFrame:
 
 
 def weather_coverage(calls: DataFrame, observations: DataFrame, watch: DataFrame) -> DataFrame:
-    """Per hourly sweep (an hour with any call), watched airports fetched of all watched."""
+    """Per hourly sweep, watched airports fetched of all watched.
+
+    A sweep is an hour with a call for a watched airport, accepted or not.
+    """
     sweeps = (
-        distinct_by_key(calls.select("call_id", "fetched_at"), "call_id")
+        calls.join(watch.select("airport_code").distinct(), "airport_code", "left_semi")
         .select(F.date_trunc("hour", "fetched_at").alias("sweep_hour"))
         .distinct()
     )
@@ -289,7 +292,8 @@ FROM observations GROUP BY 1, 2
 """)
 
 WEATHER_COVERAGE_SQL = _over_observations("""
-, sweeps AS (SELECT DISTINCT date_trunc('hour', timezone('UTC', CAST(fetched_at AS TIMESTAMPTZ))) AS sweep_hour FROM weather_polls),
+, sweeps AS (SELECT DISTINCT date_trunc('hour', timezone('UTC', CAST(fetched_at AS TIMESTAMPTZ))) AS sweep_hour FROM weather_polls
+            WHERE airport_code IN (SELECT airport_code FROM watch_airports)),
 fetched AS (
     SELECT date_trunc('hour', fetched_at) AS sweep_hour, COUNT(DISTINCT airport_code) AS fetched
     FROM observations GROUP BY 1

@@ -8,29 +8,8 @@ Bodies are parsed into VARIANT values once; typing happens in the operators.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from contrail.functions.variant import is_object
-from contrail.schemas import STATE_POLL_SCHEMA, WEATHER_POLL_SCHEMA
-from contrail.sources.tables import read_table
-
-
-def read_landed(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Landed envelopes from ``path`` in ``fmt`` ('parquet' or 'json' lines), with a fixed schema."""
-    reader = spark.read.schema(schema)
-    return reader.parquet(path) if fmt == "parquet" else reader.json(path)
-
-
-def read_state_polls(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Landed aircraft-state polls (poll_id, fetched_at, body)."""
-    return read_landed(spark, path, STATE_POLL_SCHEMA, fmt)
-
-
-def read_weather_calls(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Landed weather calls (call_id, airport_code, fetched_at, body)."""
-    return read_landed(spark, path, WEATHER_POLL_SCHEMA, fmt)
 
 
 def read_state_snapshots(polls: DataFrame) -> DataFrame:
@@ -44,7 +23,7 @@ def read_state_snapshots(polls: DataFrame) -> DataFrame:
     states = F.try_variant_get(v, "$.states", "array<variant>")
     return polls.select(
         "poll_id", "fetched_at",
-        F.posexplode(F.when(is_object(v), states)).alias("pos", "state"),
+        F.posexplode(states).alias("pos", "state"),
     )
 
 
@@ -54,8 +33,3 @@ def read_weather_payloads(calls: DataFrame) -> DataFrame:
     ``v`` is NULL when the body is not JSON.
     """
     return calls.select("call_id", "airport_code", "fetched_at", F.try_parse_json("body").alias("v"))
-
-
-def airport_watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monitored airports (airport_code, lat, lon) stored with the feeds."""
-    return read_table(spark, data_dir, "watch_airports").select("airport_code", "lat", "lon")

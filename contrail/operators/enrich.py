@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.session import shared_dir
 from contrail.sources.tables import distinct_by_key
 
 # Hourly weather tables up to this many rows are broadcast to the flight join.
@@ -44,7 +45,8 @@ def hourly_weather(observations: DataFrame) -> DataFrame:
 
 def _attach_weather(staged: DataFrame, observations: DataFrame,
                     broadcast_max_rows: int = HOURLY_WEATHER_BROADCAST_MAX_ROWS) -> DataFrame:
-    hourly = hourly_weather(observations)
+    shared_dir(staged.sparkSession)
+    hourly = hourly_weather(observations).checkpoint()
     if hourly.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows:
         hourly = F.broadcast(hourly)
     flights = staged.select(

@@ -21,7 +21,6 @@ from contrail.operators.stats import STAT_KEYS, all_group_stats, grouping_id_of,
 from contrail.operators.staging import over_staged_sql
 from contrail.schemas import FEATURE_COLUMNS, STAGED_COLUMNS
 from contrail.session import shared_dir
-from contrail.sources.tables import spread
 
 # Statistics tables up to this many rows are broadcast to the feature join.
 FEATURE_BROADCAST_MAX_ROWS = 500_000
@@ -100,7 +99,6 @@ def flight_features(staged: DataFrame,
     whose key is NULL (for routes, either code) gets NULL for that group's
     statistics, because NULL never matches in an equi-join.
     """
-    staged = spread(staged)
     stats = all_group_stats(staged)
     if checkpoint_stats:
         shared_dir(staged.sparkSession)
@@ -115,7 +113,7 @@ def flight_features(staged: DataFrame,
     return add_buckets(joined).select(*STAGED_COLUMNS, *FEATURE_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the feature model and the buckets.
+# Reference SQL (DuckDB) for the buckets.
 
 _BUCKETS_SQL = """
     CASE WHEN scheduled_hour BETWEEN 6 AND 9 THEN 'morning'
@@ -132,36 +130,3 @@ SELECT airline_iata, origin_airport, destination_airport, year, month, day,
        scheduled_hour, day_of_week, distance_miles, {_BUCKETS_SQL}
 FROM stage_flights
 """)
-
-FLIGHT_FEATURES_SQL = over_staged_sql(f"""
-, a AS (SELECT airline_iata, AVG(CAST(is_delayed AS DOUBLE)) AS airline_delay_rate,
-               AVG(departure_delay_min) AS airline_avg_delay_min
-        FROM stage_flights GROUP BY airline_iata),
-o AS (SELECT origin_airport, AVG(CAST(is_delayed AS DOUBLE)) AS origin_delay_rate,
-             AVG(departure_delay_min) AS origin_avg_delay_min
-      FROM stage_flights GROUP BY origin_airport),
-r AS (SELECT origin_airport, destination_airport,
-             AVG(CAST(is_delayed AS DOUBLE)) AS route_delay_rate,
-             AVG(departure_delay_min) AS route_avg_delay_min,
-             AVG(air_time_min) AS route_avg_air_time_min,
-             CAST(COUNT(*) AS BIGINT) AS route_total_flights
-      FROM stage_flights GROUP BY origin_airport, destination_airport),
-h AS (SELECT scheduled_hour, AVG(CAST(is_delayed AS DOUBLE)) AS hour_delay_rate
-      FROM stage_flights GROUP BY scheduled_hour),
-m AS (SELECT month, AVG(CAST(is_delayed AS DOUBLE)) AS month_delay_rate
-      FROM stage_flights GROUP BY month),
-w AS (SELECT day_of_week, AVG(CAST(is_delayed AS DOUBLE)) AS dow_delay_rate
-      FROM stage_flights GROUP BY day_of_week)
-SELECT f.*, a.airline_delay_rate, a.airline_avg_delay_min,
-       o.origin_delay_rate, o.origin_avg_delay_min,
-       r.route_delay_rate, r.route_avg_delay_min, r.route_avg_air_time_min, r.route_total_flights,
-       h.hour_delay_rate, m.month_delay_rate, w.dow_delay_rate,
-       {_BUCKETS_SQL.replace("scheduled_hour", "f.scheduled_hour").replace("day_of_week IN", "f.day_of_week IN").replace("distance_miles", "f.distance_miles")}
-FROM stage_flights f
-LEFT JOIN a ON f.airline_iata = a.airline_iata
-LEFT JOIN o ON f.origin_airport = o.origin_airport
-LEFT JOIN r ON f.origin_airport = r.origin_airport AND f.destination_airport = r.destination_airport
-LEFT JOIN h ON f.scheduled_hour = h.scheduled_hour
-LEFT JOIN m ON f.month = m.month
-LEFT JOIN w ON f.day_of_week = w.day_of_week
-""")

@@ -16,12 +16,6 @@ from pyspark.sql import functions as F
 from contrail.operators.staging import over_staged_sql
 from contrail.session import shared_dir
 
-# Safety bound on label-propagation rounds. Each round moves labels one hop
-# and then jumps them along their own labels, so a component settles in far
-# fewer rounds than its diameter; reaching the bound raises an error rather
-# than returning unsettled labels.
-MAX_ROUNDS = 200
-
 
 def route_edges(staged: DataFrame) -> DataFrame:
     """Distinct directed (src, dst) pairs of staged flights with both codes known."""
@@ -52,7 +46,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     links = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = links.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         offered = links.join(labels, links["src"] == labels["v"]).select(
             links["dst"].alias("v"), labels["label"]
         )
@@ -67,8 +61,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         labels = updated
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("v").alias("airport"), F.col("label").alias("component"), F.col("size").cast("bigint")

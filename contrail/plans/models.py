@@ -10,16 +10,17 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import features, summary, weather
-from contrail.operators.staging import STAGE_FLIGHTS_SQL, label_raw_flights
+from contrail.operators.staging import STAGE_FLIGHTS_SQL, label_raw_flights, stage_flights
 from contrail.plans.catalog import load_once, replace_table, table_location
 from contrail.plans.feeds import accepted_weather, weather_observations
 from contrail.plans.history import raw_flights, staged_flights
-from contrail.schemas import LABELLED_FLIGHT_COLUMNS, LABELLED_FLIGHT_SCHEMA, WEATHER_COLUMNS
+from contrail.schemas import LABELLED_FLIGHT_COLUMNS, LABELLED_FLIGHT_SCHEMA, WEATHER_COLUMNS, WEATHER_SCHEMA
 from contrail.session import scratch_path, shared_dir
 from contrail.sources.dimensions import read_dimension_csv
 from contrail.sources.flight_files import load_flight_lines, read_flights_csv
@@ -86,7 +87,7 @@ def layout_weather(spark: SparkSession, data_dir: str) -> DataFrame:
         .sortWithinPartitions("fetch_date", "airport_code", "fetched_at")
         .write.partitionBy("fetch_date").parquet(path)
     )
-    return spark.read.parquet(path).select(*WEATHER_COLUMNS)
+    return spark.read.schema(WEATHER_SCHEMA).parquet(path).select(*WEATHER_COLUMNS)
 
 
 # ---------------------------------------------------------------- models
@@ -108,16 +109,19 @@ def flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_models(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Rebuild the staging view, the feature table and the summary table in
     dependency order; report each model's row count.
 
     Each table is written to a new folder and swapped in only after its write
-    succeeds, so a failed build leaves the previous table readable.
+    succeeds, so a failed build leaves the previous table readable. ``flights``
+    may be a loaded flight table, such as that of ``load_history``, to build
+    from instead of the raw table in ``data_dir``.
     """
     tag = _tag(data_dir)
     location = shared_dir(spark) + "/models"
-    staged_flights(spark, data_dir).createOrReplaceTempView("stg_flights")
+    staged = staged_flights(spark, data_dir) if flights is None else stage_flights(flights)
+    staged.createOrReplaceTempView("stg_flights")
     staged = spark.table("stg_flights")
     feats = replace_table(spark, features.flight_features(staged), f"int_flight_features_{tag}", location)
     mart = replace_table(spark, summary.delay_summary(feats, ordered=False), f"mart_delay_summary_{tag}", location)
@@ -136,16 +140,17 @@ def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_summary(spark: SparkSession, data_dir: str, url: str | None = None,
-                    properties: dict[str, str] | None = None) -> DataFrame:
-    """Copy the delay summary to the serving database and report the counts.
+                    properties: dict[str, str] | None = None, table: str | None = None) -> DataFrame:
+    """Copy the stored delay summary to the serving database and report the counts.
 
-    Without ``url``, publishes to an embedded database in the shared folder.
+    ``table`` names the stored summary; without it the summary of ``data_dir``
+    is built and stored first, so the served copy equals the stored one. Without ``url``, publishes to an embedded database in the shared folder.
     """
     if url is None:
         folder = scratch_path(spark, "serving").removeprefix("file:")
         url = f"jdbc:derby:{folder};create=true"
         properties = {"driver": DERBY_DRIVER}
-    source = summary.delay_summary(staged_flights(spark, data_dir), ordered=False)
+    source = spark.table(table) if table else delay_summary(spark, data_dir)
     return publish_tables(spark, {SERVING_SUMMARY_TABLE: source}, url, properties or {})
 
 
@@ -219,18 +224,19 @@ def load_history(spark: SparkSession, raw_dir: str, location: str, prefix: str =
 
 def catalog_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     """Exact row count per catalog table; an unreadable table reports NULL."""
-    parts = []
-    for name in names:
+    return _row_counts(spark, {name: lambda n=name: spark.table(n) for name in names})
+
+
+def _row_counts(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]]) -> DataFrame:
+    """Count each table by itself, so that one that cannot be read leaves the others counted."""
+    rows = []
+    for name, read in tables.items():
         try:
-            parts.append(spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("table_name"), F.col("rows").cast("bigint")))
-        except Exception as exc:
-            log.warning("cannot read table %s: %s", name, exc)
-            parts.append(spark.createDataFrame([(name, None)], "table_name string, rows bigint"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            rows.append((name, read().count()))
+        except Exception as error:
+            log.warning("cannot read table %s: %s", name, error)
+            rows.append((name, None))
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
 def load_dimensions(spark: SparkSession, carriers_csv: str, airports_csv: str,
@@ -256,20 +262,8 @@ def load_dimensions(spark: SparkSession, carriers_csv: str, airports_csv: str,
 def table_row_counts(spark: SparkSession, data_dir: str,
                      tables: tuple[str, ...] = ("flights", "carriers", "airport_list")) -> DataFrame:
     """Exact row count per table; an unreadable table reports NULL and the rest
-    are still counted (all counts run as one job)."""
-    parts = []
-    for name in tables:
-        try:
-            df = read_table(spark, data_dir, name)
-            parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("table_name"), F.col("rows").cast("bigint")))
-        except Exception as exc:
-            log.warning("cannot read table %s: %s", name, exc)
-            parts.append(spark.createDataFrame([(name, None)], "table_name string, rows bigint"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    are still counted."""
+    return _row_counts(spark, {name: lambda n=name: read_table(spark, data_dir, n) for name in tables})
 
 
 # ---------------------------------------------------------------- weather

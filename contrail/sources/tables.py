@@ -41,16 +41,3 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast join for ``df`` only when its size is checked to be small."""
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan is too coarse.
-
-    A large table has far more file splits than cores and is returned
-    unchanged; a table stored as one or two row groups would otherwise put
-    all per-row work (JSON parsing, wide joins, writes) on one task.
-    """
-    cores = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

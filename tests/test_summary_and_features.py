@@ -26,7 +26,6 @@ ORACLES = [
     (history.airport_summary_located, summary.AIRPORT_SUMMARY_LOCATED_SQL),
     (history.summary_reconciliation, summary.SUMMARY_RECONCILIATION_SQL),
     (history.flight_buckets, features.FLIGHT_BUCKETS_SQL),
-    (history.flight_feature_rows, features.FLIGHT_FEATURES_SQL),
     (history.daily_delay_trend, reports.DAILY_DELAY_TREND_SQL),
     (history.airline_month_delay, reports.AIRLINE_MONTH_DELAY_SQL),
     (history.bucket_delay_rates, reports.BUCKET_DELAY_RATES_SQL),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.expressions import airline_prefix, clean_callsign, strip_unicode_space
@@ -206,6 +206,18 @@ def hourly_airborne_counts(live: DataFrame) -> DataFrame:
     )
 
 
+def live_flight_gaps(live: DataFrame, min_gap_minutes: float = 60) -> DataFrame:
+    """Times of more than ``min_gap_minutes`` between consecutive sightings of an aircraft.
+
+    Sightings are the distinct fetch times at which an aircraft was airborne.
+    """
+    sightings = live.filter(F.col("icao24").isNotNull()).select("icao24", F.col("fetched_at").alias("last_seen")).distinct()
+    after = F.lead("last_seen").over(Window.partitionBy("icao24").orderBy("last_seen"))
+    minutes = (F.unix_micros("seen_again") - F.unix_micros("last_seen")) / 60e6
+    return sightings.withColumn("seen_again", after).withColumn("gap_minutes", minutes).filter(
+        F.col("gap_minutes") > min_gap_minutes)
+
+
 def approx_distinct_aircraft(live: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Rows and an approximate distinct-aircraft count per UTC day.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.expressions import DELAY_THRESHOLD_MIN
 from contrail.operators.features import add_buckets
-from contrail.operators.staging import label_raw_flights, over_staged_sql
+from contrail.operators.staging import clean_flight_columns, label_raw_flights, over_staged_sql, valid_flights
 from contrail.operators.stats import route_stats
 from contrail.schemas import FLIGHT_COLUMNS
 from contrail.sources.tables import maybe_broadcast
@@ -124,6 +124,30 @@ def delay_cause_breakdown(staged: DataFrame) -> DataFrame:
     )
 
 
+def aircraft_rotations(raw: DataFrame) -> DataFrame:
+    """Every staged flight with how late the same aircraft's previous flight of the day arrived.
+
+    The previous flights are those at the greatest scheduled clock time below
+    the flight's own; copies of a row share it and so never precede each other.
+    ``knock_on`` is 1 if the flight left late after a flight that arrived 15 or
+    more minutes late. Flights without a tail number or a clock time have no
+    previous flight; they stay out of the window, where they would be one group.
+    """
+    clock = F.col("scheduled_departure").try_cast("int").alias("departure_clock")
+    staged = clean_flight_columns(valid_flights(raw), clock)
+    known = F.coalesce((F.col("tail_number") != "") & F.col("departure_clock").isNotNull(), F.lit(False))
+    earlier = Window.partitionBy("tail_number", "year", "month", "day").orderBy("departure_clock").rangeBetween(
+        Window.unboundedPreceding, -1)
+    arrival = F.struct("departure_clock", "arrival_delay_min")
+    followed = staged.filter(known).withColumn("previous", F.max(arrival).over(earlier))
+    rest = staged.filter(~known).withColumn("previous", F.lit(None).cast(followed.schema["previous"].dataType))
+    late = (F.col("is_delayed") == 1) & (F.col("previous.arrival_delay_min") >= DELAY_THRESHOLD_MIN)
+    return followed.union(rest).select(
+        "tail_number", "year", "month", "day", "departure_clock", "airline_iata", "flight_number", "origin_airport",
+        "destination_airport", "departure_delay_min", "is_delayed", F.col("previous.departure_clock").alias("previous_clock"),
+        F.col("previous.arrival_delay_min").alias("previous_arrival_delay_min"), F.when(late, 1).otherwise(0).alias("knock_on"))
+
+
 def cancellation_rates(raw: DataFrame) -> DataFrame:
     """Cancelled share of raw flights per space-trimmed airline code, by reason."""
     cancelled = F.coalesce(F.col("cancelled") == 1, F.lit(False))

@@ -63,8 +63,8 @@ def valid_flights(raw: DataFrame) -> DataFrame:
     return raw.filter(is_valid_flight())
 
 
-def clean_flight_columns(raw: DataFrame) -> DataFrame:
-    """Project raw flights to the 23 staged columns.
+def clean_flight_columns(raw: DataFrame, *more: Column) -> DataFrame:
+    """Project raw flights to the 23 staged columns, and to ``more`` if given.
 
     Codes lose surrounding spaces only (tabs and case stay); date parts and
     flags become int; measures are widened to double.
@@ -96,6 +96,7 @@ def clean_flight_columns(raw: DataFrame) -> DataFrame:
         F.col("diverted").cast("int").alias("is_diverted"),
         is_delayed("departure_delay").alias("is_delayed"),
         delay_minutes("departure_delay").alias("delay_minutes"),
+        *more,
     )
 
 

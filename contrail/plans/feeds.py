@@ -73,6 +73,11 @@ def latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.latest_positions(live_flights(spark, data_dir))
 
 
+def live_flight_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long gaps between sightings of each aircraft."""
+    return live.live_flight_gaps(live_flights(spark, data_dir))
+
+
 def hourly_airborne_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct aircraft and observations per hour and airline prefix."""
     return live.hourly_airborne_counts(live_flights(spark, data_dir))

@@ -44,6 +44,11 @@ def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.staging_rejects(raw_flights(spark, data_dir))
 
 
+def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged flight with the arrival delay of its aircraft's previous flight."""
+    return reports.aircraft_rotations(raw_flights(spark, data_dir))
+
+
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sanity profile of the raw flight table."""
     return reports.load_profile(raw_flights(spark, data_dir))

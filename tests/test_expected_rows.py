@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from contrail.functions.variant import json_leaf
-from contrail.operators import features, reports, staging, summary, weather
+from contrail.operators import features, live, reports, staging, summary, weather
 from contrail.plans import catalog, models
 from contrail.schemas import FLIGHT_SCHEMA
 from contrail.sources import jdbc
@@ -133,3 +133,23 @@ def test_models_and_publishing_over_a_loaded_table(spark, scratch):
     assert sizes == {"stg_flights": 2, "int_flight_features": 2, "mart_delay_summary": 5}
     stored = f"mart_delay_summary_{models._tag(scratch)}"
     assert models.publish_summary(spark, scratch, table=stored).first().serving_rows == 5
+
+
+def test_rotations_follow_an_aircraft_through_its_day(spark):
+    def leg(clock, arrival, **more):
+        return flight(**{"tail_number": "N1", "scheduled_departure": clock, "arrival_delay": arrival, "departure_delay": 20.0, **more})
+
+    raw = table(spark, leg("905", 5.0), leg("0905", 30.0), leg("1200", None), leg("1200", None), leg("2400", 1.0, departure_delay=0.0),
+                leg("1300", 1.0, day=11), leg("1300", 1.0, tail_number=" "), leg("1300", 1.0, tail_number=None), leg(None, 99.0))
+    got = reports.aircraft_rotations(raw).select("departure_clock", "previous_clock", "previous_arrival_delay_min", "knock_on")
+    assert rows_of(got) == sorted([(905, None, None, 0)] * 2 + [(1200, 905, 30.0, 1)] * 2 + [(2400, 1200, None, 0)]
+                                  + [(1300, None, None, 0)] * 3 + [(None, None, None, 0)], key=str)
+
+
+def test_gaps_between_sightings(spark):
+    def at(minute, second=0):
+        return dt.datetime(2026, 3, 1) + dt.timedelta(minutes=minute, seconds=second)
+
+    seen = [("a", at(0)), ("a", at(0)), ("a", at(60)), ("a", at(120, 30)), ("b", at(5)), (None, at(0)), (None, at(500))]
+    got = live.live_flight_gaps(spark.createDataFrame(seen, "icao24 string, fetched_at timestamp"))
+    assert [(r.icao24, r.last_seen, r.seen_again, r.gap_minutes) for r in got.collect()] == [("a", at(60), at(120, 30), 60.5)]

@@ -89,8 +89,9 @@ def robust_estimates(rows: DataFrame, floors: dict[str, float], support: float =
 
     Starts from medians and median deviations, then repeats concentration steps:
     keep the ``support`` share of rows nearest to the centre, and take mean and
-    covariance of those, until no cell's determinant falls by more than
-    ``tolerance``. Every step aggregates all rows in Spark; a cell is never
+    covariance of those. A cell takes a step only if the logarithm of its
+    determinant falls by more than ``tolerance``, and the steps end when none
+    does. Every step aggregates all rows in Spark; a cell is never
     gathered in one task. ``floors`` are added to the diagonal as least spreads.
     """
     names = list(floors)
@@ -127,12 +128,13 @@ def robust_estimates(rows: DataFrame, floors: dict[str, float], support: float =
         moments = near.join(_small(limit, estimate), "cell").where("distance <= limit").groupBy("cell").agg(
             F.count("*").alias("n"), F.array(*[F.sum(k) for k in names]).alias("sums"), F.array(*products).alias("products"))
         better = moments.mapInPandas(solve, "cell string, centre array<double>, whiten array<double>, log_det double")
-        better = better.checkpoint()
-        fall = better.join(estimate.select("cell", F.col("log_det").alias("before")), "cell").agg(
-            F.max(F.col("before") - F.col("log_det"))).first()[0]
-        estimate = better
-        if fall is None or fall <= tolerance:
+        old = estimate.select("cell", F.struct("centre", "whiten", "log_det").alias("old"))
+        fell = F.col("old.log_det") - F.col("log_det") > tolerance
+        step = better.join(old, "cell").select("cell", fell.alias("fell"), F.when(
+            fell, F.struct("centre", "whiten", "log_det")).otherwise(F.col("old")).alias("e")).checkpoint()
+        if step.where("fell").isEmpty():
             return estimate.drop("log_det")
+        estimate = step.select("cell", "e.*")
 
 
 def judge(docs: DataFrame, cutoff: float = CUTOFF, support: float = SUPPORT, group_rows: int = GROUP_ROWS) -> DataFrame:

@@ -6,6 +6,7 @@ stays a response and the others become revisits that refer to it.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -62,16 +63,18 @@ def _record(name: Column) -> Column:
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Write resolved records (with url) as WARC files in the new folder ``path``.
+    """Write resolved records (with url) as gzipped WARC files in the new folder ``path``.
 
     Spark's text writer ends each record with the two line ends that WARC asks for.
     """
     records.select(_record(F.col("page_id").cast("string"))).write.option("lineSep", _END).option(
-        "maxRecordsPerFile", FILE_RECORDS).text(path)
+        "maxRecordsPerFile", FILE_RECORDS).option("compression", "gzip").text(path)
 
 
 def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(headers by lower-case name, payload) of each record of a WARC file."""
+    """(headers by lower-case name, payload) of each record of a WARC file, gzipped or not."""
+    if content.startswith(b"\x1f\x8b"):
+        content = gzip.decompress(content)
     at = 0
     while at < len(content):
         end = content.index(b"\r\n\r\n", at)

@@ -81,12 +81,14 @@ def path_templates(pages: DataFrame) -> DataFrame:
     places = shaped.select("host", "path").distinct().withColumn("shapes", shapes).select("host", F.explode(branch).alias("b"))
     wide = places.groupBy("host", "b.depth", "b.parent").agg(
         F.approx_count_distinct("b.segment").alias("values")).where(F.col("values") > VARIABLE_VALUES)
-    variable = wide.groupBy("host").agg(F.collect_set(F.struct("depth", "parent")).alias("variable"))
+    # The host's length is a second key so that the join deals both sides anew and Spark can split a host with many pages.
+    size = F.length("host").alias("host_size")
+    variable = wide.groupBy("host").agg(F.collect_set(F.struct("depth", "parent")).alias("variable")).withColumn("host_size", size)
     template = F.expr("""array_join(transform(shapes, (s, i) -> CASE WHEN array_contains(variable,
         struct(i AS depth, array_join(slice(shapes, 1, i), '/') AS parent)) THEN '*' ELSE s END), '/')""")
-    return shaped.join(variable, "host", "left").withColumn(
+    return shaped.withColumn("host_size", size).join(variable, ["host", "host_size"], "left").withColumn(
         "template", F.when(F.col("variable").isNull(), F.array_join("shapes", "/")).otherwise(template)
-    ).drop("shapes", "variable")
+    ).drop("shapes", "variable", "host_size")
 
 
 def template_verdicts(labelled: DataFrame, reject_share: float = REJECT_SHARE, prior_pages: float = PRIOR_PAGES) -> DataFrame:

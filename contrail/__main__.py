@@ -25,6 +25,9 @@ JOBS = {
     "delay_summary": models.delay_summary,
     "refresh_models": models.refresh_models,
     "publish_summary": models.publish_summary,
+    "rebuild_warehouse": models.rebuild_warehouse,
+    "delay_model": models.delay_model,
+    "score_live_flights": models.score_live_flights,
     "load_flight_files": models.load_flight_files,
     "layout_flights": models.layout_flights,
     "layout_weather": models.layout_weather,
@@ -69,6 +72,8 @@ JOBS = {
     "hourly_airborne_counts": feeds.hourly_airborne_counts,
     "approx_distinct_aircraft": feeds.approx_distinct_aircraft,
     "live_airline_activity": feeds.live_airline_activity,
+    "live_flight_weather": feeds.live_flight_weather,
+    "live_table_retention": feeds.live_table_retention,
     "weather_observations": feeds.weather_observations,
     "weather_rejects": feeds.weather_rejects,
     "preview_weather": feeds.preview_weather,

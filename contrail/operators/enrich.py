@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.operators.carry import latest_before
 from contrail.session import shared_dir
 from contrail.sources.tables import distinct_by_key
 
 # Hourly weather tables up to this many rows are broadcast to the flight join.
 HOURLY_WEATHER_BROADCAST_MAX_ROWS = 1_000_000
 
+EARTH_RADIUS_MILES = 3958.8
+
 
 def departure_hour(year: str = "year", month: str = "month", day: str = "day",
                    hour: str = "scheduled_hour") -> F.Column:
@@ -115,6 +118,36 @@ def precipitation_delay_rates(staged: DataFrame, observations: DataFrame) -> Dat
     )
 
 
+def miles_between(lat: F.Column, lon: F.Column, other_lat: F.Column, other_lon: F.Column) -> F.Column:
+    """Great-circle distance of two positions in degrees, on a sphere."""
+    lat, lon, other_lat, other_lon = (F.radians(c) for c in (lat, lon, other_lat, other_lon))
+    chord = F.pow(F.sin((other_lat - lat) / 2), 2) + F.cos(lat) * F.cos(other_lat) * F.pow(F.sin((other_lon - lon) / 2), 2)
+    return 2 * EARTH_RADIUS_MILES * F.asin(F.sqrt(F.least(F.lit(1.0), chord)))
+
+
+def live_flight_weather(live: DataFrame, observations: DataFrame, watch: DataFrame) -> DataFrame:
+    """Every live flight with its nearest watched airport and the latest weather seen there by then.
+
+    ``observations`` carry ``call_id``, which decides between two of the same
+    time. Of airports equally near the smallest code is taken. The watch list is
+    a short list by nature (its airports are polled every hour) and is handed
+    to the flights as one value; weather is then looked up by airport and time.
+    """
+    shared_dir(live.sparkSession)
+    airports = watch.agg(F.collect_list(F.struct("airport_code", "lat", "lon"))).scalar()
+    nearest = F.array_min(F.transform("airports", lambda a: F.struct(
+        miles_between(F.col("latitude"), F.col("longitude"), a["lat"], a["lon"]).alias("distance_miles"), a["airport_code"])))
+    weather = ["temp_f", "wind_speed_mph", "visibility_m", "weather_main", "rain_1h_mm", "snow_1h_mm"]
+    flight = ["icao24", "callsign", "fetched_at", "latitude", "longitude"]
+    seen = observations.select("airport_code", "fetched_at", F.lit(False).alias("is_flight"), "call_id",
+                               F.struct(F.col("fetched_at").alias("observed_at"), *weather).alias("weather"))
+    flights = live.withColumn("airports", airports).select(*flight, nearest.alias("near"), F.lit(True).alias("is_flight")).select(
+        *flight, "is_flight", F.col("near.airport_code").alias("airport_code"), "near.distance_miles")
+    rows = flights.unionByName(seen, allowMissingColumns=True).checkpoint()
+    found = latest_before(rows, ["airport_code"], ["fetched_at", "is_flight", "call_id"], "weather", "latest")
+    return found.where("is_flight").select(*flight, "airport_code", "distance_miles", "latest.*")
+
+
 def ingest_run_summary(polls: DataFrame, calls: DataFrame,
                        live: DataFrame, observations: DataFrame) -> DataFrame:
     """One row per hourly ingestion run (an hour with any poll or call).

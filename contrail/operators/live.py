@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.expressions import airline_prefix, clean_callsign, strip_unicode_space
 from contrail.functions.variant import is_object, json_kind, json_leaf
+from contrail.operators.carry import latest_before
 from contrail.schemas import LIVE_FLIGHT_COLUMNS, STATE_VECTOR_FIELDS
 from contrail.sources.landed import read_state_snapshots
 from contrail.sources.tables import distinct_by_key, maybe_broadcast
@@ -107,16 +108,16 @@ def airborne_domestic(decoded: DataFrame, country: str = DOMESTIC_COUNTRY) -> Da
     )
 
 
-def stamp_live_flights(kept: DataFrame) -> DataFrame:
+def stamp_live_flights(kept: DataFrame, *more: str) -> DataFrame:
     """The 12 live-flight columns: cleaned callsign, its prefix, position and
-    motion, and the poll's UTC ``fetched_at``."""
+    motion, and the poll's UTC ``fetched_at``; then ``more`` if given."""
     callsign = clean_callsign("callsign")
     return kept.select(
         "icao24",
         callsign.alias("callsign"),
         airline_prefix(callsign).alias("airline_icao"),
         "longitude", "latitude", "baro_altitude", "geo_altitude", "velocity",
-        "true_track", "vertical_rate", "on_ground", "fetched_at",
+        "true_track", "vertical_rate", "on_ground", "fetched_at", *more,
     )
 
 
@@ -154,6 +155,29 @@ def recent_live_flights(live: DataFrame, as_of: dt.datetime, hours: int = RETENT
     return retain_recent(live, as_of, hours)
 
 
+def retention_report(runs: DataFrame, hours: int = RETENTION_HOURS) -> DataFrame:
+    """How each run changes a live table that keeps ``hours`` of flights.
+
+    ``runs`` (poll_id, fetched_at, rows_appended) follow each other by time and
+    poll_id. A run that appends rows removes those older than ``hours`` at its
+    time; one that appends none removes none. Returns the runs with
+    rows_removed and rows_stored. Each day is added up with the days whose rows
+    may still be stored, so no task gets all runs.
+    """
+    day = F.to_date("fetched_at")
+    near = runs.withColumn("day", F.explode(F.sequence(day, F.date_add(day, -(-hours // 24)))))
+    so_far = Window.partitionBy("day").orderBy("fetched_at", "poll_id").rowsBetween(Window.unboundedPreceding, 0)
+    expired = Window.partitionBy("day").orderBy(F.unix_micros("fetched_at")).rangeBetween(
+        Window.unboundedPreceding, -hours * 3_600_000_000 - 1)
+    rows = F.col("rows_appended")
+    left = F.sum(rows).over(so_far) - F.coalesce(F.sum(rows).over(expired), F.lit(0))
+    stored = near.withColumn("left", F.when(rows > 0, left)).where(F.col("day") == day).drop("day").checkpoint()
+    before = F.coalesce("before", F.lit(0))
+    after = F.coalesce("left", before)
+    return latest_before(stored, [], ["fetched_at", "poll_id"], "left", "before").select(
+        "poll_id", "fetched_at", "rows_appended", (before + rows - after).alias("rows_removed"), after.alias("rows_stored"))
+
+
 def preview_live_flights(live: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` live rows in a total reading order, for a person to read."""
     return (

@@ -7,13 +7,16 @@ Each function takes a session and the folder holding the landed tables
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import enrich, live, weather
+from contrail.plans.catalog import replace_table
 from contrail.plans.history import staged_flights
-from contrail.session import ensure_utc
+from contrail.schemas import LIVE_FLIGHT_SCHEMA
+from contrail.session import ensure_utc, shared_dir
 from contrail.sources.tables import read_table
 
 # Default "now" of the live-feed retention jobs: the end of the landed window.
@@ -78,6 +81,48 @@ def live_flight_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.live_flight_gaps(live_flights(spark, data_dir))
 
 
+def live_flight_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live flights with the latest weather at the nearest watched airport."""
+    return enrich.live_flight_weather(live_flights(spark, data_dir), accepted_weather(spark, data_dir), watch_list(spark, data_dir))
+
+
+def run_live_table(spark: SparkSession, polls: DataFrame, table: str, location: str,
+                   hours: int = live.RETENTION_HOURS) -> DataFrame:
+    """Take ``polls`` into the stored live table and report what each of them changed.
+
+    The table keeps the flights of the last ``hours`` before its latest poll
+    with flights, whichever call stored them; polls already in it are skipped.
+    A backlog is taken in one go with the result of poll-by-poll runs. The
+    new version of the table holds no expired rows and takes the old one's
+    place once it is written. Returns the columns of ``live.retention_report``.
+    """
+    ensure_utc(spark)
+    shared_dir(spark)
+    fields = ["poll_id", *LIVE_FLIGHT_SCHEMA.names]
+    kept = live.kept_states(polls).dropDuplicates(["poll_id", "pos"])
+    new = live.stamp_live_flights(kept, "poll_id").select(*fields)
+    runs = polls.select("poll_id", "fetched_at").distinct()
+    stored = spark.createDataFrame([], new.schema)
+    if spark.catalog.tableExists(table):
+        stored = spark.table(table).select(*fields)
+        loaded = stored.select("poll_id").distinct()
+        new, runs = new.join(loaded, "poll_id", "left_anti"), runs.join(loaded, "poll_id", "left_anti")
+    rows = stored.unionByName(new).checkpoint()
+    counts = rows.groupBy("poll_id", "fetched_at").agg(F.count("*").alias("rows_appended"))
+    report = live.retention_report(
+        runs.join(counts, ["poll_id", "fetched_at"], "full").select(
+            "poll_id", "fetched_at", F.coalesce("rows_appended", F.lit(0)).cast("bigint").alias("rows_appended")), hours)
+    report = report.join(runs, ["poll_id", "fetched_at"], "left_semi").checkpoint()
+    latest = rows.agg(F.max("fetched_at")).first()[0]
+    replace_table(spark, rows if latest is None else live.retain_recent(rows, latest, hours), table, location)
+    return report
+
+
+def live_table_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the landed polls into a new live table; one row per poll with the rows appended, removed and stored."""
+    return run_live_table(spark, state_polls(spark, data_dir), f"live_flights_{uuid.uuid4().hex[:12]}", shared_dir(spark) + "/live")
+
+
 def hourly_airborne_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct aircraft and observations per hour and airline prefix."""
     return live.hourly_airborne_counts(live_flights(spark, data_dir))

@@ -7,18 +7,21 @@ write, then returns what it wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.operators import delay_model as delays
 from contrail.operators import features, summary, weather
 from contrail.operators.staging import STAGE_FLIGHTS_SQL, label_raw_flights, stage_flights
 from contrail.plans.catalog import load_once, replace_table, table_location
-from contrail.plans.feeds import accepted_weather, weather_observations
+from contrail.plans.feeds import accepted_weather, live_flights, weather_observations
 from contrail.plans.history import raw_flights, staged_flights
 from contrail.schemas import LABELLED_FLIGHT_COLUMNS, LABELLED_FLIGHT_SCHEMA, WEATHER_COLUMNS, WEATHER_SCHEMA
 from contrail.session import scratch_path, shared_dir
@@ -139,6 +142,77 @@ def refresh_models(spark: SparkSession, data_dir: str, flights: DataFrame | None
     )
 
 
+def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered flights and both lists, build all models from the stored
+    tables, copy the stored summary to the serving table, and report every table.
+
+    Flights and lists are loaded once; models are built anew from the stored
+    table before them. An empty summary leaves the serving table as it was.
+    Returns (table_name, row_count, delayed_flights), the latter NULL for lists.
+    """
+    tag, location = f"warehouse_{_tag(data_dir)}", shared_dir(spark) + "/warehouse"
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        return replace_table(spark, df, f"{name}_{tag}", location)
+
+    lists = {name: load_once(spark, f"{name}_{tag}", location, lambda s=source: read_table(spark, data_dir, s))[0]
+             for name, source in (("airlines", "carriers"), ("airports", "airport_list"))}
+    flights = load_flight_files(spark, data_dir)
+    staged = store("stg_flights", stage_flights(flights))
+    feats = store("int_flight_features", features.flight_features(staged))
+    mart = store("mart_delay_summary", summary.delay_summary(feats, ordered=False))
+    serving = f"serving_mart_delay_summary_{tag}"
+    if not mart.isEmpty() or not spark.catalog.tableExists(serving):
+        replace_table(spark, mart, serving, location)
+
+    def held(name: str, table: DataFrame, delayed: str | None) -> DataFrame:
+        total = F.lit(None) if delayed is None else F.coalesce(F.sum(delayed), F.lit(0))
+        return table.agg(F.count("*").alias("row_count"), total.cast("bigint").alias("delayed_flights")).select(
+            F.lit(name).alias("table_name"), "row_count", "delayed_flights")
+
+    tables = [
+        *(held(name, table, None) for name, table in lists.items()),
+        held("flights", flights, "is_delayed"), held("stg_flights", staged, "is_delayed"),
+        held("int_flight_features", feats, "is_delayed"), held("mart_delay_summary", mart, "delayed_flights"),
+        held("serving.mart_delay_summary", spark.table(serving), "delayed_flights"),
+    ]
+    return reduce(DataFrame.unionByName, tables)
+
+
+def delay_model(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Train the delay model on flights before ``cutoff``, save it, and score all others.
+
+    The scored flights are stored; their log loss and ROC AUC are logged.
+    """
+    staged = staged_flights(spark, data_dir)
+    past = F.coalesce(delays.before(cutoff), F.lit(False))
+    model, scores = scratch_path(spark, "delay_model"), scratch_path(spark, "delay_scores")
+    delays.train_delay_model(staged.where(past), model)
+    delays.score_delays(staged.where(~past), model).select(
+        "airline_iata", "flight_number", "tail_number", "origin_airport", "destination_airport",
+        "year", "month", "day", "scheduled_hour", "is_delayed", "delay_probability").write.parquet(scores)
+    scored = spark.read.parquet(scores)
+    log.info("delay model %s: log loss %s, ROC AUC %s", model, *delays.model_quality(scored))
+    return scored
+
+
+def score_live_flights(spark: SparkSession, data_dir: str, model: str | None = None,
+                       cutoff: dt.date = dt.date(2026, 3, 1)) -> DataFrame:
+    """Delay probability of every live flight, by its airline and latest known schedule.
+
+    ``model`` is the folder of a saved delay model; without it one is trained on
+    the flights before ``cutoff`` and saved first.
+    """
+    staged = staged_flights(spark, data_dir)
+    if model is None:
+        model = scratch_path(spark, "delay_model")
+        delays.train_delay_model(staged.where(delays.before(cutoff)), model)
+    flights = delays.attach_schedule(live_flights(spark, data_dir), read_table(spark, data_dir, "carriers"), staged)
+    return delays.score_delays(flights, model).select(
+        "icao24", "callsign", "fetched_at", "airline_iata", "flight_number",
+        "origin_airport", "destination_airport", "scheduled_hour", "delay_probability")
+
+
 def publish_summary(spark: SparkSession, data_dir: str, url: str | None = None,
                     properties: dict[str, str] | None = None, table: str | None = None) -> DataFrame:
     """Copy the stored delay summary to the serving database and report the counts.
@@ -283,6 +357,7 @@ def current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 __all__ = [
     "current_weather",
+    "delay_model",
     "delay_summary",
     "flight_features",
     "layout_flights",
@@ -290,7 +365,9 @@ __all__ = [
     "load_dimensions",
     "load_flight_files",
     "publish_summary",
+    "rebuild_warehouse",
     "refresh_models",
+    "score_live_flights",
     "table_row_counts",
 ]
 

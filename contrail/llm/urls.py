@@ -72,23 +72,35 @@ def path_templates(pages: DataFrame) -> DataFrame:
 
     Paths form a tree per host. A segment becomes ``*`` if it looks like an id,
     or if more than ``VARIABLE_VALUES`` distinct values stand at its place below
-    the same parents. Only the tree's branches are gathered, not its pages.
+    the same parents. Parents are not told apart by segments at a depth where
+    the whole host has more values than that. So ``/u/ann/posts`` and
+    ``/u/bob/posts`` are one place, and what is gathered per host are such
+    places, whose number does not grow with its users or pages.
     """
     shapes = F.transform(F.split("path", "/"), _shape)
-    branch = F.expr("""transform(shapes, (s, i) ->
-        struct(i AS depth, array_join(slice(shapes, 1, i), '/') AS parent, s AS segment))""")
-    shaped = pages.withColumn("shapes", shapes)
-    places = shaped.select("host", "path").distinct().withColumn("shapes", shapes).select("host", F.explode(branch).alias("b"))
-    wide = places.groupBy("host", "b.depth", "b.parent").agg(
-        F.approx_count_distinct("b.segment").alias("values")).where(F.col("values") > VARIABLE_VALUES)
-    # The host's length is a second key so that the join deals both sides anew and Spark can split a host with many pages.
-    size = F.length("host").alias("host_size")
-    variable = wide.groupBy("host").agg(F.collect_set(F.struct("depth", "parent")).alias("variable")).withColumn("host_size", size)
-    template = F.expr("""array_join(transform(shapes, (s, i) -> CASE WHEN array_contains(variable,
-        struct(i AS depth, array_join(slice(shapes, 1, i), '/') AS parent)) THEN '*' ELSE s END), '/')""")
-    return shaped.withColumn("host_size", size).join(variable, ["host", "host_size"], "left").withColumn(
-        "template", F.when(F.col("variable").isNull(), F.array_join("shapes", "/")).otherwise(template)
-    ).drop("shapes", "variable", "host_size")
+    # The host's length is a second key so that joins deal both sides anew and Spark can split a host with many pages.
+    host = ["host", "host_size"]
+    shaped = pages.withColumns({"shapes": shapes, "host_size": F.length("host")})
+    paths = shaped.select(*host, "path").distinct().withColumn("shapes", shapes)
+
+    def many(paths: DataFrame, place: str) -> DataFrame:
+        """The places (a struct ``p`` with the segment last) at which many values stand, as a set per host."""
+        key = F.col("p").dropFields("segment").alias("place")
+        return paths.select(*host, F.explode(F.expr(place)).alias("p")).groupBy(*host, key).agg(
+            F.approx_count_distinct("p.segment").alias("values")).where(F.col("values") > VARIABLE_VALUES).groupBy(*host).agg(
+            F.collect_set("place").alias("places"))
+
+    depths = many(paths, "transform(shapes, (s, i) -> struct(i AS depth, s AS segment))").withColumnRenamed("places", "busy")
+    parents = F.expr("transform(shapes, (s, i) -> IF(array_contains(busy, struct(i AS depth)), '*', s))")
+    place = "i AS depth, array_join(slice(parents, 1, i), '/') AS parent"
+    # a host without a busy depth has no variable place either
+    known = paths.join(depths, host).withColumn("parents", parents)
+    variable = depths.join(many(known, f"transform(shapes, (s, i) -> struct({place}, s AS segment))"), host)
+    template = F.expr(f"""array_join(transform(shapes, (s, i) ->
+        IF(array_contains(places, struct({place})), '*', s)), '/')""")
+    return shaped.join(variable, host, "left").withColumn("parents", parents).withColumn(
+        "template", F.when(F.col("places").isNull(), F.array_join("shapes", "/")).otherwise(template)
+    ).drop("shapes", "parents", "busy", "places", "host_size")
 
 
 def template_verdicts(labelled: DataFrame, reject_share: float = REJECT_SHARE, prior_pages: float = PRIOR_PAGES) -> DataFrame:

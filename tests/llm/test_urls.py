@@ -37,3 +37,16 @@ def test_templates_learn_from_labels(spark):
     got = urls.filter_urls(pages, [], labels).collect()
     assert {r.template for r in got} == {"/deals/*/item", "/news/*/item"}
     assert all(r.verdict == ("block" if r.page_id % 2 else "allow") for r in got)
+
+
+def test_users_with_few_pages_share_a_template(spark):
+    def word(i):
+        return "".join(chr(97 + i // 26 ** k % 26) for k in range(3))
+
+    paths = [f"/u/{word(u)}/posts/{word(7 * u + p)}" for u in range(60) for p in range(5)] + ["/about/team", "/about/press", ""]
+    pages = spark.createDataFrame([("site.test", p) for p in paths] + [("small.test", "/a/b"), (None, None)], "host string, path string")
+    got = urls.path_templates(pages)
+    assert got.count() == len(pages.collect())
+    assert {(r.host, r.template) for r in got.collect()} == {
+        ("site.test", "/u/*/posts/*"), ("site.test", "/about/team"), ("site.test", "/about/press"), ("site.test", ""),
+        ("small.test", "/a/b"), (None, None)}

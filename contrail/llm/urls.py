@@ -78,23 +78,24 @@ def path_templates(pages: DataFrame) -> DataFrame:
     places, whose number does not grow with its users or pages.
     """
     shapes = F.transform(F.split("path", "/"), _shape)
-    # The host's length is a second key so that joins deal both sides anew and Spark can split a host with many pages.
-    host = ["host", "host_size"]
-    shaped = pages.withColumns({"shapes": shapes, "host_size": F.length("host")})
-    paths = shaped.select(*host, "path").distinct().withColumn("shapes", shapes)
+    # The host's length is a second key of the joins only, so that they deal both sides anew and
+    # what follows them does too; Spark can then split a host with many pages.
+    host, size = ["host", "host_size"], F.length("host")
+    shaped = pages.withColumns({"shapes": shapes, "host_size": size})
+    paths = shaped.select("host", "path").distinct().withColumn("shapes", shapes)
 
     def many(paths: DataFrame, place: str) -> DataFrame:
         """The places (a struct ``p`` with the segment last) at which many values stand, as a set per host."""
         key = F.col("p").dropFields("segment").alias("place")
-        return paths.select(*host, F.explode(F.expr(place)).alias("p")).groupBy(*host, key).agg(
-            F.approx_count_distinct("p.segment").alias("values")).where(F.col("values") > VARIABLE_VALUES).groupBy(*host).agg(
-            F.collect_set("place").alias("places"))
+        return paths.select("host", F.explode(F.expr(place)).alias("p")).groupBy("host", key).agg(
+            F.approx_count_distinct("p.segment").alias("values")).where(F.col("values") > VARIABLE_VALUES).groupBy("host").agg(
+            F.collect_set("place").alias("places")).withColumn("host_size", size)
 
     depths = many(paths, "transform(shapes, (s, i) -> struct(i AS depth, s AS segment))").withColumnRenamed("places", "busy")
     parents = F.expr("transform(shapes, (s, i) -> IF(array_contains(busy, struct(i AS depth)), '*', s))")
     place = "i AS depth, array_join(slice(parents, 1, i), '/') AS parent"
     # a host without a busy depth has no variable place either
-    known = paths.join(depths, host).withColumn("parents", parents)
+    known = paths.withColumn("host_size", size).join(depths, host).withColumn("parents", parents)
     variable = depths.join(many(known, f"transform(shapes, (s, i) -> struct({place}, s AS segment))"), host)
     template = F.expr(f"""array_join(transform(shapes, (s, i) ->
         IF(array_contains(places, struct({place})), '*', s)), '/')""")

@@ -89,14 +89,14 @@ def path_templates(pages: DataFrame) -> DataFrame:
         key = F.col("p").dropFields("segment").alias("place")
         return paths.select("host", F.explode(F.expr(place)).alias("p")).groupBy("host", key).agg(
             F.approx_count_distinct("p.segment").alias("values")).where(F.col("values") > VARIABLE_VALUES).groupBy("host").agg(
-            F.collect_set("place").alias("places")).withColumn("host_size", size)
+            F.collect_set("place").alias("places"))
 
     depths = many(paths, "transform(shapes, (s, i) -> struct(i AS depth, s AS segment))").withColumnRenamed("places", "busy")
     parents = F.expr("transform(shapes, (s, i) -> IF(array_contains(busy, struct(i AS depth)), '*', s))")
     place = "i AS depth, array_join(slice(parents, 1, i), '/') AS parent"
     # a host without a busy depth has no variable place either
-    known = paths.withColumn("host_size", size).join(depths, host).withColumn("parents", parents)
-    variable = depths.join(many(known, f"transform(shapes, (s, i) -> struct({place}, s AS segment))"), host)
+    known = paths.withColumn("host_size", size).join(depths.withColumn("host_size", size), host).withColumn("parents", parents)
+    variable = depths.join(many(known, f"transform(shapes, (s, i) -> struct({place}, s AS segment))"), "host").withColumn("host_size", size)
     template = F.expr(f"""array_join(transform(shapes, (s, i) ->
         IF(array_contains(places, struct({place})), '*', s)), '/')""")
     return shaped.join(variable, host, "left").withColumn("parents", parents).withColumn(

@@ -154,8 +154,10 @@ def judge(docs: DataFrame, cutoff: float = CUTOFF, support: float = SUPPORT, gro
     add_statistics(docs).write.parquet(path)
     rows = spark.read.parquet(path).withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
     rows = rows.withColumns({k: F.expr(e).cast("double") for k, (e, _) in FEATURES.items()})
-    language = F.to_json(F.struct("lang"))
-    group = F.to_json(F.struct("lang", "source"))
+    # with null fields written out, a group without a source is not the key of its language
+    nulls = {"ignoreNullFields": "false"}
+    language = F.to_json(F.struct("lang"), nulls)
+    group = F.to_json(F.struct("lang", "source"), nulls)
     passed = rows.where("NOT base_failed")
     sizes = passed.groupBy("lang", "source").agg(F.count("*").alias("n"))
     levels = sizes.select(F.explode(F.array(group, language, F.lit("all"))).alias("cell"), "n")

@@ -42,6 +42,18 @@ def test_outliers_go_and_clean_texts_stay(spark, documents):
     assert all(got[i].base_failed and not got[i].kept for i in range(2000, 2004))
 
 
+def test_null_sources_have_their_own_estimate(documents):
+    random.seed(7)
+
+    def text(ending):
+        return " ".join("".join(random.choices("abcdefgh", k=random.randrange(3, 8))) + ending for _ in range(random.randrange(100, 300)))
+
+    prose, tables = [(i, text("")) for i in range(1500)], [(2000 + i, text("|||")) for i in range(250)]
+    for lang in ("en", None):
+        docs = documents(prose, lang=lang).union(documents(tables, lang=lang, source=None))
+        assert outliers.judge(docs).where("NOT kept").count() <= 2
+
+
 def test_odd_tables(documents):
     assert outliers.judge(documents([])).count() == 0
     text = " ".join(f"w{i}" for i in range(60))

@@ -38,6 +38,20 @@ def test_checksums_and_context():
     assert pii.find_spans("part 123-45-6789") == []
 
 
+def test_account_numbers_end_before_the_next_word():
+    def found(text):
+        return [text[s.start:s.end] for s in pii.find_spans(text) if s.kind == "iban"]
+
+    spanish, belgian = "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034"
+    assert found(f"IBAN {spanish} BIC CAIXESBB") == [spanish]
+    assert found(f"{belgian} EUR 120") == [belgian]
+    assert found("BE68539007547034 12 May") == ["BE68539007547034"]
+    assert found(f"{belgian} BANK {spanish} {belgian}") == [belgian, spanish, belgian]
+    assert found(f"AB12 3456 7891 {belgian} A") == [belgian]
+    unlisted = "ZZ" + next(f"{k:02}" for k in range(2, 99) if pii.mod97(f"ZZ{k:02}539007547034")) + " 5390 0754 7034"
+    assert found(f"{unlisted} EUR 120") == [unlisted]
+
+
 def test_masking_and_odd_rows(documents):
     rows = [(1, "write to é.x@mail.test now"), (1, "write to é.x@mail.test now"), (None, None), (3, ""), (4, "9" * 50_000)]
     got = pii.personal_data(documents(rows)).collect()

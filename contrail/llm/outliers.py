@@ -38,8 +38,9 @@ CUTOFF = 41.7
 SUPPORT = 0.75
 # Estimates are broadcast up to this number of cells, about 20 MB.
 BROADCAST_CELLS = 50_000
-# Groups with fewer rows share one estimate per language, then one for all.
-GROUP_ROWS = 200
+# Groups with fewer rows share one estimate per language, then one for all. From
+# this size on an estimate of five features gives the verdicts of a large group.
+GROUP_ROWS = 30
 
 
 def text_statistics(text: bytes) -> tuple[int, int, int, int, int]:
@@ -145,8 +146,8 @@ def judge(docs: DataFrame, cutoff: float = CUTOFF, support: float = SUPPORT, gro
     language and source exceeds ``cutoff``. Documents that fail the base rules
     take no part in the estimates. Null languages and sources are groups of
     their own; groups under ``group_rows`` rows are judged by the estimate of
-    their language, small languages by that of all documents, and a table
-    with fewer rows in all is judged by the base rules alone.
+    their language, and small languages by that of all documents, however few
+    these are.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -161,7 +162,8 @@ def judge(docs: DataFrame, cutoff: float = CUTOFF, support: float = SUPPORT, gro
     passed = rows.where("NOT base_failed")
     sizes = passed.groupBy("lang", "source").agg(F.count("*").alias("n"))
     levels = sizes.select(F.explode(F.array(group, language, F.lit("all"))).alias("cell"), "n")
-    large = levels.groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= group_rows).select("cell").checkpoint()
+    large = levels.groupBy("cell").agg(F.sum("n").alias("n")).where(
+        (F.col("n") >= group_rows) | (F.col("cell") == "all")).select("cell").checkpoint()
     floors = {k: floor for k, (_, floor) in FEATURES.items()}
     levelled = passed.select(F.explode(F.array(group, language, F.lit("all"))).alias("cell"), *FEATURES)
     estimates = robust_estimates(levelled.join(_small(large, large), "cell"), floors, support)

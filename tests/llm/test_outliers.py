@@ -54,6 +54,19 @@ def test_null_sources_have_their_own_estimate(documents):
         assert outliers.judge(docs).where("NOT kept").count() <= 2
 
 
+def test_small_groups_and_tables_are_judged(documents):
+    random.seed(8)
+
+    def text(ending):
+        return " ".join("".join(random.choices("abcdefgh", k=random.randrange(3, 8))) + ending for _ in range(random.randrange(100, 300)))
+
+    few = documents([(i, text("" if i else "###")) for i in range(12)])
+    assert [r.doc_id for r in outliers.judge(few).where("NOT kept").collect()] == [0]
+    tables = documents([(100 + i, text("|||" if i else "")) for i in range(40)], source="tables")
+    both = documents([(i, text("")) for i in range(99)]).union(tables)
+    assert [r.doc_id for r in outliers.judge(both).where("NOT kept").collect()] == [100]
+
+
 def test_odd_tables(documents):
     assert outliers.judge(documents([])).count() == 0
     text = " ".join(f"w{i}" for i in range(60))

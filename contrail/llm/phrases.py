@@ -12,7 +12,6 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -131,17 +130,20 @@ def item_blocks(items: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[li
     """The test items as (item_id as text, words), in blocks of bounded size.
 
     Items without words are left out. Rows stream through the driver one
-    partition at a time; no more than one block is held.
+    partition at a time, and a block is let go before the next one is read. At
+    least one block comes, an empty one if there are no items.
     """
-    block, held = [], 0
+    block, held, full = [], 0, False
     for row in items.select(F.col("item_id").cast("string"), "text").where("item_id is not null").toLocalIterator():
         if words := words_of(row["text"]):
             block.append((row["item_id"], words))
             held += len(row["text"])
         if held >= block_chars:
+            full = True
             yield block
             block, held = [], 0
-    yield block
+    if block or not full:
+        yield block
 
 
 def find_matches(index: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS,
@@ -152,7 +154,8 @@ def find_matches(index: DataFrame, items: DataFrame, window_words: int = WINDOW_
     Every run of ``window_words`` consecutive words of an item is searched as an
     exact phrase; a shorter item is one phrase. With ``slack`` each whole item
     is searched by proximity instead: its words in any order, within its length
-    plus ``slack`` of its rarest word, which is the span returned.
+    plus ``slack`` of its rarest word, which is the span returned. The finds of
+    each block of items are stored before the next block is read.
     """
     schema = ("row string, doc_id bigint, n_words bigint, item_ids array<string>, "
               "spans array<struct<start: bigint, end: bigint>>")
@@ -175,10 +178,15 @@ def find_matches(index: DataFrame, items: DataFrame, window_words: int = WINDOW_
 
         return index.mapInArrow(run, schema)
 
-    parts = [search(block) for block in item_blocks(items, block_chars)]
-    if len(parts) == 1:
-        return parts[0].drop("row")
-    merged = reduce(DataFrame.union, parts).groupBy("row", "doc_id", "n_words").agg(
+    path, searches = scratch_path(index.sparkSession, "matches"), 0
+    for block in item_blocks(items, block_chars):
+        search(block).write.mode("append").parquet(path)
+        searches += 1
+        del block
+    found = index.sparkSession.read.schema(schema).parquet(path)
+    if searches == 1:
+        return found.drop("row")
+    merged = found.groupBy("row", "doc_id", "n_words").agg(
         F.flatten(F.collect_list("item_ids")).alias("item_ids"), F.flatten(F.collect_list("spans")).alias("spans"))
     return merged.drop("row")
 

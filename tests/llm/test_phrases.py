@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import random
+import weakref
 
 from contrail.llm import phrases
 
@@ -39,6 +41,26 @@ def test_matches_equal_plain_search(spark, documents):
     assert hit == {i: plain(t, items)[2] for i, t in enumerate(texts)}
 
 
+def test_blocks_of_items_are_let_go(spark, documents, monkeypatch):
+    class Block(list):
+        """A list that can be watched."""
+
+    def watched(*args):
+        for block in blocks(*args):
+            held.append(weakref.ref(block := Block(block)))
+            yield block
+            del block
+            gc.collect()
+            left.append(sum(ref() is not None for ref in held))
+
+    blocks, held, left = phrases.item_blocks, [], []
+    monkeypatch.setattr(phrases, "item_blocks", watched)
+    items = items_table(spark, [(i, f"item number x{i}") for i in range(3)])
+    found = phrases.find_matches(phrases.build_index(documents(["an item number x1", "x2"])), items, block_chars=10)
+    assert {r.doc_id: r.item_ids for r in found.collect()} == {0: ["1"], 1: []}
+    assert left == [0, 0, 0]
+
+
 def test_proximity(spark, documents):
     docs = documents(["blue whale swims", "whale that is very blue", "whale " + "x " * 30 + "blue", "blue", "whale"])
     index = phrases.build_index(docs)

@@ -2,9 +2,8 @@
 
 Every run of ``window_words`` words is hashed; a shuffle of the hashes confirms
 which windows also start earlier in the corpus. Consecutive ones form recurring
-passages. Each block of documents then compiles the passages confirmed for it
-into an Aho-Corasick automaton and streams its documents through it to locate
-every occurrence; no automaton grows with the corpus.
+passages. These hashes alone decide what is removed: the Aho-Corasick automaton
+of a block is built from the windows they marked in it, and finds the same ones.
 """
 
 from __future__ import annotations

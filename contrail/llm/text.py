@@ -9,11 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pandas.util import hash_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Text bytes that one call of a slice function gets; a longer text comes alone.
 SLICE_BYTES = 2 << 20
+# Bytes that one task gets when texts, or what is made of them, are shuffled.
+TASK_BYTES = 256 << 20
 
 
 def as_bytes(docs: DataFrame, *keys: str, text: str = "text") -> DataFrame:
@@ -45,6 +47,16 @@ def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema:
     return df.mapInArrow(run, schema)
 
 
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts of ``docs`` in UTF-8."""
+    return docs.agg(F.sum(F.octet_length("text")).alias("bytes")).first()["bytes"] or 0
+
+
+def shuffle_parts(spark: SparkSession, size: int) -> int:
+    """How many tasks to deal ``size`` bytes to: the session's number, more once they would get over ``TASK_BYTES``."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + size // TASK_BYTES)
+
+
 def texts_of(part: pa.RecordBatch) -> list[bytes]:
     """The texts of a slice, null as empty."""
     return [x or b"" for x in part.column("text").to_pylist()]

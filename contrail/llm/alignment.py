@@ -13,8 +13,8 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import accumulate, chain
+from functools import lru_cache, partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -32,11 +32,9 @@ from contrail.session import scratch_path
 from contrail.sources.tables import read_table
 
 # Text bytes of one segment, whose links are counted together.
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 16 << 20
 # Characters of a text that are cut into words at a time.
 SPAN_CHARS = 1 << 20
-# How many aligned words a task remembers, and the longest of them in characters.
-REMEMBERED_WORDS, REMEMBERED_CHARS = 200_000, 64
 
 # A word ends before a space or line end that follows other text. Other white space (listed here: all of
 # Unicode's) does not end a word, as pieces such as ";\r" go on into it.
@@ -51,67 +49,96 @@ _ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links big
             "groups_sha256 string")
 
 
-class Aligned(NamedTuple):
-    """A word's numbers of tokens and groups, its links (A id in the upper, B id in the lower half) and groups as text."""
+class Alignment(NamedTuple):
+    """The alignment of a list of words: figures and groups (as text) per word, and the links of all words in order.
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    links: list[int]
-    text: str
+    A link has the A id in its upper and the B id in its lower half. ``broken``
+    marks words whose bytes a tokenizer does not give back; they have no tokens.
+    """
+
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    n_links: np.ndarray
+    links: np.ndarray
+    texts: list[str]
+    broken: np.ndarray
+
+
+def common_ends(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of A and of B end by each byte at which a token of both ends."""
+    a = {end: i for i, end in enumerate(np.cumsum(sizes_a).tolist(), 1)}
+    b = {end: i for i, end in enumerate(np.cumsum(sizes_b).tolist(), 1)}
+    ends = sorted(a.keys() & b.keys())
+    return np.array([a[e] for e in ends], "i8"), np.array([b[e] for e in ends], "i8")
+
+
+class Vocabulary:
+    """The bytes of a tokenizer's tokens, and their ids as text with either of two characters behind."""
 
+    def __init__(self, token_bytes: list[bytes], inside: str, last: str):
+        self.token_bytes = token_bytes
+        self.sizes = np.array([len(t) for t in token_bytes], "i8")
+        self.shown = np.array([f"{i}{end}" for i in range(len(token_bytes)) for end in (inside, last)], object)
+        self.shown_sizes = np.array([len(x) for x in self.shown], "i8")
 
-def groups_of(sizes_a: list[int], sizes_b: list[int]) -> list[tuple[int, int, int, int]]:
-    """Ranges (start, end in A, start, end in B) of tokens between the bytes at which tokens of both lists end."""
-    a = {end: i for i, end in enumerate(accumulate(sizes_a), 1)}
-    b = {end: i for i, end in enumerate(accumulate(sizes_b), 1)}
-    out, i, j = [], 0, 0
-    for end in sorted(a.keys() & b.keys()):
-        out.append((i, a[end], j, b[end]))
-        i, j = a[end], b[end]
-    return out
+    def gives_back(self, ids: list[list[int]], words: list[bytes]) -> np.ndarray:
+        """Which words their tokens spell."""
+        spell = self.token_bytes.__getitem__
+        return np.array([b"".join(map(spell, i)) == w for i, w in zip(ids, words)], bool)
 
 
 class Aligner:
-    """A byte-level BPE tokenizer (A) and a SentencePiece model (B), with the words aligned so far.
+    """Aligns a byte-level BPE tokenizer (A) with a SentencePiece model (B).
 
-    Neither tokenizer joins text across the start of a word, so words are
-    encoded and aligned one by one, and frequent ones only once.
+    Neither joins text across the start of a word, so words can be encoded one
+    by one, and a word that a set of texts repeats only once.
     """
 
     def __init__(self, byte_path: str, piece_path: str):
-        self.a, self.b = ByteTokenizer(byte_path), sentencepiece.SentencePieceProcessor(model_file=piece_path)
+        self.encode_a = partial(ByteTokenizer(byte_path).encode, special=False)
+        self.encode_b = sentencepiece.SentencePieceProcessor(model_file=piece_path).encode
         with open(piece_path, "rb") as file:
             proto = sentencepiece_model_pb2.ModelProto.FromString(file.read())
         kinds, rules = sentencepiece_model_pb2.ModelProto.SentencePiece, proto.normalizer_spec
         texts = [p.piece.replace("▁", " ") for p in proto.pieces]
         if rules.precompiled_charsmap or rules.remove_extra_whitespaces or any("\n" in t or _WORD_END.search(t) for t in texts):
             raise ValueError(f"{piece_path} changes its text or joins words")
-        self.b_bytes = [bytes([int(t[3:-1], 16)]) if p.type == kinds.BYTE else t.encode() for t, p in zip(texts, proto.pieces)]
-        self.lead = len(self.b.encode("\n"))
-        self.known: dict[str, Aligned | None] = {}
+        self.a = Vocabulary(ByteTokenizer(byte_path).token_bytes, ",", "|")
+        self.b = Vocabulary([bytes([int(t[3:-1], 16)]) if p.type == kinds.BYTE else t.encode() for t, p in zip(texts, proto.pieces)], ",", ";")
+        self.lead = len(self.encode_b("\n"))
 
-    def align(self, words: list[str]) -> list[Aligned | None]:
-        """The alignment of each word; None where a tokenizer does not give the word's bytes back."""
-        new = [w for w in words if w not in self.known]
+    def align(self, words: list[str]) -> Alignment:
+        """Align every word; all of them are cut at common ends in one go, as each word's end is one."""
+        a = [self.encode_a(w) for w in words]
         # a line end before the word keeps the model from joining it to the space that it puts before a text
-        encoded = self.b.encode(["\n" + w for w in new], num_threads=1) if new else []
-        fresh = {w: self._align(w, b[self.lead:]) for w, b in zip(new, encoded)}
-        done = [fresh[w] if w in fresh else self.known[w] for w in words]
-        if len(self.known) + len(fresh) > REMEMBERED_WORDS:
-            self.known.clear()
-        self.known.update((w, x) for w, x in fresh.items() if len(w) <= REMEMBERED_CHARS)
-        return done
-
-    def _align(self, word: str, b: list[int]) -> Aligned | None:
-        a = self.a.encode(word, special=False).tolist()
-        bytes_a, bytes_b = [self.a.token_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(bytes_a) == b"".join(bytes_b) == word.encode():
-            return None
-        groups = groups_of([len(x) for x in bytes_a], [len(x) for x in bytes_b])
-        links = [x << 32 | y for i, j, k, m in groups for x in a[i:j] for y in b[k:m]]
-        text = ";".join([",".join(map(str, a[i:j])) + "|" + ",".join(map(str, b[k:m])) for i, j, k, m in groups])
-        return Aligned(len(a), len(b), len(groups), links, text)
+        b = [ids[self.lead:] for ids in self.encode_b(["\n" + w for w in words], num_threads=1)] if words else []
+        spelled = [w.encode() for w in words]
+        broken = ~(self.a.gives_back(a, spelled) & self.b.gives_back(b, spelled))
+        for i in np.flatnonzero(broken):
+            a[i], b[i] = [], []
+        n_a, n_b = (np.array([len(x) for x in ids], "i8") for ids in (a, b))
+        a, b = (np.fromiter(chain.from_iterable(ids), "i8") for ids in (a, b))
+        end_a, end_b = common_ends(self.a.sizes[a], self.b.sizes[b])
+        size_a, size_b = np.diff(end_a, prepend=0), np.diff(end_b, prepend=0)
+        start_a, start_b = end_a - size_a, end_b - size_b
+        word = np.searchsorted(np.cumsum(n_a), end_a)
+        n_groups = np.bincount(word, minlength=len(words))
+        # every pair of tokens in a group
+        group = np.repeat(np.arange(len(end_a)), size_a * size_b)
+        pair = _runs(np.zeros(len(end_a), "i8"), size_a * size_b, np.arange(len(end_a)))
+        links = a[start_a[group] + pair // size_b[group]] << 32 | b[start_b[group] + pair % size_b[group]]
+        # the ids as text, in the order of the groups
+        group_a, group_b = np.repeat(np.arange(len(end_a)), size_a), np.repeat(np.arange(len(end_a)), size_b)
+        place_a, place_b = np.arange(len(a)) + start_b[group_a], np.arange(len(b)) + end_a[group_b]
+        shown, width = np.empty(len(a) + len(b), object), np.zeros(len(a) + len(b) + 1, "i8")
+        for vocabulary, ids, place, last in ((self.a, a, place_a, end_a), (self.b, b, place_b, end_b)):
+            which = 2 * ids
+            which[last - 1] += 1
+            shown[place], width[place + 1] = vocabulary.shown[which], vocabulary.shown_sizes[which]
+        text, ends = "".join(shown.tolist()), np.r_[0, np.cumsum(width)[np.cumsum(n_a + n_b)]].tolist()
+        texts = [text[start:end - 1] if end > start else "" for start, end in zip(ends, ends[1:])]
+        return Alignment(n_a, n_b, n_groups, _sums(size_a * size_b, n_groups), links, texts, broken)
 
 
 @lru_cache(maxsize=2)
@@ -157,9 +184,8 @@ def token_groups(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     def one(part: pa.RecordBatch) -> dict:
         coded, words = _numbered(part.column("text").to_pylist())
         aligned = _aligner(*names).align(words)
-        found = [[aligned[c] for c in codes.tolist()] for codes in coded]
-        return {"doc_id": part.column("doc_id"),
-                "groups": pa.array(["" if None in f else ";".join([x.text for x in f]) for f in found], pa.string())}
+        groups = ["" if aligned.broken[c].any() else ";".join([aligned.texts[i] for i in c.tolist()]) for c in coded]
+        return {"doc_id": part.column("doc_id"), "groups": pa.array(groups, pa.string())}
 
     return map_texts(as_bytes(docs, "doc_id"), one, "doc_id bigint, groups string")
 
@@ -172,23 +198,20 @@ def _segments(docs: DataFrame, names: list[str]) -> DataFrame:
     def one(part: pa.RecordBatch) -> dict:
         coded, words = _numbered(part.column("text").to_pylist())
         aligned = _aligner(*names).align(words)
-        broken = np.array([x is None for x in aligned], bool)
-        coded = [c[:0] if broken[c].any() else c for c in coded]
-        size = np.array([(x.n_a, x.n_b, x.n_groups, len(x.links)) if x else (0, 0, 0, 0) for x in aligned], "i8").reshape(-1, 4)
-        totals = np.array([size[c].sum(axis=0) for c in coded], "i8").reshape(-1, 4).T
-        texts = [x.text if x else "" for x in aligned]
-        digests = [hashlib.sha256(";".join([texts[i] for i in c.tolist()]).encode()).hexdigest() if len(c) else "" for c in coded]
+        coded = [c[:0] if aligned.broken[c].any() else c for c in coded]
+        totals = [np.array([x[c].sum() for c in coded], "i8") for x in aligned[:4]]
+        digests = [hashlib.sha256(";".join([aligned.texts[i] for i in c.tolist()]).encode()).hexdigest() if len(c) else "" for c in coded]
         # the distinct words of each document, and how often it has them
         own = [np.unique(c, return_counts=True) for c in coded]
         word, times = (np.concatenate([np.empty(0, "i8"), *(x[k] for x in own)]) for k in (0, 1))
         doc = np.repeat(np.arange(len(own)), [len(x[0]) for x in own])
-        links, place = np.unique(np.fromiter(chain.from_iterable(x.links for x in aligned if x), "i8"), return_inverse=True)
-        at = _runs(np.cumsum(size[:, 3]) - size[:, 3], size[:, 3], word)
-        held = np.unique(np.repeat(doc, size[word, 3]) * max(1, len(links)) + place[at])
+        links, place = np.unique(aligned.links, return_inverse=True)
+        at = _runs(np.cumsum(aligned.n_links) - aligned.n_links, aligned.n_links, word)
+        held = np.unique(np.repeat(doc, aligned.n_links[word]) * max(1, len(links)) + place[at])
         documents = np.bincount(held % max(1, len(links)), minlength=len(links))
         row = [uuid.uuid4().hex, part.column("doc_id").to_pylist(), *(x.astype("i8").tobytes() for x in totals), digests,
                np.array([len(x[0]) for x in own], "i8").tobytes(), word.astype("i4").tobytes(), times.astype("i4").tobytes(),
-               size[:, 3].astype("i4").tobytes(), place.astype("i4").tobytes(), links, documents]
+               aligned.n_links.astype("i4").tobytes(), place.astype("i4").tobytes(), links, documents]
         kinds = [pa.string(), pa.list_(pa.int64()), *[pa.binary()] * 4, pa.list_(pa.string()), *[pa.binary()] * 5,
                  pa.list_(pa.int64()), pa.list_(pa.int64())]
         return {field.split()[0]: pa.array([x], k) for field, x, k in zip(_SEGMENT.split(", "), row, kinds)}

@@ -85,7 +85,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
         encode = shipped_tokenizer(name).encode
         out = {k: [] for k in ("doc_id", "pile", "piece", "start", "length", "ids")}
         for doc_id, deal, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "deal", "text"))):
-            ids = np.append(encode((text or b"").decode("utf-8", "replace")), np.uint32(end_id)).astype("<u4")
+            ids = np.array([*encode((text or b"").decode("utf-8", "replace")), end_id], "<u4")
             cuts = cut_points(len(ids), capacity)
             for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
                 for key, value in zip(out, (doc_id, (deal + piece) % piles, piece, start, end - start, ids[start:end].tobytes())):

@@ -27,10 +27,10 @@ from contrail.sources.tables import read_table
 TOP = 20
 # Distinct terms of the items that are searched for together, in one pass over the documents.
 BLOCK_TERMS = 5_000
-# Documents times terms in one part of the index, held as a table of 32-bit values.
-PART_CELLS = 4_000_000
+# Distinct terms of the items that share a part of the index, and documents times terms in such a part.
+GROUP_TERMS, PART_CELLS = 128, 4_000_000
 # Documents in a cluster of a posting list, on average, and the length of the sketches that they are clustered by.
-CLUSTER_DOCS, SKETCH = 16, 24
+CLUSTER_DOCS, SKETCH = 32, 24
 
 # Maps A-Z to a-z and every byte outside words (ASCII other than letters and digits) to a space.
 _TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -173,21 +173,37 @@ def corpus_of(counts: DataFrame, terms: int) -> Corpus:
     return Corpus(total["n"], total["length"] or 1, np.array(weights, "i8"))
 
 
-def _parts(batches: Iterator[pa.RecordBatch], corpus: Corpus) -> Iterator[Part]:
-    """Index parts of the documents that have any term of the vocabulary."""
-    terms = len(corpus.weights)
-    rows = max(1, PART_CELLS // max(1, terms))
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            part = batch.slice(start, rows)
-            doc_ids = part.column("doc_id").fill_null(np.iinfo("i8").max).to_numpy()
-            places, times = (part.column(c).flatten().to_numpy() for c in ("places", "times"))
-            row = np.repeat(np.arange(len(doc_ids)), part.column("places").value_lengths().to_numpy())
-            longer = np.array([corpus.lengthening(n) for n in part.column("n_terms").to_pylist()], "i8")
-            values = np.zeros((len(doc_ids), terms), "i4")
-            times = times.astype("i8")
-            values[row, places] = 1_000_000_000 * times // (1000 * times + 12 * longer[row])
-            yield Part(doc_ids, values)
+def item_groups(block: list[Item]) -> Iterator[tuple[np.ndarray, list[Item]]]:
+    """(terms, items): items in groups of about ``GROUP_TERMS`` distinct terms, numbered by their place in ``terms``."""
+    places: defaultdict[int, int] = defaultdict()
+    places.default_factory = places.__len__
+    group = []
+    for item in block:
+        group.append(item._replace(terms=np.array([places[t] for t in item.terms.tolist()])))
+        if len(places) >= GROUP_TERMS or item is block[-1]:
+            yield np.array(list(places)), group
+            places.clear()
+            group = []
+
+
+def _parts(counts: pa.RecordBatch, corpus: Corpus, groups: list[tuple[np.ndarray, list[Item]]]) -> Iterator[tuple[Part, np.ndarray, list[Item]]]:
+    """Index parts of some documents for each group of items, with the weights of the group's terms."""
+    doc_ids = counts.column("doc_id").fill_null(np.iinfo("i8").max).to_numpy()
+    places, times = (counts.column(c).flatten().to_numpy().astype("i8") for c in ("places", "times"))
+    row = np.repeat(np.arange(len(doc_ids)), counts.column("places").value_lengths().to_numpy())
+    longer = np.array([corpus.lengthening(n) for n in counts.column("n_terms").to_pylist()], "i8")
+    values = 1_000_000_000 * times // (1000 * times + 12 * longer[row])
+    for terms, items in groups:
+        column = np.full(len(corpus.weights), -1)
+        column[terms] = np.arange(len(terms))
+        has = np.flatnonzero(column[places] >= 0)
+        some, at = np.unique(row[has], return_inverse=True)
+        step = max(1, PART_CELLS // len(terms))
+        for start in range(0, len(some), step):
+            inside = (at >= start) & (at < start + step)
+            table = np.zeros((min(step, len(some) - start), len(terms)), "i4")
+            table[at[inside] - start, column[places[has[inside]]]] = values[has[inside]]
+            yield Part(doc_ids[some[start:start + step]], table), corpus.weights[terms], items
 
 
 def best_documents(docs: DataFrame, items: DataFrame, top: int = TOP, block_terms: int = BLOCK_TERMS) -> DataFrame:
@@ -219,17 +235,18 @@ def best_documents(docs: DataFrame, items: DataFrame, top: int = TOP, block_term
 
 def _search(counts: DataFrame, terms: int, block: list[Item], top: int) -> DataFrame:
     """(number, doc_id, score): every task's best documents for the items of a block."""
-    corpus = corpus_of(counts, terms)
+    corpus, groups = corpus_of(counts, terms), list(item_groups(block))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists = [Best(top) for _ in block]
-        for part in _parts(batches, corpus):
-            for item, best in zip(block, lists):
-                search_part(part, item, corpus.weights, best)
-        for item, best in zip(block, lists):
+        lists = {item.number: Best(top) for item in block}
+        for batch in batches:
+            for part, weights, items in _parts(batch, corpus, groups):
+                for item in items:
+                    search_part(part, item, weights, lists[item.number])
+        for number, best in lists.items():
             ids = best.doc_ids
             yield pa.RecordBatch.from_pydict({
-                "number": np.full(len(ids), item.number), "doc_id": pa.array(ids, mask=ids == np.iinfo("i8").max), "score": best.scores})
+                "number": np.full(len(ids), number), "doc_id": pa.array(ids, mask=ids == np.iinfo("i8").max), "score": best.scores})
 
     return counts.where("size(places) > 0").mapInArrow(run, "number bigint, doc_id bigint, score bigint")
 

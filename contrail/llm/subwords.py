@@ -10,7 +10,6 @@ import json
 import re
 from functools import lru_cache
 
-import numpy as np
 import tiktoken
 from pyspark import SparkFiles
 from tokenizers import Tokenizer
@@ -54,14 +53,14 @@ class ByteTokenizer:
         for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
             self.token_bytes[i] = token
 
-    def encode(self, text: str, special: bool = True) -> np.ndarray:
+    def encode(self, text: str, special: bool = True) -> list[int]:
         """The ids of ``text``; with ``special``, special tokens' strings in it become those tokens."""
         if len(text) > LONGEST_RUN and _LONG_RUN.search(text):
             self._slow.encode_special_tokens = not special
-            return np.array(self._slow.encode(text, add_special_tokens=False).ids, "u4")
+            return self._slow.encode(text, add_special_tokens=False).ids
         if special and any(t in text for t in self._special):
-            return np.array(self._fast.encode(text, allowed_special="all"), "u4")
-        return np.array(self._fast.encode_ordinary(text), "u4")
+            return self._fast.encode(text, allowed_special="all")
+        return self._fast.encode_ordinary(text)
 
 
 @lru_cache(maxsize=2)

@@ -27,7 +27,7 @@ def test_ids_equal_the_tokenizers_library(path):
     for special in (True, False):
         library.encode_special_tokens = not special
         for text in filter(None, ODD):
-            assert fast.encode(text, special).tolist() == library.encode(text, add_special_tokens=False).ids
+            assert fast.encode(text, special) == library.encode(text, add_special_tokens=False).ids
 
 
 def test_every_token_has_its_place(documents, path):

@@ -32,9 +32,11 @@ from contrail.session import scratch_path
 from contrail.sources.tables import read_table
 
 # Text bytes of one segment, whose links are counted together.
-SEGMENT_BYTES = 16 << 20
+SEGMENT_BYTES = 4 << 20
 # Characters of a text that are cut into words at a time.
 SPAN_CHARS = 1 << 20
+# Words that are encoded together.
+SENTENCE_WORDS = 1000
 
 # A word ends before a space or line end that follows other text. Other white space (listed here: all of
 # Unicode's) does not end a word, as pieces such as ";\r" go on into it.
@@ -82,10 +84,9 @@ class Vocabulary:
         self.shown = np.array([f"{i}{end}" for i in range(len(token_bytes)) for end in (inside, last)], object)
         self.shown_sizes = np.array([len(x) for x in self.shown], "i8")
 
-    def gives_back(self, ids: list[list[int]], words: list[bytes]) -> np.ndarray:
-        """Which words their tokens spell."""
-        spell = self.token_bytes.__getitem__
-        return np.array([b"".join(map(spell, i)) == w for i, w in zip(ids, words)], bool)
+    def spell(self, ids: list[int]) -> bytes:
+        """The bytes that ``ids`` stand for."""
+        return b"".join(map(self.token_bytes.__getitem__, ids))
 
 
 class Aligner:
@@ -96,7 +97,8 @@ class Aligner:
     """
 
     def __init__(self, byte_path: str, piece_path: str):
-        self.encode_a = partial(ByteTokenizer(byte_path).encode, special=False)
+        byte_tokenizer = ByteTokenizer(byte_path)
+        self.encode_a = partial(byte_tokenizer.encode, special=False)
         self.encode_b = sentencepiece.SentencePieceProcessor(model_file=piece_path).encode
         with open(piece_path, "rb") as file:
             proto = sentencepiece_model_pb2.ModelProto.FromString(file.read())
@@ -104,21 +106,30 @@ class Aligner:
         texts = [p.piece.replace("▁", " ") for p in proto.pieces]
         if rules.precompiled_charsmap or rules.remove_extra_whitespaces or any("\n" in t or _WORD_END.search(t) for t in texts):
             raise ValueError(f"{piece_path} changes its text or joins words")
-        self.a = Vocabulary(ByteTokenizer(byte_path).token_bytes, ",", "|")
+        self.a = Vocabulary(byte_tokenizer.token_bytes, ",", "|")
         self.b = Vocabulary([bytes([int(t[3:-1], 16)]) if p.type == kinds.BYTE else t.encode() for t, p in zip(texts, proto.pieces)], ",", ";")
         self.lead = len(self.encode_b("\n"))
 
+    def _encode(self, text: str) -> tuple[list[int], list[int]] | None:
+        """The ids of A and B; None if a tokenizer does not give the text's bytes back."""
+        # a line end before the text keeps the model from joining it to the space that it puts before everything
+        a, b = self.encode_a(text), self.encode_b("\n" + text)[self.lead:]
+        return (a, b) if self.a.spell(a) == self.b.spell(b) == text.encode() else None
+
     def align(self, words: list[str]) -> Alignment:
         """Align every word; all of them are cut at common ends in one go, as each word's end is one."""
-        a = [self.encode_a(w) for w in words]
-        # a line end before the word keeps the model from joining it to the space that it puts before a text
-        b = [ids[self.lead:] for ids in self.encode_b(["\n" + w for w in words], num_threads=1)] if words else []
-        spelled = [w.encode() for w in words]
-        broken = ~(self.a.gives_back(a, spelled) & self.b.gives_back(b, spelled))
-        for i in np.flatnonzero(broken):
-            a[i], b[i] = [], []
-        n_a, n_b = (np.array([len(x) for x in ids], "i8") for ids in (a, b))
-        a, b = (np.fromiter(chain.from_iterable(ids), "i8") for ids in (a, b))
+        encoded, broken = [], np.zeros(len(words), bool)
+        for start, end in _sentences(words):
+            if whole := self._encode("".join(words[start:end])):
+                encoded.append(whole)
+                continue
+            for i in range(start, end):
+                if one := self._encode(words[i]):
+                    encoded.append(one)
+                broken[i] = one is None
+        a, b = (np.fromiter(chain.from_iterable(x[k] for x in encoded), "i8") for k in (0, 1))
+        word_ends = np.cumsum(np.where(broken, 0, [len(w.encode()) for w in words]))
+        n_a, n_b = (np.diff(np.searchsorted(np.cumsum(v.sizes[ids]), word_ends, "right"), prepend=0) for v, ids in ((self.a, a), (self.b, b)))
         end_a, end_b = common_ends(self.a.sizes[a], self.b.sizes[b])
         size_a, size_b = np.diff(end_a, prepend=0), np.diff(end_b, prepend=0)
         start_a, start_b = end_a - size_a, end_b - size_b
@@ -219,6 +230,15 @@ def _segments(docs: DataFrame, names: list[str]) -> DataFrame:
     return map_texts(as_bytes(docs, "doc_id"), one, _SEGMENT, SEGMENT_BYTES)
 
 
+def _sentences(words: list[str]) -> Iterator[tuple[int, int]]:
+    """Ranges of words that can be encoded in one go: a word that ends in white space is the last of its range."""
+    start = 0
+    for end, word in enumerate(words, 1):
+        if end - start == SENTENCE_WORDS or end == len(words) or word[-1].isspace():
+            yield start, end
+            start = end
+
+
 def _runs(starts: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The places ``starts[i] .. starts[i] + sizes[i]`` of every ``i`` in ``chosen``, one run after the other."""
     lengths = sizes[chosen]

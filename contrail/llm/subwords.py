@@ -47,8 +47,7 @@ class ByteTokenizer:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(symbols[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self._fast = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self._slow = Tokenizer.from_file(path)
-        self._special = special
+        self._path, self._special = path, special
         self.token_bytes = [b""] * (1 + max([*ranks.values(), *special.values()]))
         for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
             self.token_bytes[i] = token
@@ -56,8 +55,9 @@ class ByteTokenizer:
     def encode(self, text: str, special: bool = True) -> list[int]:
         """The ids of ``text``; with ``special``, special tokens' strings in it become those tokens."""
         if len(text) > LONGEST_RUN and _LONG_RUN.search(text):
-            self._slow.encode_special_tokens = not special
-            return self._slow.encode(text, add_special_tokens=False).ids
+            library = Tokenizer.from_file(self._path)
+            library.encode_special_tokens = not special
+            return library.encode(text, add_special_tokens=False).ids
         if special and any(t in text for t in self._special):
             return self._fast.encode(text, allowed_special="all")
         return self._fast.encode_ordinary(text)

@@ -37,6 +37,8 @@ RULES = [
 VARIABLE_VALUES = 20
 # Templates whose smoothed share of blocked labels reaches this are rejected.
 REJECT_SHARE = 0.5
+# Templates with fewer labelled pages are not merged: their share of blocked ones says too little about them.
+MERGED_PAGES = 30
 # Weight of the wider level, in pages, when a narrower level's share is smoothed.
 PRIOR_PAGES = 10.0
 
@@ -108,14 +110,15 @@ def template_verdicts(labelled: DataFrame, reject_share: float = REJECT_SHARE, p
     """(host, template, share, verdict) from (host, template, blocked as 0, 1 or null), one row per template.
 
     Branches of one host with the same first segment and the same rounded share
-    of blocked pages are merged and share their counts. The share of a merged
-    branch is then smoothed towards that of its first segment over all hosts,
+    of blocked pages are merged and share their counts, if each has at least
+    ``MERGED_PAGES`` labelled pages. The share of a branch is then smoothed towards that of its first segment over all hosts,
     which is smoothed towards the overall share.
     """
     counts = labelled.groupBy("host", "template").agg(
         F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad")
     ).withColumn("top", F.get(F.split("template", "/"), F.lit(1)))
-    merged = counts.withColumn("alike", F.when(F.col("n") > 0, F.round(10 * F.col("bad") / F.col("n"))))
+    alike = F.round(10 * F.col("bad") / F.col("n")).cast("string")
+    merged = counts.withColumn("alike", F.when(F.col("n") >= MERGED_PAGES, alike).when(F.col("n") > 0, F.col("template")))
     branches = merged.groupBy("host", "top", "alike").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     tops = branches.groupBy("top").agg(F.sum("n").alias("top_n"), F.sum("bad").alias("top_bad"))
     overall = tops.agg((F.sum("top_bad") + 1.0).alias("all_bad"), (F.sum("top_n") + 2.0).alias("all_n"))

@@ -50,3 +50,22 @@ def test_users_with_few_pages_share_a_template(spark):
     assert {(r.host, r.template) for r in got.collect()} == {
         ("site.test", "/u/*/posts/*"), ("site.test", "/about/team"), ("site.test", "/about/press"), ("site.test", ""),
         ("small.test", "/a/b"), (None, None)}
+
+
+def test_single_labels_do_not_make_a_verdict(spark):
+    rows = [("a.test", f"/x/{i}", i % 2) for i in range(200)]
+    rows += [("a.test", "/bad/one", int(i > 0)) for i in range(60)] + [("a.test", "/bad/two", int(i > 1)) for i in range(60)]
+    got = {r.template: r for r in urls.template_verdicts(spark.createDataFrame(rows, "host string, template string, blocked int")).collect()}
+    assert all(0.4 < got[f"/x/{i}"].share < 0.65 for i in range(200))
+    assert got["/bad/one"].verdict == got["/bad/two"].verdict == "block" and got["/bad/one"].share == got["/bad/two"].share > 0.9
+
+
+def test_shares_equal_plain_counting(spark):
+    rows = [(h, f"/{t}/{k}", (i * 7 + k) % 3 == 0) for h in "ab" for t in "pq" for k in range(3) for i in range(k + 2)]
+    labelled = spark.createDataFrame([(h, t, int(b)) for h, t, b in rows], "host string, template string, blocked int")
+    prior, n, bad = urls.PRIOR_PAGES, len(rows), sum(b for *_, b in rows)
+    for r in urls.template_verdicts(labelled).collect():
+        top = [b for _, t, b in rows if t.split("/")[1] == r.template.split("/")[1]]
+        own = [b for h, t, b in rows if (h, t) == (r.host, r.template)]
+        wider = (sum(top) + prior * (bad + 1) / (n + 2)) / (len(top) + prior)
+        assert abs(r.share - (sum(own) + prior * wider) / (len(own) + prior)) < 1e-9

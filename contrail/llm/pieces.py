@@ -168,8 +168,8 @@ def encode_documents(docs: DataFrame, model_path: str, decode: bool = True) -> D
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token counts and digests of the encoded and decoded ``documents`` table."""
+    """Token counts, digests and the byte at which each token begins, for the encoded and decoded ``documents`` table."""
     done = encode_documents(read_table(spark, data_dir, "documents"), model_in(tokenizer_dir))
     return done.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+                       F.sha2("decoded", 256).alias("decoded_sha256"), "starts")

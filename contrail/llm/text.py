@@ -12,10 +12,14 @@ from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.session import scratch_path, shared_dir
+
 # Text bytes that one call of a slice function gets; a longer text comes alone.
 SLICE_BYTES = 2 << 20
 # Bytes that one task gets when texts, or what is made of them, are shuffled.
 TASK_BYTES = 256 << 20
+# Rows of a few numbers that a join may send to every executor.
+BROADCAST_ROWS = 2_000_000
 
 
 def as_bytes(docs: DataFrame, *keys: str, text: str = "text") -> DataFrame:
@@ -69,6 +73,25 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return hash_array(column, categorize=False)
 
 
+def numbered_copy(docs: DataFrame, label: str) -> DataFrame:
+    """``docs`` stored as (row_id, document): a number for each row, also where ids repeat or are missing, and its columns."""
+    path = scratch_path(docs.sparkSession, label)
+    docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("document")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def sized(rows: DataFrame) -> DataFrame:
+    """Narrow ``rows``, stored and counted; joins broadcast them if there are at most ``BROADCAST_ROWS``."""
+    shared_dir(rows.sparkSession)
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def without_rows(copy: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of a ``numbered_copy`` whose row_id is not in ``dropped``. Few dropped rows move no text."""
+    return copy.join(sized(dropped.select("row_id")), "row_id", "left_anti").select("document.*")
+
+
 def rewrite_documents(docs: DataFrame, function: Callable[[list[str | None]], list], limit: int = SLICE_BYTES) -> DataFrame:
     """``docs`` with its texts changed or some rows left out, all other columns as they are.
 

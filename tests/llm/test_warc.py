@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import zlib
 
 from contrail.llm import warc
 
@@ -27,4 +29,31 @@ def test_odd_tables(spark):
     page = "y" * 200
     rows = [(1, None, page, "z"), (1, None, page, "z"), (None, "u", page, "z"), (2, "u", page, "z"), (1, "u", "other" * 50, "z")]
     got = sorted([(r.page_id, r.record_type, r.refers_to) for r in warc.archived(spark.createDataFrame(rows, kinds)).collect()], key=str)
-    assert got == sorted([(1, "response", None)] * 3 + [(2, "revisit", 1), (None, "response", None)], key=str)
+    assert got == sorted([(1, "response", None)] * 2 + [(1, "revisit", 1), (2, "revisit", 1), (None, "revisit", 1)], key=str)
+    nameless = spark.createDataFrame([(None, "u", page, "z")] * 3, kinds)
+    assert sorted(r.record_type for r in warc.archived(nameless).collect()) == ["response", "revisit", "revisit"]
+
+
+def test_one_gzip_member_per_record_and_http_messages(spark, scratch):
+    rows = [(i, i, f"http://a.test/{i}", "<p>é\n</p>" * (20 + i // 2)) for i in range(9)]
+    pages = spark.createDataFrame(rows, "row_id bigint, page_id bigint, url string, payload string")
+    warc.write_archives(warc.resolve_revisits(pages), f"{scratch}/warc")
+    members = []
+    for file in spark.read.format("binaryFile").load(f"{scratch}/warc").collect():
+        rest = bytes(file.content)
+        while rest:
+            inflate = zlib.decompressobj(wbits=31)
+            members.append(inflate.decompress(rest))
+            assert inflate.eof
+            rest = inflate.unused_data
+    assert len(members) == len(rows)
+    for member in members:
+        (headers, http, payload), = warc.parse_archive(member)
+        assert headers["content-type"] == "application/http; msgtype=response" and member.endswith(b"\r\n\r\n")
+        whole = next(h.encode() for *_, h in rows if hashlib.sha256(h.encode()).hexdigest() in headers["warc-payload-digest"])
+        assert payload == (whole if headers["warc-type"] == "response" else b"") and int(http["content-length"]) == len(whole)
+
+
+def test_long_records_end_as_members_do():
+    record = bytes(17 << 20)
+    assert gzip.decompress(warc.gzip_member(record) + b"\0") == record

@@ -42,4 +42,4 @@ def _downhill(edges: DataFrame) -> DataFrame:
 def _state(edges: DataFrame) -> tuple:
     """A fingerprint of the set of links: two equal ones in a row end the rounds."""
     digest = F.xxhash64("a", "b").cast("decimal(38,0)")
-    return tuple(edges.agg(F.count("*"), F.sum(digest), F.sum("b")).first())
+    return tuple(edges.agg(F.count("*"), F.sum(digest), F.sum(F.col("b").cast("decimal(38,0)"))).first())

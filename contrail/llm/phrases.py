@@ -20,7 +20,7 @@ from pandas import factorize
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.text import as_bytes, map_texts
+from contrail.llm.text import as_bytes, map_texts, numbered_copy, without_rows
 from contrail.session import scratch_path
 from contrail.sources.tables import read_table
 
@@ -126,15 +126,15 @@ def _member(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return among[at] == values
 
 
-def item_blocks(items: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[str, list[str]]]]:
+def item_blocks(items: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[str | None, list[str]]]]:
     """The test items as (item_id as text, words), in blocks of bounded size.
 
-    Items without words are left out. Rows stream through the driver one
+    Items without words are left out, those without an id are not. Rows stream through the driver one
     partition at a time, and a block is let go before the next one is read. At
     least one block comes, an empty one if there are no items.
     """
     block, held, full = [], 0, False
-    for row in items.select(F.col("item_id").cast("string"), "text").where("item_id is not null").toLocalIterator():
+    for row in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         if words := words_of(row["text"]):
             block.append((row["item_id"], words))
             held += len(row["text"])
@@ -223,7 +223,8 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     A word is hit if it lies in an occurrence of any window of any item;
     ``contaminated`` marks documents with hits in at least a twentieth of their
     words. Null texts have no words. Every row of ``docs`` gives one row, also
-    where rows or ids repeat; an empty item table marks nothing.
+    where rows or ids repeat; an empty item table marks nothing. Items without
+    an id are searched too and count together as one, a null among ``item_ids``.
     """
     found = find_matches(build_index(docs), items, window_words)
     hit = F.expr("""aggregate(array_sort(spans), struct(0L AS hit, 0L AS upto),
@@ -236,9 +237,10 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` without the documents that are contaminated by ``items``; rows without a doc_id stay."""
-    marked = contamination(docs, items, window_words).where("contaminated").select("doc_id")
-    return docs.join(marked, "doc_id", "left_anti")
+    """``docs`` without the rows that are contaminated by ``items``, each judged by itself, whatever its id."""
+    copy = numbered_copy(docs, "decontamination")
+    found = contamination(copy.select(F.col("row_id").alias("doc_id"), "document.text"), items, window_words)
+    return without_rows(copy, found.where("contaminated").select(F.col("doc_id").alias("row_id")))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

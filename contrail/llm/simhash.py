@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
-from contrail.llm.text import as_bytes, map_texts, texts_of
+from contrail.llm.text import as_bytes, map_texts, numbered_copy, texts_of, without_rows
 from contrail.session import scratch_path
 from contrail.sources.tables import read_table
 
@@ -48,49 +48,54 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(majority).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint as a signed 64-bit integer), one row per document."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, key: str = "doc_id") -> DataFrame:
+    """(``key``, fingerprint as a signed 64-bit integer), one row per document, stored."""
     def one(part: pa.RecordBatch) -> dict:
         prints = np.array([fingerprint(t, shingle_words) for t in texts_of(part)], dtype="u8")
-        return {"doc_id": part.column("doc_id"), "fingerprint": prints.view("i8")}
+        return {key: part.column(key), "fingerprint": prints.view("i8")}
 
-    return map_texts(as_bytes(docs, "doc_id"), one, "doc_id bigint, fingerprint bigint")
+    path = scratch_path(docs.sparkSession, "simhash")
+    map_texts(as_bytes(docs, key), one, f"{key} bigint, fingerprint bigint").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def fingerprint_groups(prints: DataFrame, key: str, max_bits: int = MAX_BITS) -> DataFrame:
+    """(fingerprint, component, first): the smallest fingerprint reachable from each, and the smallest ``key`` of its rows.
+
+    Fingerprints are linked if they differ in at most ``max_bits`` bits. Equal ones are compared once.
+    """
+    distinct = prints.groupBy("fingerprint").agg(F.min(key).alias("first"))
+    component = connected_components(close_pairs(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(component, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
     ``component_id`` is the smallest doc_id reachable over fingerprints that
-    differ in at most ``max_bits`` bits. Equal fingerprints are compared once.
-    A null text counts as empty; a row without a doc_id gets the component of
-    its fingerprint, null if no row with that fingerprint has a doc_id.
+    differ in at most ``max_bits`` bits. A null text counts as empty. Rows
+    without a doc_id link others like any row; ``component_id`` is null only if
+    no row of the component has a doc_id.
     """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "simhash")
-    fingerprints(docs, shingle_words).write.parquet(path)
-    prints = spark.read.parquet(path)
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    links = close_pairs(distinct.where("first_id is not null"), max_bits)
-    component = connected_components(links).withColumnRenamed("node", "first_id")
-    ones = F.bit_count("fingerprint").alias("ones")
-    named = distinct.join(component, "first_id", "left").select(
-        "fingerprint", ones, F.coalesce("component", "first_id").alias("component_id"))
+    prints = fingerprints(docs, shingle_words)
+    groups = fingerprint_groups(prints, "doc_id", max_bits)
+    names = groups.groupBy("component").agg(F.min("first").alias("component_id"))
     # The second key makes the join deal both sides anew, so that Spark can split a fingerprint with many documents.
+    ones = F.bit_count("fingerprint").alias("ones")
+    named = groups.join(names, "component").select("fingerprint", ones, "component_id")
     return prints.withColumn("ones", ones).join(named, ["fingerprint", "ones"]).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each group of near duplicates, in one row.
-
-    Rows without a doc_id stay, as nothing can name them.
-    """
-    first = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id is null"))
+    """``docs`` with one row of each group of near duplicates, whatever their ids: the first in the table's order."""
+    copy = numbered_copy(docs, "near-duplicates")
+    prints = fingerprints(copy.select("row_id", "document.text"), shingle_words, "row_id")
+    first = fingerprint_groups(prints, "row_id", max_bits).groupBy("component").agg(F.min("first").alias("row_id"))
+    return without_rows(copy, prints.join(first, "row_id", "left_anti"))
 
 
 def close_pairs(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (a, b) between ``first_id`` values of fingerprints within ``max_bits`` bits.
+    """Links (a, b) between distinct fingerprints that differ in at most ``max_bits`` bits.
 
     Fingerprints are packed into tiles by their number of set bits; a pair of
     tiles is compared only if these numbers differ by at most ``max_bits``. Each
@@ -102,7 +107,7 @@ def close_pairs(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     chunks = F.array(*[F.lit(-(-rows.get(k, 0) // TILE)) for k in range(65)])
     tiles = counted.withColumn(
         "chunk", F.pmod(F.xxhash64("fingerprint"), F.greatest(F.lit(1), chunks[F.col("ones")])).cast("int")
-    ).groupBy("ones", "chunk").applyInPandas(_pack, "ones int, chunk int, fingerprints binary, ids binary")
+    ).groupBy("ones", "chunk").applyInPandas(_pack, "ones int, chunk int, fingerprints binary")
     partner = F.explode(F.sequence(F.greatest(F.lit(0), F.col("ones") - max_bits),
                                    F.least(F.lit(64), F.col("ones") + max_bits)))
     own = F.struct("ones", "chunk")
@@ -111,11 +116,11 @@ def close_pairs(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         .where(chunks[F.col("other_ones")] > 0)
         .withColumn("other_chunk", F.explode(F.sequence(F.lit(0), chunks[F.col("other_ones")] - 1)))
         .withColumn("other", F.struct(F.col("other_ones").alias("ones"), F.col("other_chunk").alias("chunk")))
-        .select(F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"), "fingerprints", "ids")
+        .select(F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"), "fingerprints")
     )
 
     def compare(pair: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(_links(*_unpack(pair.iloc[0]), *_unpack(pair.iloc[-1]), max_bits), columns=["a", "b"])
+        return pd.DataFrame(_links(*(np.frombuffer(x, "u8") for x in pair["fingerprints"].iloc[[0, -1]]), max_bits), columns=["a", "b"])
 
     return met.groupBy("low", "high").applyInPandas(compare, "a bigint, b bigint")
 
@@ -124,12 +129,7 @@ def _pack(tile: pd.DataFrame) -> pd.DataFrame:
     prints = tile["fingerprint"].to_numpy("i8").view("u8")
     order = np.lexsort(_quarter_counts(prints)[::-1])
     return pd.DataFrame({"ones": tile["ones"].iloc[:1], "chunk": tile["chunk"].iloc[:1],
-                         "fingerprints": [prints[order].tobytes()],
-                         "ids": [tile["first_id"].to_numpy("i8")[order].tobytes()]})
-
-
-def _unpack(row: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(row["fingerprints"], "u8"), np.frombuffer(row["ids"], "i8")
+                         "fingerprints": [prints[order].tobytes()]})
 
 
 def _quarter_counts(prints: np.ndarray) -> np.ndarray:
@@ -142,8 +142,7 @@ def _run_bounds(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.minimum.reduceat(counts, starts, axis=1), np.maximum.reduceat(counts, starts, axis=1)
 
 
-def _links(left: np.ndarray, left_ids: np.ndarray, right: np.ndarray, right_ids: np.ndarray,
-           max_bits: int) -> Iterator[tuple[int, int]]:
+def _links(left: np.ndarray, right: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
     """A spanning forest of the close pairs between two tiles (or inside one)."""
     (low_l, high_l), (low_r, high_r) = _run_bounds(left), _run_bounds(right)
     gaps = np.maximum(0, np.maximum(low_l[:, :, None] - high_r[:, None, :], low_r[:, None, :] - high_l[:, :, None]))
@@ -161,7 +160,7 @@ def _links(left: np.ndarray, left_ids: np.ndarray, right: np.ndarray, right_ids:
         rows = np.flatnonzero(near.any(axis=1))
         if not len(rows):
             continue
-        ids_a, ids_b = left_ids[i * RUN:(i + 1) * RUN], right_ids[j * RUN:(j + 1) * RUN]
+        ids_a, ids_b = a.view("i8"), b.view("i8")
         roots_a = np.array([find(x) for x in ids_a.tolist()])
         roots_b = np.array([find(x) for x in ids_b.tolist()])
         while len(pairs := np.argwhere(near & (roots_a[:, None] != roots_b[None, :]))):

@@ -25,6 +25,15 @@ def test_stages_keep_columns_and_odd_rows(spark, documents, small_dir):
         for rows in (docs, docs.limit(0)):
             assert stage(spark, rows, small_dir).columns == docs.columns, name
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, small_dir)
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3]
+    assert sorted(r.text or "" for r in kept.collect()) == ["", "mail me at a@b.test"]
     masked = pii.mask_documents(docs).where("doc_id = 3").first()
     assert (masked.text, masked.n_chars) == ("mail me at [email]", 18)
+
+
+def test_rows_are_judged_by_their_text_not_their_id(spark, documents, small_dir):
+    item = spark.read.parquet(os.path.join(small_dir, "benchmark.parquet")).first().text
+    texts = ["the mill stands by a river", "nobody saw the other boat leave", "rain fell on both sides of the hill"]
+    docs = documents([(7, t) for t in texts] + [(7, item), (None, item), (None, texts[0] + " again and again")])
+    assert sorted(r.text for r in corpus_pipeline.drop_near_duplicates(spark, docs.limit(3), small_dir).collect()) == sorted(texts)
+    clean = corpus_pipeline.drop_benchmark_copies(spark, docs, small_dir)
+    assert sorted(r.text for r in clean.collect()) == sorted([*texts, texts[0] + " again and again"])

@@ -75,3 +75,9 @@ def test_odd_tables(spark, documents):
     got = phrases.contamination(docs, item).collect()
     assert sorted([(r.doc_id, r.n_hit) for r in got], key=str) == [(1, 2), (1, 2), (None, 2)]
     assert [r.contaminated for r in phrases.contamination(docs, items_table(spark, [])).collect()] == [False] * 3
+
+
+def test_items_without_an_id_are_searched(spark, documents):
+    items = spark.createDataFrame([(None, "one two three"), (4, "two three four")], "item_id bigint, text string")
+    got = phrases.contamination(documents(["zero one two three four", "one two"]), items).collect()
+    assert sorted((r.doc_id, r.n_hit, r.n_items) for r in got) == [(0, 4, 2), (1, 0, 0)]

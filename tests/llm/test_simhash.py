@@ -62,3 +62,10 @@ def test_odd_tables(spark, documents):
     docs = docs.withColumn("component_id", F.lit("taken")).withColumn("ones", F.lit(1))
     got = sorted([(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()], key=str)
     assert got == [(1, 1), (1, 1), (None, 1), (None, None)]
+
+
+def test_rows_without_an_id_link_others(spark, documents, monkeypatch):
+    prints = spark.createDataFrame([(9, 0b111111), (None, 0b111), (1, 0), (None, -1)], "doc_id bigint, fingerprint bigint")
+    monkeypatch.setattr(simhash, "fingerprints", lambda *_: prints)
+    got = sorted([(r.doc_id, r.component_id) for r in simhash.near_duplicates(documents([])).collect()], key=str)
+    assert got == [(1, 1), (9, 1), (None, 1), (None, None)]

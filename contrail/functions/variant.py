@@ -2,7 +2,9 @@
 
 ``try_variant_get`` alone casts text to numbers ("12" becomes 12.0) and
 numbers to text. The feeds want a value of the wrong JSON type to be NULL, so
-each leaf is checked with ``schema_of_variant`` before it is cast.
+each leaf is checked with ``schema_of_variant`` before it is cast. An object
+with a repeated key does not parse: JSON leaves open which value would count,
+so such a response is treated as text that is not JSON.
 """
 
 from __future__ import annotations

@@ -91,7 +91,9 @@ def run_live_table(spark: SparkSession, polls: DataFrame, table: str, location:
     """Take ``polls`` into the stored live table and report what each of them changed.
 
     The table keeps the flights of the last ``hours`` before its latest poll
-    with flights, whichever call stored them; polls already in it are skipped.
+    with flights, whichever call stored them. Polls that an earlier call took
+    in are skipped, also if none of their flights is stored any more; the table
+    ``<table>_polls`` remembers them.
     A backlog is taken in one go with the result of poll-by-poll runs. The
     new version of the table holds no expired rows and takes the old one's
     place once it is written. Returns the columns of ``live.retention_report``.
@@ -102,10 +104,11 @@ def run_live_table(spark: SparkSession, polls: DataFrame, table: str, location:
     kept = live.kept_states(polls).dropDuplicates(["poll_id", "pos"])
     new = live.stamp_live_flights(kept, "poll_id").select(*fields)
     runs = polls.select("poll_id", "fetched_at").distinct()
-    stored = spark.createDataFrame([], new.schema)
+    stored, taken = spark.createDataFrame([], new.schema), f"{table}_polls"
+    earlier = spark.table(taken) if spark.catalog.tableExists(taken) else runs.limit(0)
     if spark.catalog.tableExists(table):
         stored = spark.table(table).select(*fields)
-        loaded = stored.select("poll_id").distinct()
+        loaded = earlier.select("poll_id").union(stored.select("poll_id")).distinct()
         new, runs = new.join(loaded, "poll_id", "left_anti"), runs.join(loaded, "poll_id", "left_anti")
     rows = stored.unionByName(new).checkpoint()
     counts = rows.groupBy("poll_id", "fetched_at").agg(F.count("*").alias("rows_appended"))
@@ -115,6 +118,7 @@ def run_live_table(spark: SparkSession, polls: DataFrame, table: str, location:
     report = report.join(runs, ["poll_id", "fetched_at"], "left_semi").checkpoint()
     latest = rows.agg(F.max("fetched_at")).first()[0]
     replace_table(spark, rows if latest is None else live.retain_recent(rows, latest, hours), table, location)
+    replace_table(spark, earlier.select("poll_id", "fetched_at").union(report.select("poll_id", "fetched_at")), taken, location)
     return report
 
 

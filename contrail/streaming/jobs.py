@@ -98,10 +98,15 @@ def _hour_key(ts: dt.datetime) -> str:
 # ------------------------------------------------------------ id ledgers
 
 def fetch_hour() -> Column:
-    """The ledger partition of a landed poll or call: its fetch hour, which copies share."""
+    """The fetch hour of a landed poll or call as a partition value."""
     return F.coalesce(F.date_format("fetched_at", HOUR_FORMAT), F.lit("none"))
 
 
+def fetch_day() -> Column:
+    """The ledger partition of a landed poll or call: its fetch day, which copies share."""
+    return F.coalesce(F.date_format("fetched_at", "yyyy-MM-dd"), F.lit("none"))
+
+
 def parts_of(batch: DataFrame, part: Column) -> list[str]:
     """The ledger partitions that a batch touches."""
     return [row[0] for row in batch.select(part.alias("part")).distinct().collect()]
@@ -123,7 +128,7 @@ def skip_loaded(rows: DataFrame, ledger: str, key: str, batch_id: int, parts: li
 
 def record_loaded(batch: DataFrame, ledger: str, key: str, batch_id: int) -> None:
     """Record the distinct ``key`` values of this batch in ``ledger`` (idempotent)."""
-    rows = batch.select(key, fetch_hour().alias("part")).distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    rows = batch.select(key, fetch_day().alias("part")).distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     _overwrite_batches(rows, ledger, "part", "batch_id")
 
 
@@ -174,7 +179,7 @@ def start_live_flights_stream(polls: DataFrame, target: str, checkpoint: str,
                               trigger: dict | None = None, ledger: str | None = None) -> StreamingQuery:
     """Append decoded live flights to ``target``, partitioned by fetch hour.
 
-    After each non-empty batch, hour partitions written by this run that lie
+    Flights that are expired when they land are not stored. After each non-empty batch, hour partitions written by this run that lie
     wholly before the retention cutoff are dropped; readers also hide expired
     rows (see ``read_live_table``). The cutoff follows the clock unless
     ``as_of`` fixes it. A batch without usable rows changes nothing.
@@ -184,14 +189,15 @@ def start_live_flights_stream(polls: DataFrame, target: str, checkpoint: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        kept = skip_loaded(live.kept_states(batch), ledger, "poll_id", batch_id, parts_of(batch, fetch_hour()))
-        append_live_flights(live.stamp_live_flights(kept.dropDuplicates(["poll_id", "pos"])), target, batch_id)
+        kept = skip_loaded(live.kept_states(batch), ledger, "poll_id", batch_id, parts_of(batch, fetch_day()))
+        cutoff = live.retention_cutoff(as_of or dt.datetime.now(dt.timezone.utc), hours)
+        kept = kept.filter(F.col("fetched_at") >= F.lit(cutoff)).dropDuplicates(["poll_id", "pos"])
+        append_live_flights(live.stamp_live_flights(kept), target, batch_id)
         record_loaded(batch, ledger, "poll_id", batch_id)
         new = partition_values(spark, target, "fetch_hour", f"batch_id={batch_id}")
         if not new:
             return
         written.update((hour, batch_id) for hour in new)
-        cutoff = live.retention_cutoff(as_of or dt.datetime.now(dt.timezone.utc), hours)
         expired_before = _hour_key(cutoff - dt.timedelta(hours=1))
         for hour, bid in sorted(written):
             if hour <= expired_before:
@@ -244,7 +250,7 @@ def start_weather_stream(calls: DataFrame, watch: DataFrame, target: str, checkp
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         obs = _observation("weather")
         fresh = skip_loaded(batch.select("call_id", "airport_code", "fetched_at", "body"), ledger, "call_id", batch_id,
-                            parts_of(batch, fetch_hour()))
+                            parts_of(batch, fetch_day()))
         append_weather(weather.weather_observations(fresh, watch, obs), target, batch_id)
         record_loaded(batch, ledger, "call_id", batch_id)
         metrics = obs.get
@@ -441,7 +447,7 @@ def start_hourly_counts_stream(polls: DataFrame, seen_path: str, result_path: st
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         hours = parts_of(batch, fetch_hour())
-        kept = skip_loaded(live.kept_states(batch), ledger, "poll_id", batch_id, hours)
+        kept = skip_loaded(live.kept_states(batch), ledger, "poll_id", batch_id, parts_of(batch, fetch_day()))
         seen = (
             live.stamp_live_flights(kept.dropDuplicates(["poll_id", "pos"]))
             .groupBy(F.date_trunc("hour", "fetched_at").alias("hour_start"), "airline_icao", "icao24")

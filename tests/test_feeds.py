@@ -265,3 +265,10 @@ def test_rejected_calls_are_counted_while_the_job_runs(spark):
     rows = weather.weather_observations(calls(spark, range(10)), watch, counts).collect()
     assert len(rows) == 5
     assert counts.get == {"accepted": 5, "rejected": 5}
+
+
+def test_json_with_a_repeated_key_is_not_json(spark):
+    bodies = ['{"time": 1, "time": 2, "states": []}', '{"time": 1, "states": []}']
+    polls = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)], "poll_id bigint, fetched_at timestamp, body string")
+    reasons = {r.poll_id: r.reason for r in live.state_poll_rejects(polls).collect()}
+    assert reasons[0] == "not_json" != reasons[1]

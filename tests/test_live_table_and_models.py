@@ -43,8 +43,7 @@ def test_live_table_keeps_a_day_over_several_calls(spark, scratch):
         landed = spark.createDataFrame([poll(*p) for p in part + part[:2]], "poll_id bigint, fetched_at timestamp, body string")
         report = feeds.run_live_table(spark, landed, "live_table_test", scratch)
         found += [(r.poll_id, r.rows_appended, r.rows_removed, r.rows_stored) for r in report.collect()]
-    again = {p[0] for p in polls[15:20]}
-    assert sorted(set(f for f in found if f[0] not in again)) == [w for w in wanted if w[0] not in again]
+    assert sorted(found) == wanted
     assert sorted(r.fetched_at for r in spark.table("live_table_test").collect()) == sorted(table)
 
 

@@ -8,6 +8,7 @@ import os
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from contrail.functions.expressions import CSV_NULL_TOKENS
@@ -192,3 +193,21 @@ def test_csv_lines_match_reference_sql(spark, medium_dir):
 
     lines = spark.read.parquet(os.path.join(medium_dir, "flight_csv_lines.parquet"))
     assert_same(load_flight_lines(lines), flight_files.FLIGHT_CSV_LINES_SQL, medium_dir)
+
+
+def test_a_failed_change_of_columns_keeps_the_old_table(spark, scratch, monkeypatch):
+    catalog.replace_table(spark, spark.range(3), "columns_change", scratch)
+    create, calls = catalog._create_table, []
+
+    def fail_once(*args):
+        calls.append(args)
+        if len(calls) == 1:
+            raise OSError("made up for the test")
+        create(*args)
+
+    monkeypatch.setattr(catalog, "_create_table", fail_once)
+    with pytest.raises(OSError):
+        catalog.replace_table(spark, spark.range(3).selectExpr("cast(id as string) AS name"), "columns_change", scratch)
+    assert spark.table("columns_change").columns == ["id"] and spark.table("columns_change").count() == 3
+    catalog.replace_table(spark, spark.range(2).selectExpr("cast(id as string) AS name"), "columns_change", scratch)
+    assert spark.table("columns_change").columns == ["name"]

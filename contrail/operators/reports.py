@@ -124,8 +124,8 @@ def delay_cause_breakdown(staged: DataFrame) -> DataFrame:
     )
 
 
-def aircraft_rotations(raw: DataFrame) -> DataFrame:
-    """Every staged flight with how late the same aircraft's previous flight of the day arrived.
+def followed_flights(raw: DataFrame) -> DataFrame:
+    """Staged flights with ``departure_clock``, ``previous`` (clock and arrival delay) and ``knock_on``.
 
     The previous flights are those at the greatest scheduled clock time below
     the flight's own; copies of a row share it and so never precede each other.
@@ -142,10 +142,15 @@ def aircraft_rotations(raw: DataFrame) -> DataFrame:
     followed = staged.filter(known).withColumn("previous", F.max(arrival).over(earlier))
     rest = staged.filter(~known).withColumn("previous", F.lit(None).cast(followed.schema["previous"].dataType))
     late = (F.col("is_delayed") == 1) & (F.col("previous.arrival_delay_min") >= DELAY_THRESHOLD_MIN)
-    return followed.union(rest).select(
+    return followed.union(rest).withColumn("knock_on", F.when(late, 1).otherwise(0))
+
+
+def aircraft_rotations(raw: DataFrame) -> DataFrame:
+    """Every staged flight with how late the same aircraft's previous flight of the day arrived."""
+    return followed_flights(raw).select(
         "tail_number", "year", "month", "day", "departure_clock", "airline_iata", "flight_number", "origin_airport",
         "destination_airport", "departure_delay_min", "is_delayed", F.col("previous.departure_clock").alias("previous_clock"),
-        F.col("previous.arrival_delay_min").alias("previous_arrival_delay_min"), F.when(late, 1).otherwise(0).alias("knock_on"))
+        F.col("previous.arrival_delay_min").alias("previous_arrival_delay_min"), "knock_on")
 
 
 def cancellation_rates(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import enrich, live, weather
+from contrail.operators import enrich, live, traffic, weather
 from contrail.plans.catalog import replace_table
 from contrail.plans.history import staged_flights
 from contrail.schemas import LIVE_FLIGHT_SCHEMA
@@ -76,6 +76,11 @@ def latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.latest_positions(live_flights(spark, data_dir))
 
 
+def aircraft_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two aircraft that fly close to each other in the same poll."""
+    return traffic.aircraft_encounters(state_polls(spark, data_dir))
+
+
 def live_flight_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long gaps between sightings of each aircraft."""
     return live.live_flight_gaps(live_flights(spark, data_dir))

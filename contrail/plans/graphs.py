@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import graph
-from contrail.plans.history import staged_flights
+from contrail.operators import graph, traffic
+from contrail.plans.history import raw_flights, staged_flights
 
 
 def route_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,3 +23,15 @@ def hub_reach_legs(spark: SparkSession, data_dir: str, hub: str | None = None) -
         if hub is None:
             return spark.createDataFrame([], "airport string, legs int")
     return graph.reach_legs(graph.route_edges(staged), hub)
+
+
+def critical_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports whose closure would cut others off from the network."""
+    staged = staged_flights(spark, data_dir)
+    return graph.critical_airports(graph.airport_vertices(staged), graph.route_edges(staged))
+
+
+def earliest_arrivals(spark: SparkSession, data_dir: str, hub: str | None = None) -> DataFrame:
+    """The soonest scheduled arrival at each airport on each day from a hub (default: the busiest origin)."""
+    hub = hub or graph.busiest_origin(staged_flights(spark, data_dir))
+    return traffic.earliest_arrivals(raw_flights(spark, data_dir), hub or "")

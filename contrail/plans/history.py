@@ -12,7 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import features, reports, staging, stats, summary
+from contrail.operators import features, reports, staging, stats, summary, traffic
+from contrail.session import ensure_utc
 from contrail.sources.tables import read_table
 
 
@@ -49,6 +50,28 @@ def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.aircraft_rotations(raw_flights(spark, data_dir))
 
 
+def flights_aloft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights in the air at every five-minute mark, and how many of them left late."""
+    ensure_utc(spark)
+    return traffic.flights_aloft(raw_flights(spark, data_dir))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often delays make passengers miss their onward flight, per airport and airline."""
+    ensure_utc(spark)
+    return traffic.missed_connections(raw_flights(spark, data_dir))
+
+
+def delay_spreaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports ranked by the knock-on delay that began there."""
+    return traffic.delay_spreaders(raw_flights(spark, data_dir))
+
+
+def delay_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which a route's delay rate changed to a lasting new level."""
+    return traffic.delay_shifts(staged_flights(spark, data_dir))
+
+
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sanity profile of the raw flight table."""
     return reports.load_profile(raw_flights(spark, data_dir))

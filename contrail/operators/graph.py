@@ -67,30 +67,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def critical_airports(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """(airport, parts, cut_off) for every airport whose closure splits its network.
-
-    ``parts`` is the number of groups that are left, ``cut_off`` the number of
-    airports outside the largest. All closures are tried at once: each has its
-    own copy of its network without the airport, and the groups of all copies are
-    found together. Airports with a single link cannot split anything.
-    """
-    links = edges.union(edges.select("dst", "src")).where("src <> dst").distinct()
-    network = connected_components(vertices, edges).select("airport", "component").checkpoint()
-    links = links.join(network.withColumnRenamed("airport", "src"), "src")
-    closed = links.groupBy("component", F.col("src").alias("closed")).count().where("count > 1").drop("count")
-
-    def copy_of(name: str) -> F.Column:
-        return F.struct("closed", F.col(name).alias("airport"))
-
-    places = network.join(closed, "component").where("airport <> closed").select(copy_of("airport").alias("v"))
-    routes = links.join(closed, "component").where("src <> closed AND dst <> closed").select(
-        copy_of("src").alias("src"), copy_of("dst").alias("dst"))
-    groups = connected_components(places, routes).groupBy("component").agg(F.count("*").alias("size"))
-    return groups.groupBy(F.col("component.closed").alias("airport")).agg(
-        F.count("*").cast("int").alias("parts"), (F.sum("size") - F.max("size")).alias("cut_off")).where("parts > 1")
-
-
 def busiest_origin(staged: DataFrame) -> str | None:
     """The origin code with the most staged rows (ties to the smallest code)."""
     top = (

@@ -25,12 +25,6 @@ def hub_reach_legs(spark: SparkSession, data_dir: str, hub: str | None = None) -
     return graph.reach_legs(graph.route_edges(staged), hub)
 
 
-def critical_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airports whose closure would cut others off from the network."""
-    staged = staged_flights(spark, data_dir)
-    return graph.critical_airports(graph.airport_vertices(staged), graph.route_edges(staged))
-
-
 def earliest_arrivals(spark: SparkSession, data_dir: str, hub: str | None = None) -> DataFrame:
     """The soonest scheduled arrival at each airport on each day from a hub (default: the busiest origin)."""
     hub = hub or graph.busiest_origin(staged_flights(spark, data_dir))

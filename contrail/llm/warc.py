@@ -79,7 +79,7 @@ def gzip_member(record: bytes) -> bytes:
     A member ends with its length in four bytes, the highest last. A record of
     16 MB or more, where that is not zero, is followed by an empty member.
     """
-    member = gzip.compress(record, 5, mtime=0)
+    member = gzip.compress(record, 3, mtime=0)
     return (member if not member[-1] else member + gzip.compress(b"", mtime=0))[:-1]
 
 
@@ -90,8 +90,7 @@ def write_archives(records: DataFrame, path: str) -> None:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for record in batch.column("record"):
-                yield pa.RecordBatch.from_pydict({"member": [gzip_member(record.as_py())]})
+            yield pa.RecordBatch.from_pydict({"member": pa.array([gzip_member(r.as_py()) for r in batch.column("record")], pa.binary())})
 
     members = records.select(_record().cast("binary").alias("record")).mapInArrow(run, "member binary")
     members.select(F.col("member").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", FILE_RECORDS).text(path)

@@ -14,6 +14,7 @@ import sys
 
 from contrail.plans import feeds, graphs, history, models
 from contrail.session import build_session
+from contrail.streaming import alerts, board
 from contrail.streaming import jobs as streams
 
 # Job name -> function of (spark, data_dir).
@@ -28,6 +29,9 @@ JOBS = {
     "rebuild_warehouse": models.rebuild_warehouse,
     "delay_model": models.delay_model,
     "score_live_flights": models.score_live_flights,
+    "backtest_delay_model": models.backtest_delay_model,
+    "live_delay_board": board.live_delay_board,
+    "lost_contact_alerts": alerts.lost_contact_alerts,
     "load_flight_files": models.load_flight_files,
     "layout_flights": models.layout_flights,
     "layout_weather": models.layout_weather,

@@ -196,6 +196,33 @@ def delay_model(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(20
     return scored
 
 
+def backtest_delay_model(spark: SparkSession, data_dir: str, first_month: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """How well the delay model would have done in each month from ``first_month`` on.
+
+    Every month is scored by a model trained on all earlier months alone. The
+    flights are stored by month first, so a model reads only its own past. Months
+    without flights, or without any before them, have no row.
+    """
+    path = scratch_path(spark, "backtest")
+    staged = staged_flights(spark, data_dir).select("year", "is_delayed", *delays.INPUTS)
+    staged.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(path)
+    flights = spark.read.schema(staged.schema).parquet(path)
+    counts = flights.groupBy("year", "month").agg(
+        F.count("*").alias("n"), F.sum("is_delayed").alias("delayed")).orderBy("year", "month").collect()
+    rows, known, late = [], 0, 0
+    for year, month, n, delayed in counts:
+        if known and (year, month) >= (first_month.year, first_month.month):
+            past = (F.col("year") < year) | ((F.col("year") == year) & (F.col("month") < month))
+            model = scratch_path(spark, "delay_model")
+            delays.train_delay_model(flights.where(past), model)
+            scored = delays.score_delays(flights.where((F.col("year") == year) & (F.col("month") == month)), model)
+            rows.append((year, month, known, n, delayed, *delays.forecast_quality(scored, late / known)))
+        known, late = known + n, late + delayed
+    return spark.createDataFrame(
+        rows, "year int, month int, training_flights bigint, flights bigint, delayed_flights bigint, "
+        "expected_delayed double, brier double, baseline_brier double, auc double")
+
+
 def score_live_flights(spark: SparkSession, data_dir: str, model: str | None = None,
                        cutoff: dt.date = dt.date(2026, 3, 1)) -> DataFrame:
     """Delay probability of every live flight, by its airline and latest known schedule.
@@ -356,6 +383,7 @@ def current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "backtest_delay_model",
     "current_weather",
     "delay_model",
     "delay_summary",

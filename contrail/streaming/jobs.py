@@ -71,13 +71,13 @@ def landed_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.load(path)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start_batches(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
 
-def _overwrite_batches(df: DataFrame, path: str, *partitions: str) -> None:
+def overwrite_batches(df: DataFrame, path: str, *partitions: str) -> None:
     """Write ``df`` replacing only the partitions it contains."""
     (
         df.write.mode("overwrite")
@@ -129,7 +129,7 @@ def skip_loaded(rows: DataFrame, ledger: str, key: str, batch_id: int, parts: li
 def record_loaded(batch: DataFrame, ledger: str, key: str, batch_id: int) -> None:
     """Record the distinct ``key`` values of this batch in ``ledger`` (idempotent)."""
     rows = batch.select(key, fetch_day().alias("part")).distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    _overwrite_batches(rows, ledger, "part", "batch_id")
+    overwrite_batches(rows, ledger, "part", "batch_id")
 
 
 # ------------------------------------------------------------ running totals
@@ -171,7 +171,7 @@ def append_live_flights(rows: DataFrame, target: str, batch_id: int) -> None:
         "fetch_hour": F.date_format("fetched_at", HOUR_FORMAT),
         "batch_id": F.lit(batch_id).cast("bigint"),
     }).hint("rebalance", "fetch_hour")
-    _overwrite_batches(stamped, target, "fetch_hour", "batch_id")
+    overwrite_batches(stamped, target, "fetch_hour", "batch_id")
 
 
 def start_live_flights_stream(polls: DataFrame, target: str, checkpoint: str,
@@ -204,7 +204,7 @@ def start_live_flights_stream(polls: DataFrame, target: str, checkpoint: str,
                 delete_path(spark, f"{target}/fetch_hour={hour}/batch_id={bid}")
                 written.discard((hour, bid))
 
-    return _start(polls, write_batch, checkpoint, trigger)
+    return start_batches(polls, write_batch, checkpoint, trigger)
 
 
 def read_live_table(spark: SparkSession, target: str, as_of: dt.datetime,
@@ -238,7 +238,7 @@ def append_weather(rows: DataFrame, target: str, batch_id: int) -> None:
         "fetch_date": F.to_date("fetched_at"),
         "batch_id": F.lit(batch_id).cast("bigint"),
     }).hint("rebalance", "fetch_date").sortWithinPartitions("fetch_date", "airport_code", "fetched_at")
-    _overwrite_batches(stamped, target, "fetch_date", "batch_id")
+    overwrite_batches(stamped, target, "fetch_date", "batch_id")
 
 
 def start_weather_stream(calls: DataFrame, watch: DataFrame, target: str, checkpoint: str,
@@ -257,7 +257,7 @@ def start_weather_stream(calls: DataFrame, watch: DataFrame, target: str, checkp
         log.info("weather batch %s: %s accepted, %s rejected", batch_id,
                  metrics.get("accepted"), metrics.get("rejected"))
 
-    return _start(calls, write_batch, checkpoint, trigger)
+    return start_batches(calls, write_batch, checkpoint, trigger)
 
 
 def read_weather_table(spark: SparkSession, target: str) -> DataFrame:
@@ -296,7 +296,7 @@ def start_current_weather_stream(calls: DataFrame, watch: DataFrame, target: str
             merged = weather.merge_current_weather(previous, updates)
         merged.write.mode("overwrite").parquet(f"{target}/version={batch_id}")
 
-    return _start(calls, write_batch, checkpoint, trigger)
+    return start_batches(calls, write_batch, checkpoint, trigger)
 
 
 # ------------------------------------------------------------ flight files
@@ -347,11 +347,11 @@ def start_flight_files_stream(lines: DataFrame, target: str, ledger: str, checkp
         rows = load_flight_lines(ready.checkpoint()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         rows = rows.hint("rebalance", "year", "month").sortWithinPartitions(
             "year", "month", "airline", "origin_airport")
-        _overwrite_batches(rows, target, "year", "month", "batch_id")
-        _overwrite_batches(entries, ledger, "part", "batch_id")
+        overwrite_batches(rows, target, "year", "month", "batch_id")
+        overwrite_batches(entries, ledger, "part", "batch_id")
 
     shared_dir(lines.sparkSession)
-    return _start(lines, write_batch, checkpoint, trigger)
+    return start_batches(lines, write_batch, checkpoint, trigger)
 
 
 def read_flight_table(spark: SparkSession, target: str) -> DataFrame:
@@ -421,11 +421,11 @@ def start_incremental_summary_stream(lines: DataFrame, totals_path: str, ledger:
         ready, entries = take_lines(batch, ledger, batch_id)
         increments = summary_partials(stage_flights(load_flight_lines(ready.checkpoint())))
         current = advance_totals(spark, totals_path, batch_id, increments, keys, sums)
-        _overwrite_batches(entries, ledger, "part", "batch_id")
+        overwrite_batches(entries, ledger, "part", "batch_id")
         replace_table(spark, summary_from_partials(spark.read.parquet(current)), summary_table, summary_location)
 
     shared_dir(lines.sparkSession)
-    return _start(lines, write_batch, checkpoint, trigger)
+    return start_batches(lines, write_batch, checkpoint, trigger)
 
 
 # ------------------------------------------------------------ hourly counts
@@ -454,11 +454,11 @@ def start_hourly_counts_stream(polls: DataFrame, seen_path: str, result_path: st
             .agg(F.count(F.lit(1)).alias("observations"))
             .withColumns({"hour_key": F.date_format("hour_start", HOUR_FORMAT), "batch_id": F.lit(batch_id).cast("bigint")})
         )
-        _overwrite_batches(seen, seen_path, "hour_key", "batch_id")
-        _overwrite_batches(hourly_counts(batch.sparkSession, seen_path, batch_id, hours), result_path, "hour_key")
+        overwrite_batches(seen, seen_path, "hour_key", "batch_id")
+        overwrite_batches(hourly_counts(batch.sparkSession, seen_path, batch_id, hours), result_path, "hour_key")
         record_loaded(batch, ledger, "poll_id", batch_id)
 
-    return _start(polls, write_batch, checkpoint, trigger)
+    return start_batches(polls, write_batch, checkpoint, trigger)
 
 
 def hourly_counts(spark: SparkSession, seen_path: str, batch_id: int, hours: list[str]) -> DataFrame:

@@ -13,7 +13,10 @@ import logging
 import uuid
 from collections.abc import Callable
 from functools import reduce
+from itertools import accumulate
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,12 +199,14 @@ def delay_model(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(20
     return scored
 
 
-def backtest_delay_model(spark: SparkSession, data_dir: str, first_month: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+def backtest_delay_model(spark: SparkSession, data_dir: str, first_month: dt.date = dt.date(2025, 7, 1),
+                         parallelism: int = 4) -> DataFrame:
     """How well the delay model would have done in each month from ``first_month`` on.
 
     Every month is scored by a model trained on all earlier months alone. The
     flights are stored by month first, so a model reads only its own past. Months
-    without flights, or without any before them, have no row.
+    without flights, or without any before them, have no row. ``parallelism``
+    months are judged at a time.
     """
     path = scratch_path(spark, "backtest")
     staged = staged_flights(spark, data_dir).select("year", "is_delayed", *delays.INPUTS)
@@ -209,15 +214,20 @@ def backtest_delay_model(spark: SparkSession, data_dir: str, first_month: dt.dat
     flights = spark.read.schema(staged.schema).parquet(path)
     counts = flights.groupBy("year", "month").agg(
         F.count("*").alias("n"), F.sum("is_delayed").alias("delayed")).orderBy("year", "month").collect()
-    rows, known, late = [], 0, 0
-    for year, month, n, delayed in counts:
-        if known and (year, month) >= (first_month.year, first_month.month):
-            past = (F.col("year") < year) | ((F.col("year") == year) & (F.col("month") < month))
-            model = scratch_path(spark, "delay_model")
-            delays.train_delay_model(flights.where(past), model)
-            scored = delays.score_delays(flights.where((F.col("year") == year) & (F.col("month") == month)), model)
-            rows.append((year, month, known, n, delayed, *delays.forecast_quality(scored, late / known)))
-        known, late = known + n, late + delayed
+    known = list(accumulate([0, *[month.n for month in counts]]))
+    late = list(accumulate([0, *[month.delayed for month in counts]]))
+
+    def judge(at: int) -> tuple:
+        year, month, n, delayed = counts[at]
+        past = (F.col("year") < year) | ((F.col("year") == year) & (F.col("month") < month))
+        model = scratch_path(spark, "delay_model")
+        delays.train_delay_model(flights.where(past), model)
+        scored = delays.score_delays(flights.where((F.col("year") == year) & (F.col("month") == month)), model)
+        return (year, month, known[at], n, delayed, *delays.forecast_quality(scored, late[at] / known[at]))
+
+    judged = [i for i, row in enumerate(counts) if i and (row.year, row.month) >= (first_month.year, first_month.month)]
+    with ThreadPool(parallelism) as pool:  # a fit is many short jobs, which leave most of a cluster idle
+        rows = pool.map(inheritable_thread_target(spark)(judge), judged, chunksize=1)
     return spark.createDataFrame(
         rows, "year int, month int, training_flights bigint, flights bigint, delayed_flights bigint, "
         "expected_delayed double, brier double, baseline_brier double, auc double")

@@ -1,9 +1,10 @@
 """Removal of passages that repeat across documents.
 
-Every run of ``window_words`` words is hashed; a shuffle of the hashes confirms
-which windows also start earlier in the corpus. Consecutive ones form recurring
-passages. These hashes alone decide what is removed: the Aho-Corasick automaton
-of a block is built from the windows they marked in it, and finds the same ones.
+Every run of ``window_words`` words is hashed; a shuffle of the hashes tells each
+block of documents which of its windows seem to start earlier in the corpus, and
+where. Their words are fetched from there and compiled into Aho-Corasick automata,
+which then find every occurrence in the block. Words decide, so equal hashes of
+different words remove nothing.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pandas import factorize
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +22,8 @@ WINDOW_WORDS = 20
 # Aimed-at text bytes in a block of documents, and windows in a bucket of hashes.
 BLOCK_BYTES = 4 << 20
 BUCKET_WINDOWS = 4_000_000
+# Words in the passages of one automaton; it has at most a node for each.
+AUTOMATON_WORDS = 500_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -52,11 +54,16 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def in_order(rows: pd.DataFrame) -> pd.DataFrame:
+    """Documents in the order in which their passages count as earlier."""
+    return rows.sort_values(["doc_id", "text"], na_position="last", kind="stable")
+
+
 class Block:
     """The words and windows of one block of documents, in the order of doc_id."""
 
     def __init__(self, rows: pd.DataFrame, window_words: int, buckets: int):
-        rows = rows.sort_values(["doc_id", "text"], na_position="last", kind="stable")
+        rows = in_order(rows)
         self.rows, self.length = rows, window_words
         self.words = [(t or b"").split() for t in rows["text"]]
         self.counts = np.array([len(w) for w in self.words], "i8")
@@ -67,6 +74,7 @@ class Block:
         self.doc = np.repeat(np.arange(len(per_doc)), per_doc)
         self.start = np.arange(len(self.doc)) - np.repeat(np.cumsum(per_doc) - per_doc, per_doc) + self.first_word[self.doc]
         hashes = window_hashes(hashed, window_words)[self.start] if len(self.start) else np.empty(0, "u8")
+        self.all_hashes = hashes
         # the first window of each hash, ordered by bucket and then by position
         own = np.sort(np.unique(hashes, return_index=True)[1])
         bucket = (hashes[own] % np.uint64(buckets)).astype("i4")
@@ -86,66 +94,83 @@ class Block:
                         np.diff(np.r_[new, high - low]).astype("i4").tobytes()))
         return pd.DataFrame(out, columns=["block", "bucket", "hashes", "doc_ids", "counts"])
 
-    def removed(self, flags: pd.DataFrame) -> list[np.ndarray]:
-        """Per document, which words lie in a window that starts earlier elsewhere."""
-        first = np.zeros(len(self.start), bool)
-        if len(flags):
-            bits = [np.unpackbits(np.frombuffer(f, "u1"), count=n)
-                    for f, n in flags.sort_values("bucket")[["first", "n"]].itertuples(index=False)]
-            first[self.distinct] = np.concatenate(bits)
-        seen = np.zeros(int(self.counts.sum()) + 1, bool)
-        seen[self.start[~first]] = True
-        located = self._locate(seen)
-        located[self.start[first]] = False
-        edges = np.zeros(len(seen) + self.length, "i4")
-        at = np.flatnonzero(located)
-        edges[at] += 1
-        edges[at + self.length] -= 1
-        covered = np.cumsum(edges) > 0
-        return [covered[s:s + n] for s, n in zip(self.first_word, self.counts)]
-
-    def _locate(self, seen: np.ndarray) -> np.ndarray:
-        """Window positions at which a recurring passage occurs, by automaton.
-
-        ``seen`` marks the windows confirmed to recur. Words become characters,
-        so a passage is a short string and takes one node of the automaton per word.
+    def repeats(self, flags: pd.DataFrame) -> pd.DataFrame:
+        """The windows to fetch from other blocks (or this one), as hashes per block that holds the earliest start.
+
+        Of a run of repeated windows those are taken that together cover its words.
         """
-        found = np.zeros(len(seen) + 1, "i4")
-        if not seen.any():
-            return found[:-1] > 0
-        column = np.empty(int(self.counts.sum()), dtype=object)
-        column[:] = [w for doc in self.words for w in doc]
-        codes = factorize(column)[0].astype("u4") + np.uint32(1)
-        codes += np.where(codes >= 0xD800, np.uint32(0x800), np.uint32(0))  # no surrogates
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        texts = [codes[s:s + n].astype("<u4").tobytes().decode("utf-32-le") for s, n in zip(self.first_word, self.counts)]
-        for start, n, text in zip(self.first_word, self.counts, texts):
-            edges = np.flatnonzero(np.diff(np.r_[False, seen[start:start + n], False].astype("i1")))
-            for low, high in edges.reshape(-1, 2).tolist():
-                automaton.add_word(text[low:high + self.length - 1])
+        flags = flags.sort_values("bucket")
+        first = np.concatenate([np.unpackbits(np.frombuffer(f, "u1"), count=n) for f, n in zip(flags["first"], flags["n"])])
+        owners = np.concatenate([np.frombuffer(x, "i4") for x in flags["owners"]])
+        seen = np.ones(len(self.start), bool)
+        seen[self.distinct[first > 0]] = False
+        at = np.flatnonzero(seen)
+        if not len(at):
+            return pd.DataFrame([], columns=["block", "hashes"])
+        new = np.r_[True, (np.diff(at) > 1) | (np.diff(self.doc[at]) > 0)]
+        since = np.arange(len(at)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+        wanted = np.unique(self.all_hashes[at[(since % self.length == 0) | np.r_[new[1:], True]]])
+        order = np.argsort(self.hashes)
+        owner = owners[order[np.searchsorted(self.hashes, wanted, sorter=order)]]
+        return pd.DataFrame([(int(o), wanted[owner == o].tobytes()) for o in np.unique(owner)], columns=["block", "hashes"])
+
+    def passages(self, hashes: bytes) -> bytes:
+        """The words of the windows with these hashes, one window a line."""
+        order = np.argsort(self.hashes)
+        found = self.distinct[order[np.searchsorted(self.hashes, np.frombuffer(hashes, "u8"), sorter=order)]]
+        doc = self.doc[found]
+        starts = self.start[found] - self.first_word[doc]
+        return b"\n".join([b" ".join(self.words[d][s:s + self.length]) for d, s in zip(doc.tolist(), starts.tolist())])
+
+
+def locate(texts: list[list[bytes]], passages: list[tuple[bytes, bool]], length: int) -> list[np.ndarray]:
+    """Per text, which words lie in an occurrence of a passage of ``length`` words.
+
+    A passage marked True begins in these texts; its first occurrence is left
+    alone. Words become characters, those in no passage the character 0.
+    """
+    edges = [np.zeros(len(words) + 1, "i4") for words in texts]
+    step = max(1, AUTOMATON_WORDS // length)
+    for low in range(0, len(passages), step):
+        codes: dict[bytes, str] = {}
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for n, (passage, own) in enumerate(passages[low:low + step], 1):
+            # no surrogates among the characters
+            key = "".join([codes.setdefault(w, chr(len(codes) + (1 if len(codes) < 0xD7FF else 0x801))) for w in passage.split()])
+            automaton.add_word(key, n if own else 0)
         automaton.make_automaton()
-        for start, text in zip(self.first_word.tolist(), texts):
-            for end, size in automaton.iter(text):
-                found[start + end - size + 1] += 1
-                found[start + end - self.length + 2] -= 1
-        return np.cumsum(found)[:-1] > 0
+        met: set[int] = set()
+        for words, edge in zip(texts, edges):
+            for end, own in automaton.iter("".join([codes.get(w, "\0") for w in words])):
+                if own and own not in met:
+                    met.add(own)
+                    continue
+                edge[end - length + 1] += 1
+                edge[end + 1] -= 1
+    return [np.cumsum(edge)[:-1] > 0 for edge in edges]
 
 
 def confirm(rows: pd.DataFrame) -> pd.DataFrame:
-    """For the windows of one bucket, which blocks hold the earliest start of each hash.
+    """For the windows of one bucket, which block holds the earliest start of each hash.
 
-    Returns per row a bit for each of its hashes.
+    Returns per row, for each of its hashes, a bit that says whether it is this
+    one, and the block's number.
     """
     hashes = [np.frombuffer(x, "u8") for x in rows["hashes"]]
     sizes = [len(h) for h in hashes]
     ids = np.concatenate([np.repeat(np.frombuffer(d, "i8"), np.frombuffer(c, "i4"))
                           for d, c in zip(rows["doc_ids"], rows["counts"])])
+    blocks = np.repeat(rows["block"].to_numpy("i4"), sizes)
     every = np.concatenate(hashes)
-    order = np.lexsort((ids, every))
-    first = np.zeros(len(every), bool)
-    first[order[np.r_[True, np.diff(every[order]) != 0]]] = True
-    bits = [np.packbits(x).tobytes() for x in np.split(first, np.cumsum(sizes)[:-1])]
-    return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "n": sizes, "first": bits})
+    order = np.lexsort((blocks, ids, every))
+    new = np.r_[True, np.diff(every[order]) != 0]
+    first, owners = np.zeros(len(every), bool), np.empty(len(every), "i4")
+    first[order[new]] = True
+    owners[order] = blocks[order[new]][np.cumsum(new) - 1]
+    cuts = np.cumsum(sizes)[:-1]
+    return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "n": sizes,
+                         "first": [np.packbits(x).tobytes() for x in np.split(first, cuts)],
+                         "owners": [x.tobytes() for x in np.split(owners, cuts)]})
 
 
 def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -155,29 +180,49 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     of ``window_words`` words covers it whose words also start earlier: in a
     smaller doc_id, or in the same document at an earlier word. Windows are
     judged on the input. Null texts have no words; rows with the same doc_id are
-    taken in the order of their texts, rows without one come last.
+    taken in the order of their texts, rows without one come last, in a fixed order.
+    Should two windows of different words have the same hash, a repeat next to
+    them may stay; nothing else is removed.
     """
     texts = as_bytes(docs, "doc_id")
     total = texts.agg(F.sum(F.octet_length("text")).alias("bytes")).first()["bytes"] or 0
     blocks = 1 + total // BLOCK_BYTES
     buckets = 1 + total // (6 * BUCKET_WINDOWS)  # a word takes about six bytes
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
+    dealt_by = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    dealt = texts.withColumn("block", F.pmod(dealt_by, F.lit(blocks)).cast("int")).repartition(blocks, "block")
 
     def shares(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return Block(rows, window_words, buckets).shares(key[0])
 
-    def clean(key: tuple, rows: pd.DataFrame, flags: pd.DataFrame) -> pd.DataFrame:
+    def ask(key: tuple, rows: pd.DataFrame, flags: pd.DataFrame) -> pd.DataFrame:
+        if not len(flags):
+            return pd.DataFrame([], columns=["block", "asker", "hashes"])
+        return Block(rows, window_words, buckets).repeats(flags).assign(asker=key[0])[["block", "asker", "hashes"]]
+
+    def answer(key: tuple, rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        if not len(asked):
+            return pd.DataFrame([], columns=["block", "own", "passages"])
         block = Block(rows, window_words, buckets)
-        gone = block.removed(flags)
-        kept = [b" ".join([w for w, g in zip(words, cut.tolist()) if not g]) if cut.any() else b" ".join(words)
-                for words, cut in zip(block.words, gone)]
-        return pd.DataFrame({"doc_id": block.rows["doc_id"].to_numpy(), "n_words": block.counts,
+        return pd.DataFrame({"block": asked["asker"], "own": asked["asker"] == key[0],
+                             "passages": [block.passages(h) for h in asked["hashes"]]})
+
+    def clean(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        rows = in_order(rows)
+        words = [(t or b"").split() for t in rows["text"]]
+        passages = [(p, own) for own, lines in zip(found["own"], found["passages"]) for p in lines.split(b"\n")]
+        gone = locate(words, passages, window_words)
+        kept = [b" ".join([w for w, g in zip(doc, cut.tolist()) if not g]) if cut.any() else b" ".join(doc)
+                for doc, cut in zip(words, gone)]
+        return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "n_words": [len(w) for w in words],
                              "n_removed": [int(g.sum()) for g in gone], "text": kept})
 
     hashes = dealt.groupBy("block").applyInPandas(
         shares, "block int, bucket int, hashes binary, doc_ids binary, counts binary")
-    flags = hashes.groupBy("bucket").applyInPandas(confirm, "block int, bucket int, n int, first binary")
-    return dealt.groupBy("block").cogroup(flags.groupBy("block")).applyInPandas(
+    flags = hashes.groupBy("bucket").applyInPandas(confirm, "block int, bucket int, n int, first binary, owners binary")
+    asked = dealt.groupBy("block").cogroup(flags.groupBy("block")).applyInPandas(ask, "block int, asker int, hashes binary")
+    found = dealt.groupBy("block").cogroup(asked.groupBy("block")).applyInPandas(
+        answer, "block int, own boolean, passages binary")
+    return dealt.groupBy("block").cogroup(found.groupBy("block")).applyInPandas(
         clean, "doc_id bigint, n_words bigint, n_removed bigint, text binary"
     ).withColumn("text", F.col("text").cast("string"))
 

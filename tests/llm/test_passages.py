@@ -48,3 +48,31 @@ def test_odd_tables(documents):
     text = " ".join(f"v{i}" for i in range(25))
     got = passages.remove_repeats(documents([(1, text), (1, text), (None, text)])).collect()
     assert sorted([(r.doc_id, r.n_removed) for r in got], key=str) == [(1, 0), (1, 25), (None, 25)]
+
+
+def test_words_decide_not_hashes(documents, monkeypatch):
+    texts = [" ".join(f"{c}{i}" for i in range(30)) for c in "abc"]
+    rows = [(1, texts[0]), (2, texts[1]), (3, texts[2] + " " + texts[0]), (4, None)]
+    hashes = {w.encode(): i for c in "abc" for i, w in enumerate(f"{c}{i}" for i in range(30))}
+    # every word has the hash of the same word of the other texts
+    monkeypatch.setattr(passages, "word_hashes", lambda words: passages.np.array([hashes[w] for w in words], "u8"))
+    block = passages.Block(passages.pd.DataFrame(rows[:2], columns=["doc_id", "text"]).assign(
+        text=[t.encode() for _, t in rows[:2]]), 20, 1)
+    flags = passages.confirm(block.shares(0))
+    asked = block.repeats(flags)
+    lines = [(line, True) for h in asked["hashes"] for line in block.passages(h).split(b"\n")]
+    assert lines and not any(gone.any() for gone in passages.locate(block.words, lines, 20))
+
+
+def test_automata_find_every_occurrence(monkeypatch):
+    monkeypatch.setattr(passages, "AUTOMATON_WORDS", 6)
+    texts = [b"a b c d a b c".split(), b"x a b c b c d".split(), []]
+    found = passages.locate(texts, [(b"a b c", True), (b"b c d", False), (b"q r s", False)], 3)
+    assert [f.astype(int).tolist() for f in found] == [[0, 1, 1, 1, 1, 1, 1], [0, 1, 1, 1, 1, 1, 1], []]
+
+
+def test_rows_without_id_are_spread(documents, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK_BYTES", 300)
+    shared = " ".join(f"s{i}" for i in range(25))
+    got = passages.remove_repeats(documents([(None, f"t{i} {shared}") for i in range(20)] + [(7, shared)])).collect()
+    assert sorted(r.n_removed for r in got) == [0] + [25] * 20

@@ -9,6 +9,8 @@ different words remove nothing.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import ahocorasick
 import numpy as np
 import pandas as pd
@@ -110,14 +112,23 @@ class Block:
         new = np.r_[True, (np.diff(at) > 1) | (np.diff(self.doc[at]) > 0)]
         since = np.arange(len(at)) - np.flatnonzero(new)[np.cumsum(new) - 1]
         wanted = np.unique(self.all_hashes[at[(since % self.length == 0) | np.r_[new[1:], True]]])
-        order = np.argsort(self.hashes)
-        owner = owners[order[np.searchsorted(self.hashes, wanted, sorter=order)]]
+        owner = owners[self.find(wanted)]
         return pd.DataFrame([(int(o), wanted[owner == o].tobytes()) for o in np.unique(owner)], columns=["block", "hashes"])
 
+    @cached_property
+    def by_hash(self) -> tuple[np.ndarray, np.ndarray]:
+        """The order of ``hashes`` by value, and their sorted values."""
+        order = np.argsort(self.hashes)
+        return order, self.hashes[order]
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Where these hashes are in ``self.hashes``."""
+        order, values = self.by_hash
+        return order[np.searchsorted(values, hashes)]
+
     def passages(self, hashes: bytes) -> bytes:
         """The words of the windows with these hashes, one window a line."""
-        order = np.argsort(self.hashes)
-        found = self.distinct[order[np.searchsorted(self.hashes, np.frombuffer(hashes, "u8"), sorter=order)]]
+        found = self.distinct[self.find(np.frombuffer(hashes, "u8"))]
         doc = self.doc[found]
         starts = self.start[found] - self.first_word[doc]
         return b"\n".join([b" ".join(self.words[d][s:s + self.length]) for d, s in zip(doc.tolist(), starts.tolist())])

@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,6 +38,8 @@ SEGMENT_BYTES = 4 << 20
 SPAN_CHARS = 1 << 20
 # Words that are encoded together.
 SENTENCE_WORDS = 1000
+# Words that are aligned at a time; each takes a few hundred bytes meanwhile.
+ALIGNED_WORDS = 1 << 14
 
 # A word ends before a space or line end that follows other text. Other white space (listed here: all of
 # Unicode's) does not end a word, as pieces such as ";\r" go on into it.
@@ -44,9 +47,8 @@ _OTHER = "\t\x0b\x0c\r\x1c-\x1f\x85\xa0  -     　"
 _WORD = re.compile(f"[ \n{_OTHER}]*[^ \n{_OTHER}]+(?:[{_OTHER}][ \n{_OTHER}]*[^ \n{_OTHER}]*)*|[ \n{_OTHER}]+")
 _WORD_END = re.compile(f"(?<=[^ \n{_OTHER}])(?=[ \n])")
 
-_SEGMENT = ("segment string, doc_ids array<bigint>, n_a binary, n_b binary, n_groups binary, n_links binary, digests array<string>, "
-            "n_words binary, words binary, times binary, n_word_links binary, word_links binary, "
-            "links array<bigint>, documents array<bigint>")
+_SEGMENT = ("segment string, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, "
+            "places binary, times binary, links array<bigint>, documents array<bigint>")
 _ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, "
             "groups_sha256 string")
 
@@ -117,7 +119,13 @@ class Aligner:
         return (a, b) if self.a.spell(a) == self.b.spell(b) == text.encode() else None
 
     def align(self, words: list[str]) -> Alignment:
-        """Align every word; all of them are cut at common ends in one go, as each word's end is one."""
+        """Align every word, ``ALIGNED_WORDS`` at a time."""
+        parts = [self._align(words[i:i + ALIGNED_WORDS]) for i in range(0, max(1, len(words)), ALIGNED_WORDS)]
+        *figures, texts, broken = zip(*parts)
+        return Alignment(*map(np.concatenate, figures), list(chain.from_iterable(texts)), np.concatenate(broken))
+
+    def _align(self, words: list[str]) -> Alignment:
+        """Align words together: all of them are cut at common ends in one go, as each word's end is one."""
         encoded, broken = [], np.zeros(len(words), bool)
         for start, end in _sentences(words):
             if whole := self._encode("".join(words[start:end])):
@@ -202,30 +210,32 @@ def token_groups(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
 
 
 def _segments(docs: DataFrame, names: list[str]) -> DataFrame:
-    """Aligned documents in segments: per document its figures and distinct words, per word its links.
+    """Aligned documents, one row each, in segments whose links are counted together.
 
-    ``documents`` counts the segment's documents that hold each of its distinct ``links``.
+    ``places`` are a document's distinct links, as places in the sorted links of
+    its segment, and ``times`` how often it has them. The segment's links
+    themselves are dealt over its rows as ``links``, with the number of its
+    ``documents`` that hold them, so that no row grows with the segment.
     """
     def one(part: pa.RecordBatch) -> dict:
         coded, words = _numbered(part.column("text").to_pylist())
         aligned = _aligner(*names).align(words)
         coded = [c[:0] if aligned.broken[c].any() else c for c in coded]
-        totals = [np.array([x[c].sum() for c in coded], "i8") for x in aligned[:4]]
+        totals = [pa.array([x[c].sum() for c in coded], pa.int64()) for x in aligned[:4]]
         digests = [hashlib.sha256(";".join([aligned.texts[i] for i in c.tolist()]).encode()).hexdigest() if len(c) else "" for c in coded]
-        # the distinct words of each document, and how often it has them
-        own = [np.unique(c, return_counts=True) for c in coded]
-        word, times = (np.concatenate([np.empty(0, "i8"), *(x[k] for x in own)]) for k in (0, 1))
-        doc = np.repeat(np.arange(len(own)), [len(x[0]) for x in own])
         links, place = np.unique(aligned.links, return_inverse=True)
-        at = _runs(np.cumsum(aligned.n_links) - aligned.n_links, aligned.n_links, word)
-        held = np.unique(np.repeat(doc, aligned.n_links[word]) * max(1, len(links)) + place[at])
-        documents = np.bincount(held % max(1, len(links)), minlength=len(links))
-        row = [uuid.uuid4().hex, part.column("doc_id").to_pylist(), *(x.astype("i8").tobytes() for x in totals), digests,
-               np.array([len(x[0]) for x in own], "i8").tobytes(), word.astype("i4").tobytes(), times.astype("i4").tobytes(),
-               aligned.n_links.astype("i4").tobytes(), place.astype("i4").tobytes(), links, documents]
-        kinds = [pa.string(), pa.list_(pa.int64()), *[pa.binary()] * 4, pa.list_(pa.string()), *[pa.binary()] * 5,
-                 pa.list_(pa.int64()), pa.list_(pa.int64())]
-        return {field.split()[0]: pa.array([x], k) for field, x, k in zip(_SEGMENT.split(", "), row, kinds)}
+        starts, documents = np.cumsum(aligned.n_links) - aligned.n_links, np.zeros(len(links), "i8")
+        places, times = [], []
+        for c in coded:
+            own, often = np.unique(place[_runs(starts, aligned.n_links, c)], return_counts=True)
+            documents[own] += 1
+            places.append(own.astype("i4").tobytes())
+            times.append(often.astype("i4").tobytes())
+        # links that only broken texts have count nowhere
+        dealt = [pa.array(np.array_split(x, len(coded)), pa.list_(pa.int64())) for x in (links, documents)]
+        columns = [pa.array([uuid.uuid4().hex] * len(coded)), part.column("doc_id"), *totals, pa.array(digests, pa.string()),
+                   pa.array(places, pa.binary()), pa.array(times, pa.binary()), *dealt]
+        return {field.split()[0]: column for field, column in zip(_SEGMENT.split(", "), columns)}
 
     return map_texts(as_bytes(docs, "doc_id"), one, _SEGMENT, SEGMENT_BYTES)
 
@@ -274,18 +284,15 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFra
     counted = held.select(F.col("segment").alias("held_by"), "link").join(counts, "link")
 
     def judge(segment: pa.Table, counted: pa.Table) -> pa.Table:
-        row = segment.to_pylist()[0]
-        column = {k: np.frombuffer(v, "i8" if k.startswith("n_") and k != "n_word_links" else "i4")
-                  for k, v in row.items() if isinstance(v, bytes)}
         counted = counted.sort_by("link")
-        out = {k: column[k] for k in ("n_a", "n_b", "n_groups", "n_links")}
+        places, times = (np.frombuffer(b"".join(segment.column(k).to_pylist()), "i4") for k in ("places", "times"))
+        sizes = pc.binary_length(segment.column("places")).to_numpy() // 4
         for name, source in (("n_best", "best"), ("count_sum", "count")):
             of_link = counted.column(source).to_numpy().astype("i8")
-            of_word = _sums(of_link[column["word_links"]], column["n_word_links"])
-            out[name] = _sums(of_word[column["words"]] * column["times"], column["n_words"])
-        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), **out, "groups_sha256": pa.array(row["digests"], pa.string())})
+            segment = segment.append_column(name, pa.array(_sums(of_link[places] * times, sizes)))
+        return segment.select([field.split()[0] for field in _ALIGNED.split(", ")])
 
-    return segments.repartition(parts, "segment").groupBy("segment").cogroup(
+    return segments.drop("links", "documents").repartition(parts, "segment").groupBy("segment").cogroup(
         counted.repartition(parts, "held_by").groupBy("held_by")).applyInArrow(judge, _ALIGNED)
 
 

@@ -174,13 +174,24 @@ def cancellation_rates(raw: DataFrame) -> DataFrame:
     return out.withColumn("cancel_rate", F.col("cancelled") / F.col("scheduled"))
 
 
+def row_digest(rows: DataFrame, columns: list[str]) -> F.Column:
+    """SHA-256 of the values of ``columns``: the same for two rows just where grouping by these columns joins them.
+
+    Every value stands behind its length, so that none can run into the next; NULL has none.
+    """
+    kinds = dict(rows.dtypes)
+    values = [(F.col(c) + F.lit(0.0) if kinds[c] in ("double", "float") else F.col(c)).cast("string") for c in columns]  # -0.0 is 0.0
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(v), F.lit(":"), v), F.lit("-")) for v in values]).cast("binary"), 256))
+
+
 def duplicate_flight_report(raw: DataFrame) -> DataFrame:
     """Total rows, distinct rows over all 31 columns (NULLs equal) and repeats.
 
-    One scan: group by every column (partial aggregation collapses repeats
-    before the shuffle), then a global sum over the groups.
+    One scan: group by a digest of every column (partial aggregation collapses
+    repeats before the shuffle), then a global sum over the groups. Grouping by
+    the columns themselves would keep whole rows in memory.
     """
-    groups = raw.groupBy(*FLIGHT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    groups = raw.groupBy(row_digest(raw, FLIGHT_COLUMNS).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +47,16 @@ def test_matches_reference_sql(spark, medium_dir, job, sql):
     assert_same(job(spark, medium_dir), sql, medium_dir)
 
 
+def test_repeated_flights_are_found_by_a_narrow_key(spark):
+    rows = [flight(), flight(), flight(departure_delay=-0.0), flight(departure_delay=float("nan")), flight(departure_delay=float("nan")),
+            flight(departure_delay=None), flight(origin_airport="AB", destination_airport="C"), flight(origin_airport="A", destination_airport="BC"),
+            flight(origin_airport=None, destination_airport=""), flight(origin_airport="", destination_airport=None)]
+    report = reports.duplicate_flight_report(spark.createDataFrame(rows, edge_flights(spark).schema))
+    assert tuple(report.first()) == (10, 7, 3)
+    shuffled = re.findall(r"hashpartitioning\((.*?), \d+\)", report._jdf.queryExecution().executedPlan().toString())
+    assert shuffled and not any("," in keys for keys in shuffled)  # whole rows as keys would stay in memory
+
+
 def test_summary_rounding_cases(spark):
     rows = [flight(airline="ZZ", departure_delay=20.0), flight(airline="ZZ", departure_delay=-10.0),
             flight(airline="ZZ", departure_delay=None), flight(airline="YY", departure_delay=None)]

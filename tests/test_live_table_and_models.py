@@ -8,7 +8,7 @@ import math
 import random
 
 from contrail.operators import delay_model, enrich, live, staging
-from contrail.plans import feeds, models
+from contrail.plans import feeds, history, models
 from contrail.schemas import FLIGHT_SCHEMA, LIVE_FLIGHT_SCHEMA
 from flights_fixture import flight
 
@@ -101,6 +101,15 @@ def test_delay_model_beats_the_overall_rate(spark, medium_dir, scratch):
     assert scored["delay_probability"].between(0, 1).all()
 
 
+def test_delay_model_needs_few_passes(spark, medium_dir, scratch):
+    group = f"fit of {scratch}"
+    spark.sparkContext.setJobGroup(group, "one fit")
+    delay_model.train_delay_model(history.staged_flights(spark, medium_dir), f"{scratch}/model")
+    passes = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    spark.sparkContext.setJobGroup("other", "")
+    assert 0 < passes < 60
+
+
 def test_delay_model_without_history(spark, scratch):
     staged = staging.stage_flights(spark.createDataFrame([flight(airline=None, origin_airport="???", distance=None)], FLIGHT_SCHEMA))
     delay_model.train_delay_model(staged.limit(0), f"{scratch}/model")
